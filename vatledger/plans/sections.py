@@ -82,7 +82,7 @@ def group_breaks(section_rows: DataFrame) -> DataFrame:
 
 def section_caption(voucher_type, tax_rate):
     side = F.when(voucher_type == SALES_INVOICE, F.lit("Sales at ")).otherwise(F.lit("Purchases at "))
-    return F.concat(side, F.format_string("%.2f", tax_rate), F.lit("%"))
+    return F.concat(side, tax_rate.cast("string"), F.lit("%"))
 
 
 def audit_report(ledger: Ledger) -> DataFrame:
