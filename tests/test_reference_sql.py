@@ -1,0 +1,19 @@
+"""Every job with reference SQL returns exactly the rows the SQL states, on two ledgers."""
+
+import pytest
+
+from tests.compare import assert_same
+from vatledger import jobs
+from vatledger.reference_sql import reference_sql
+
+SQL = reference_sql()
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_matches_reference_sql(spark, sf001, name):
+    assert_same(getattr(jobs, name)(spark, sf001), SQL[name], sf001)
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+    assert_same(getattr(jobs, name)(spark, odd), SQL[name], odd)
