@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vatledger.functions.columns import line_tax, nonempty
 from vatledger.operators.invoices import SIDES, normalize_side
-from vatledger.operators.lines import side_lines
+from vatledger.operators.lines import item_flags, side_lines
 from vatledger.operators.scope import Scope, scope_filter
 from vatledger.sources.ledger import Ledger
 from vatledger.sources.schemas import MONEY_SUM, RATE
@@ -84,3 +84,57 @@ def enrich_audit_rows(details: DataFrame, flags: DataFrame) -> DataFrame:
         details.join(f, ["voucher_type", "voucher_no"], "left")
         .withColumn("flags_matched", F.coalesce("flags_matched", F.lit(False)))
     )
+
+
+def line_rate_facts(ledger: Ledger, side: str, scope: Scope | None = None) -> DataFrame:
+    """Per invoice and tax rate: net, rounded tax, greatest item asset flag, known-item lines.
+
+    One pass over the lines yields both the audit amounts and the facts behind the
+    invoice flags, so the largest table is scanned and shuffled once per report. The
+    item master is a dimension keyed by its unique name; the planner broadcasts it
+    when its measured size allows and otherwise shuffles (adaptive execution splits a
+    hot item's partition).
+    """
+    lines = side_lines(ledger, side, "item_code", "net_amount", "tax_rate", scope=scope)
+    items = item_flags(ledger)
+    rate = F.coalesce(F.col("tax_rate"), F.lit(0)).cast(RATE)
+    return (
+        lines.join(items, lines.item_code == items.item_key, "left")
+        .groupBy("voucher_type", "parent", rate.alias("tax_rate"))
+        .agg(F.sum("net_amount").cast(MONEY_SUM).alias("net_amount"),
+             F.sum(line_tax("net_amount", "tax_rate")).cast(MONEY_SUM).alias("tax_amount"),
+             F.max("is_fixed_asset").alias("line_asset"),
+             F.count("item_key").alias("known_lines"))
+    )
+
+
+def flagged_audit_ledger(ledger: Ledger, scope: Scope | None = None,
+                         extra: tuple[str, ...] = ("company",)) -> DataFrame:
+    """Audit-ledger rows with the invoice flags of the same scope attached.
+
+    Equal to joining :func:`audit_ledger` with the invoice flags, but computed in one
+    pass: the per-invoice flags come from a window over the invoice's few rate rows,
+    which the join has already placed together. An invoice with no known-item line
+    has null flags, as it has no flags row.
+    """
+    parts = []
+    for side in SIDES:
+        facts = line_rate_facts(ledger, side, scope)
+        bad_debt = F.col("is_bad_debt_cf") if side == "Sales" else F.lit(0)
+        inv = scope_filter(ledger.invoices(side), scope)
+        inv = normalize_side(inv, side).select(
+            F.col("voucher_no").alias("parent"), "posting_date", "account", "party_type", "party",
+            "remarks", "is_overseas_cf", bad_debt.cast("int").alias("_bad"), *extra)
+        per_invoice = Window.partitionBy("parent")
+        known = F.sum("known_lines").over(per_invoice) > 0
+        parts.append(
+            facts.join(inv, "parent", "inner").select(
+                "voucher_type", F.col("parent").alias("voucher_no"), "tax_rate", "posting_date",
+                "account", "party_type", "party", "remarks", "net_amount", "tax_amount",
+                (F.col("net_amount") + F.col("tax_amount")).cast(MONEY_SUM).alias("gross_amount"),
+                *extra,
+                F.when(known, F.max("line_asset").over(per_invoice)).alias("is_fixed_asset"),
+                F.when(known, F.col("is_overseas_cf")).alias("is_overseas"),
+                F.when(known, F.col("_bad")).alias("is_bad_debt_cf"))
+        )
+    return parts[0].unionByName(parts[1])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vatledger.functions.bands import UNBANDED_ORD
 from vatledger.functions.columns import period_start
-from vatledger.operators.audit import audit_ledger, detail_rows, enrich_audit_rows
+from vatledger.operators.audit import detail_rows, enrich_audit_rows, flagged_audit_ledger
 from vatledger.operators.bands import band_totals, classify_bands
 from vatledger.operators.flags import invoice_flags
 from vatledger.operators.scope import Scope
@@ -23,10 +23,7 @@ def classified_ledger(ledger: Ledger, scope: Scope | None = None) -> DataFrame:
     one pass over all submitted invoices serves every company and period at once.
     Unbanded rows keep a null ``band_ord``.
     """
-    rows = audit_ledger(ledger, scope)
-    flags = invoice_flags(ledger, scope)
-    enriched = rows.join(flags, ["voucher_type", "voucher_no"], "left")
-    return classify_bands(enriched)
+    return classify_bands(flagged_audit_ledger(ledger, scope))
 
 
 def with_period(df: DataFrame, date: str = "posting_date") -> DataFrame:

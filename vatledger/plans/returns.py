@@ -71,20 +71,27 @@ def vat_returns_all_periods(ledger: Ledger) -> DataFrame:
     return band_layout(numbered, by, [*by, *LEDGER_RETURN_COLUMNS])
 
 
-def _template_layout(rows: DataFrame) -> DataFrame:
-    known = rows.where(F.col("band") != UNKNOWN_BAND).withColumn("_return", F.lit(1))
-    return band_layout(known, ["_return"], ["_return", *TEMPLATE_RETURN_COLUMNS],
+def _template_layout(numbered: DataFrame, classified: DataFrame) -> DataFrame:
+    """Frame the numbered boxed invoices; the layout appears whenever any invoice was
+    classified, even if all of them are ``Unknown``."""
+    groups = classified.select(F.lit(1).alias("_return")).distinct()
+    return band_layout(numbered.withColumn("_return", F.lit(1)), ["_return"],
+                       ["_return", *TEMPLATE_RETURN_COLUMNS], groups=groups,
                        amounts=TEMPLATE_AMOUNTS).drop("_return")
 
 
+def _known(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("band") != UNKNOWN_BAND)
+
+
 def template_return(ledger: Ledger, scope: Scope) -> DataFrame:
     """The nine-box return from invoices and tax templates, one row per invoice.
 
     Invoices are numbered per box by date then voucher; ``Unknown`` invoices are left out.
     """
     rows = classify_by_template(ledger, scope)
-    numbered = number_rows(rows, ["band_ord"], "posting_date", [F.col("voucher_no")])
-    return _template_layout(numbered)
+    numbered = number_rows(_known(rows), ["band_ord"], "posting_date", [F.col("voucher_no")])
+    return _template_layout(numbered, rows)
 
 
 def template_return_line_grain(ledger: Ledger, scope: Scope) -> DataFrame:
@@ -94,10 +101,10 @@ def template_return_line_grain(ledger: Ledger, scope: Scope) -> DataFrame:
     the line name only makes the numbering deterministic.
     """
     rows = classify_lines_by_template(ledger, scope)
-    numbered = number_rows(rows, ["band_ord"], "posting_date",
+    numbered = number_rows(_known(rows), ["band_ord"], "posting_date",
                            [F.col("voucher_no"), F.col("is_fixed_asset").asc_nulls_first(),
                             F.col("line_name")])
-    return _template_layout(numbered)
+    return _template_layout(numbered, rows)
 
 
 def template_band_totals(ledger: Ledger) -> DataFrame:

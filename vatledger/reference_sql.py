@@ -492,6 +492,202 @@ SELECT COALESCE(lg.voucher_type, rv.voucher_type) AS voucher_type,
 FROM lg FULL OUTER JOIN rv ON rv.voucher_type = lg.voucher_type AND rv.voucher_no = lg.voucher_no"""
 
 
+def _layout(keys: list[str], data: list[str], amounts: list[str], band_col: str = "band",
+            count_only_known: bool = True) -> str:
+    """Header, details, total and spacer rows of nine boxes per group, from views
+    ``det`` (numbered details with ``band_ord``) and ``grp`` (the groups to frame)."""
+    k = ", ".join(keys)
+    on = " AND ".join(f"t.{c} = g.{c}" for c in keys) or "TRUE"
+    sums = ", ".join(f"SUM({a}) AS {a}" for a in amounts)
+    layout_data = ", ".join(
+        f"CASE WHEN kk.kind_ord = 2 THEN CAST(COALESCE(t.{c}, 0) AS DECIMAL(28,2)) END AS {c}"
+        if c in amounts else f"NULL AS {c}" for c in data)
+    detail_data = ", ".join(f"CAST({c} AS DECIMAL(28,2)) AS {c}" if c in amounts else c for c in data)
+    gk = ", ".join(f"g.{c}" for c in keys)
+    return f"""
+tot AS (SELECT {k + ', ' if k else ''}band_ord, {sums} FROM det WHERE band_ord IS NOT NULL GROUP BY ALL),
+lay AS (
+  SELECT {gk + ', ' if gk else ''}CAST(b.band_ord AS INTEGER) AS group_ord, kk.kind_ord, kk.row_kind,
+         CAST(0 AS BIGINT) AS row_seq,
+         CASE kk.kind_ord WHEN 0 THEN replace(b.label, ' TOTAL ', ' ') WHEN 2 THEN b.label END AS label,
+         kk.kind_ord = 2 AS bold, NULL AS {band_col}, {layout_data}
+  FROM grp g CROSS JOIN bands b
+  CROSS JOIN (VALUES (0, 'header'), (2, 'total'), (3, 'spacer')) AS kk(kind_ord, row_kind)
+  LEFT JOIN tot t ON {on} AND t.band_ord = b.band_ord
+  WHERE b.band_ord <= 9
+),
+dl AS (
+  SELECT {k + ', ' if k else ''}CAST(COALESCE(band_ord, 10) AS INTEGER) AS group_ord, 1 AS kind_ord,
+         'detail' AS row_kind, CAST(row_seq AS BIGINT) AS row_seq, CAST(NULL AS VARCHAR) AS label,
+         FALSE AS bold, {band_col}, {detail_data}
+  FROM det
+)
+SELECT * FROM dl UNION ALL SELECT * FROM lay"""
+
+
+_RETURN_DATA = ["posting_date", "account", "voucher_type", "voucher_no", "party_type", "party",
+                "remarks", "net_amount", "tax_amount", "gross_amount", "is_fixed_asset", "is_overseas"]
+_AMOUNTS = ["net_amount", "tax_amount", "gross_amount"]
+
+VAT_RETURN = f"""{_ENRICHED},
+det AS (SELECT c.*, TRY_CAST(c.posting_date AS DATE) AS pdate, b.band
+        FROM c LEFT JOIN bands b ON b.band_ord = c.band_ord),
+grp AS (SELECT DISTINCT report_id FROM vat_audit_row),
+{_layout(["report_id"], _RETURN_DATA, _AMOUNTS).replace("posting_date, account", "pdate AS posting_date, account", 1)}"""
+
+_LEDGER_DATA = _RETURN_DATA[:7] + ["tax_rate"] + _RETURN_DATA[7:]
+
+VAT_RETURN_FROM_LEDGER = f"""{_classified_ledger(sp.RETURN_SCOPE)},
+det AS (SELECT c.*, b.band, ROW_NUMBER() OVER (ORDER BY c.posting_date, c.voucher_no, c.tax_rate DESC) AS row_seq
+        FROM c LEFT JOIN bands b ON b.band_ord = c.band_ord),
+grp AS (SELECT DISTINCT 1 AS one FROM det),
+{_layout([], _LEDGER_DATA, _AMOUNTS)}"""
+
+VAT_RETURNS_ALL_PERIODS = f"""{_classified_ledger('TRUE')},
+det AS (SELECT c.*, b.band, ROW_NUMBER() OVER (PARTITION BY c.company, c.period_start
+                                               ORDER BY c.posting_date, c.voucher_no, c.tax_rate DESC) AS row_seq
+        FROM c LEFT JOIN bands b ON b.band_ord = c.band_ord),
+grp AS (SELECT DISTINCT company, period_start FROM det),
+{_layout(["company", "period_start"], _LEDGER_DATA, _AMOUNTS)}"""
+
+_TEMPLATE_DATA = ["voucher_type", "voucher_no", "posting_date", "party_type", "party", "account",
+                  "remarks", "taxes_and_charges", "is_fixed_asset", "is_overseas", "is_zero_rated",
+                  "is_bad_debt_cf", "net_total", "total_taxes_and_charges", "grand_total"]
+_TEMPLATE_AMOUNTS = ["net_total", "total_taxes_and_charges", "grand_total"]
+
+TEMPLATE_RETURN = f"""{_template_classified(sp.REPORT_SCOPE, 'invoice')},
+det AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY band_ord ORDER BY posting_date, voucher_no) AS row_seq
+        FROM cb WHERE band_ord IS NOT NULL),
+grp AS (SELECT DISTINCT 1 AS one FROM cb),
+{_layout([], _TEMPLATE_DATA, _TEMPLATE_AMOUNTS)}"""
+
+TEMPLATE_RETURN_LINE_GRAIN = f"""{_template_classified(sp.REPORT_SCOPE, 'line')},
+det AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY band_ord
+                                     ORDER BY posting_date, voucher_no, is_fixed_asset NULLS FIRST) AS row_seq
+        FROM cb WHERE band_ord IS NOT NULL),
+grp AS (SELECT DISTINCT 1 AS one FROM cb),
+{_layout([], _TEMPLATE_DATA, _TEMPLATE_AMOUNTS)}"""
+
+_LABELLED = f"""{_FILLED}, {sp.INVOICES}, {sp.LINES}, {_VOUCHER_DETAILS},
+so AS (SELECT report_id, section, MIN(row_seq) AS first_row_seq,
+              ROW_NUMBER() OVER (PARTITION BY report_id ORDER BY MIN(row_seq)) AS section_rank
+       FROM fs GROUP BY report_id, section),
+lb AS (
+  SELECT fs.*, vd.taxes_and_charges, vd.is_fixed_asset, so.section_rank,
+         CASE WHEN COALESCE(vd.is_fixed_asset <> 0, FALSE) THEN 'Capital Goods ' || fs.section
+              WHEN contains(vd.taxes_and_charges, 'Export') THEN
+                COALESCE((SELECT MIN(left(vd.taxes_and_charges, length(vd.taxes_and_charges) - length(a.abbr) - 3))
+                          FROM company a WHERE ends_with(vd.taxes_and_charges, ' - ' || a.abbr)),
+                         vd.taxes_and_charges) || ' ' || fs.section
+              ELSE fs.section END AS sub_section
+  FROM fs
+  LEFT JOIN vd ON vd.voucher_type = fs.voucher_type AND vd.voucher_no = fs.voucher_no
+  JOIN so ON so.report_id = fs.report_id AND so.section = fs.section
+),
+gr AS (SELECT report_id, section_rank, sub_section, ANY_VALUE(section) AS section,
+              CAST(SUM(COALESCE(net_amount, 0)) AS DECIMAL(28,2)) AS net_amount,
+              CAST(SUM(COALESCE(tax_amount, 0)) AS DECIMAL(28,2)) AS tax_amount,
+              CAST(SUM(COALESCE(gross_amount, 0)) AS DECIMAL(28,2)) AS gross_amount,
+              CAST(ROW_NUMBER() OVER (PARTITION BY report_id ORDER BY section_rank, sub_section) AS INTEGER) AS group_ord
+       FROM lb GROUP BY report_id, section_rank, sub_section)"""
+
+SUBSECTION_LABELS = f"""{_LABELLED}
+SELECT report_id, row_seq, section, sub_section FROM lb"""
+
+SECTION_REPORT = f"""{_LABELLED}
+SELECT lb.report_id, gr.group_ord, 1 AS kind_ord, 'detail' AS row_kind, lb.row_seq,
+       CAST(NULL AS VARCHAR) AS label, lb.section, lb.sub_section,
+       TRY_CAST(lb.posting_date AS DATE) AS posting_date, lb.account, lb.voucher_type, lb.voucher_no,
+       lb.party_type, lb.party, lb.remarks, lb.taxes_and_charges, lb.is_fixed_asset,
+       CAST(lb.net_amount AS DECIMAL(28,2)) AS net_amount, CAST(lb.tax_amount AS DECIMAL(28,2)) AS tax_amount,
+       CAST(lb.gross_amount AS DECIMAL(28,2)) AS gross_amount
+FROM lb JOIN gr ON gr.report_id = lb.report_id AND gr.section_rank = lb.section_rank AND gr.sub_section = lb.sub_section
+UNION ALL
+SELECT gr.report_id, gr.group_ord, kk.kind_ord, kk.row_kind, CAST(0 AS BIGINT),
+       CASE kk.kind_ord WHEN 0 THEN gr.sub_section WHEN 2 THEN 'Total ' || gr.sub_section END,
+       gr.section, gr.sub_section, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+       CASE WHEN kk.kind_ord = 2 THEN gr.net_amount END, CASE WHEN kk.kind_ord = 2 THEN gr.tax_amount END,
+       CASE WHEN kk.kind_ord = 2 THEN gr.gross_amount END
+FROM gr CROSS JOIN (VALUES (0, 'header'), (2, 'total'), (3, 'spacer')) AS kk(kind_ord, row_kind)"""
+
+GROUP_BREAKS = f"""{_LABELLED},
+d AS (SELECT lb.report_id, lb.row_seq, gr.group_ord FROM lb
+      JOIN gr ON gr.report_id = lb.report_id AND gr.section_rank = lb.section_rank AND gr.sub_section = lb.sub_section)
+SELECT report_id, row_seq, group_ord,
+       row_seq = MIN(row_seq) OVER (PARTITION BY report_id, group_ord) AS is_first,
+       row_seq = MAX(row_seq) OVER (PARTITION BY report_id, group_ord) AS is_last
+FROM d"""
+
+AUDIT_REPORT = f"""{_BASE},{sp.audit_ledger()},
+a AS (SELECT *, {sp.period()} AS period_start, CAST(net_amount + tax_amount AS DECIMAL(28,2)) AS gross_amount FROM al),
+sec AS (SELECT company, period_start, voucher_type, tax_rate,
+               CAST(SUM(net_amount) AS DECIMAL(28,2)) AS net_amount, CAST(SUM(tax_amount) AS DECIMAL(28,2)) AS tax_amount,
+               CAST(SUM(gross_amount) AS DECIMAL(28,2)) AS gross_amount,
+               CAST(ROW_NUMBER() OVER (PARTITION BY company, period_start
+                    ORDER BY voucher_type <> 'Sales Invoice', tax_rate DESC) AS INTEGER) AS group_ord
+        FROM a GROUP BY company, period_start, voucher_type, tax_rate)
+SELECT a.company, a.period_start, sec.group_ord, 1 AS kind_ord, 'detail' AS row_kind,
+       CAST(ROW_NUMBER() OVER (PARTITION BY a.company, a.period_start, sec.group_ord
+                               ORDER BY a.posting_date, a.voucher_no) AS BIGINT) AS row_seq,
+       CAST(NULL AS VARCHAR) AS label, a.posting_date, a.account, a.voucher_type, a.voucher_no,
+       a.party_type, a.party, a.remarks, a.net_amount, a.tax_amount, a.gross_amount
+FROM a JOIN sec ON sec.company = a.company AND sec.period_start = a.period_start
+  AND sec.voucher_type = a.voucher_type AND sec.tax_rate = a.tax_rate
+UNION ALL
+SELECT sec.company, sec.period_start, sec.group_ord, kk.kind_ord, kk.row_kind, CAST(0 AS BIGINT),
+       CASE kk.kind_ord WHEN 0 THEN CASE WHEN sec.voucher_type = 'Sales Invoice' THEN 'Sales at ' ELSE 'Purchases at ' END
+                                    || CAST(sec.tax_rate AS VARCHAR) || '%'
+                        WHEN 2 THEN 'Total' END,
+       NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+       CASE WHEN kk.kind_ord = 2 THEN sec.net_amount END, CASE WHEN kk.kind_ord = 2 THEN sec.tax_amount END,
+       CASE WHEN kk.kind_ord = 2 THEN sec.gross_amount END
+FROM sec CROSS JOIN (VALUES (0, 'header'), (2, 'total'), (3, 'spacer')) AS kk(kind_ord, row_kind)"""
+
+AUDIT_ROW_INTAKE = f"""WITH k AS ({TAG_ROW_KINDS}),
+r AS (SELECT v.*, k.row_kind FROM vat_audit_row v JOIN k USING (report_id, row_seq)),
+st AS ({RUNNING_SUBTOTALS}),
+bt AS (SELECT report_id, COUNT(*) FILTER (WHERE printed_net IS DISTINCT FROM net_sum
+                                           OR printed_tax IS DISTINCT FROM tax_sum
+                                           OR printed_gross IS DISTINCT FROM gross_sum) AS n_bad_total
+       FROM st GROUP BY report_id)
+SELECT r.report_id,
+       CAST(COUNT(*) FILTER (WHERE row_kind = 'header') AS BIGINT) AS n_header,
+       CAST(COUNT(*) FILTER (WHERE row_kind = 'detail') AS BIGINT) AS n_detail,
+       CAST(COUNT(*) FILTER (WHERE row_kind = 'total') AS BIGINT) AS n_total,
+       CAST(COUNT(*) FILTER (WHERE row_kind = 'spacer') AS BIGINT) AS n_spacer,
+       MIN(TRY_CAST(posting_date AS DATE)) FILTER (WHERE row_kind = 'detail') AS first_date,
+       MAX(TRY_CAST(posting_date AS DATE)) FILTER (WHERE row_kind = 'detail') AS last_date,
+       CAST(COALESCE(ANY_VALUE(bt.n_bad_total), 0) AS BIGINT) AS n_bad_total,
+       CAST(COUNT(*) FILTER (WHERE row_kind = 'detail' AND COALESCE(gross_amount, 0)
+                             <> COALESCE(net_amount, 0) + COALESCE(tax_amount, 0)) AS BIGINT) AS n_bad_gross
+FROM r LEFT JOIN bt ON bt.report_id = r.report_id GROUP BY r.report_id"""
+
+AMENDMENT_CHAINS = f"""WITH RECURSIVE {sp.INVOICES},
+p AS (SELECT i.voucher_type, i.voucher_no,
+             CASE WHEN EXISTS (SELECT 1 FROM inv j WHERE j.voucher_type = i.voucher_type
+                               AND j.voucher_no = i.amended_from) THEN i.amended_from END AS parent
+      FROM inv i),
+walk AS (
+  SELECT voucher_type, voucher_no, parent AS cur, 0 AS depth FROM p
+  UNION ALL
+  SELECT w.voucher_type, w.voucher_no, p.parent, w.depth + 1
+  FROM walk w JOIN p ON p.voucher_type = w.voucher_type AND p.voucher_no = w.cur
+  WHERE w.depth < 10000
+),
+ends AS (SELECT w.voucher_type, w.voucher_no, MAX(w.depth) + 1 AS depth FROM walk w
+         WHERE w.cur IS NOT NULL GROUP BY ALL),
+rooted AS (
+  SELECT p.voucher_type, p.voucher_no, COALESCE(e.depth, 0) AS depth FROM p LEFT JOIN ends e
+    ON e.voucher_type = p.voucher_type AND e.voucher_no = p.voucher_no
+)
+SELECT r.voucher_type, r.voucher_no,
+       COALESCE((SELECT w.cur FROM walk w WHERE w.voucher_type = r.voucher_type AND w.voucher_no = r.voucher_no
+                 AND w.depth = r.depth - 1), r.voucher_no) AS root_no,
+       CAST(r.depth AS INTEGER) AS depth,
+       NOT EXISTS (SELECT 1 FROM p c WHERE c.voucher_type = r.voucher_type AND c.parent = r.voucher_no) AS is_latest
+FROM rooted r"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {name.lower(): sql for name, sql in globals().items()

@@ -10,9 +10,14 @@ def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) ->
 
     With ``partition_by`` the session's dynamic partition-overwrite mode replaces only
     the partitions present in ``df``, so rerunning one period rewrites only that
-    period. The result is read back with the input's schema and column order, so
-    callers continue from files instead of recomputing the lineage.
+    period. Rows are first rebalanced on the partition columns: adaptive execution
+    then gives each output partition few files, merging small ones and splitting a
+    hot partition (one company's period) over several tasks. The result is read back
+    with the input's schema and column order, so callers continue from files
+    instead of recomputing the lineage.
     """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
