@@ -688,6 +688,103 @@ SELECT r.voucher_type, r.voucher_no,
 FROM rooted r"""
 
 
+def _restated(body: str) -> str:
+    return f"""{_BASE},{sp.audit_ledger()},{sp.flags()},{_VALID_CHANGES},
+c AS (
+  SELECT a.*, CAST(a.net_amount + a.tax_amount AS DECIMAL(28,2)) AS gross_amount,
+         {sp.period('a.posting_date')} AS period_start,
+         {sp.band_ord('a.voucher_type', 'f.is_fixed_asset', 'f.is_overseas', 'f.is_bad_debt_cf', 'a.tax_amount')} AS old_ord,
+         {sp.band_ord('a.voucher_type', 'f.is_fixed_asset', 'f.is_overseas',
+                      "CASE WHEN a.voucher_type = 'Sales Invoice' AND f.voucher_no IS NOT NULL THEN rs.is_bad_debt_cf ELSE f.is_bad_debt_cf END",
+                      'a.tax_amount')} AS band_ord
+  FROM al a LEFT JOIN fl f ON f.voucher_type = a.voucher_type AND f.voucher_no = a.voucher_no
+  LEFT JOIN rs ON a.voucher_type = 'Sales Invoice' AND rs.name = a.voucher_no
+),{sp.BAND_NAMES}
+{body}"""
+
+
+VAT_BOX_TOTALS_RESTATED = _restated("""
+, g AS (SELECT DISTINCT company, period_start FROM c),
+s AS (SELECT company, period_start, COALESCE(band_ord, 10) AS band_ord, COUNT(*) AS n,
+             SUM(net_amount) AS net, SUM(tax_amount) AS tax, SUM(gross_amount) AS gross,
+             COUNT(*) FILTER (WHERE COALESCE(band_ord, 10) <> COALESCE(old_ord, 10)) AS moved
+      FROM c GROUP BY ALL)
+SELECT g.company, g.period_start, CAST(b.band_ord AS INTEGER) AS band_ord, b.band, b.label,
+       CAST(COALESCE(s.n, 0) AS BIGINT) AS rows,
+       CAST(COALESCE(s.net, 0) AS DECIMAL(28,2)) AS net_amount,
+       CAST(COALESCE(s.tax, 0) AS DECIMAL(28,2)) AS tax_amount,
+       CAST(COALESCE(s.gross, 0) AS DECIMAL(28,2)) AS gross_amount,
+       CAST(COALESCE(s.moved, 0) AS BIGINT) AS moved_rows
+FROM g CROSS JOIN bands b
+LEFT JOIN s ON s.company = g.company AND s.period_start = g.period_start AND s.band_ord = b.band_ord""")
+
+VAT_PAYABLE = _restated("""
+SELECT company, period_start,
+       CAST(SUM(CASE WHEN band_ord IN (1, 2) THEN tax_amount ELSE 0 END) AS DECIMAL(28,2)) AS output_tax,
+       CAST(SUM(CASE WHEN band_ord IN (5, 6, 7, 8) THEN tax_amount ELSE 0 END) AS DECIMAL(28,2)) AS input_tax,
+       CAST(SUM(CASE WHEN band_ord = 9 THEN tax_amount ELSE 0 END) AS DECIMAL(28,2)) AS bad_debt_relief,
+       CAST(SUM(CASE WHEN band_ord IS NULL AND voucher_type = 'Purchase Invoice' THEN tax_amount ELSE 0 END)
+            AS DECIMAL(28,2)) AS unboxed_input_tax,
+       CAST(SUM(CASE WHEN band_ord IN (1, 2) THEN tax_amount ELSE 0 END)
+            - SUM(CASE WHEN band_ord IN (5, 6, 7, 8) THEN tax_amount ELSE 0 END)
+            - SUM(CASE WHEN band_ord = 9 THEN tax_amount ELSE 0 END) AS DECIMAL(30,2)) AS vat_payable,
+       CASE WHEN SUM(CASE WHEN band_ord IN (1, 2) THEN tax_amount ELSE 0 END)
+               - SUM(CASE WHEN band_ord IN (5, 6, 7, 8) THEN tax_amount ELSE 0 END)
+               - SUM(CASE WHEN band_ord = 9 THEN tax_amount ELSE 0 END) >= 0
+            THEN 'payable' ELSE 'refundable' END AS position
+FROM c GROUP BY company, period_start""")
+
+LIVE_VS_TEMPLATE_BANDS = f"""{_template_classified(sp.REPORT_SCOPE, 'invoice')},
+{sp.audit_ledger(sp.REPORT_SCOPE)}, {sp.flags(sp.REPORT_SCOPE)},
+lv AS (
+  SELECT a.voucher_type, a.voucher_no,
+         list_sort(list_distinct(list(COALESCE(
+           {sp.band_ord('a.voucher_type', 'f.is_fixed_asset', 'f.is_overseas', 'f.is_bad_debt_cf', 'a.tax_amount')}, 10)))) AS ords
+  FROM al a LEFT JOIN fl f ON f.voucher_type = a.voucher_type AND f.voucher_no = a.voucher_no
+  GROUP BY a.voucher_type, a.voucher_no
+),
+lc AS (SELECT voucher_type, voucher_no,
+              list_transform(ords, lambda x: CASE x WHEN 1 THEN '1' WHEN 2 THEN '1A' WHEN 3 THEN '2'
+                WHEN 4 THEN '2A' WHEN 5 THEN '14' WHEN 6 THEN '14A' WHEN 7 THEN '15' WHEN 8 THEN '15A'
+                WHEN 9 THEN '17' ELSE 'none' END) AS live_bands FROM lv),
+tb AS (SELECT voucher_type, voucher_no, COALESCE(band_code, 'Unknown') AS template_band FROM cb)
+SELECT COALESCE(lc.voucher_type, tb.voucher_type) AS voucher_type,
+       COALESCE(lc.voucher_no, tb.voucher_no) AS voucher_no,
+       COALESCE(lc.live_bands, CAST([] AS VARCHAR[])) AS live_bands, tb.template_band,
+       COALESCE(COALESCE(lc.live_bands, CAST([] AS VARCHAR[])) = [tb.template_band], FALSE) AS agree
+FROM lc FULL OUTER JOIN tb ON tb.voucher_type = lc.voucher_type AND tb.voucher_no = lc.voucher_no"""
+
+LEDGER_INTAKE = """
+WITH lines AS (
+  SELECT 'sales_invoice_item' AS t, name, parent, name IS NOT NULL AS x,
+         parent IN (SELECT name FROM sales_invoice) AS known FROM sales_invoice_item
+  UNION ALL
+  SELECT 'purchase_invoice_item', name, parent, TRUE, parent IN (SELECT name FROM purchase_invoice)
+  FROM purchase_invoice_item
+),
+ln AS (SELECT t, name, ANY_VALUE(known) AS known, COUNT(*) AS n FROM lines GROUP BY t, name),
+lo AS (SELECT t AS table_name, 'repeated' AS outcome, SUM(n - 1) AS rows FROM ln GROUP BY t
+       UNION ALL SELECT t, CASE WHEN known THEN 'kept' ELSE 'orphan' END, COUNT(*) FROM ln GROUP BY ALL),
+ch AS (SELECT change_seq, ANY_VALUE(name) AS name, ANY_VALUE(is_bad_debt_cf) AS v, COUNT(*) AS n
+       FROM bad_debt_change GROUP BY change_seq),
+co AS (SELECT 'bad_debt_change' AS table_name, 'repeated' AS outcome, SUM(n - 1) AS rows FROM ch
+       UNION ALL
+       SELECT 'bad_debt_change', CASE WHEN v IS NOT NULL AND name IN (SELECT name FROM sales_invoice)
+                                      THEN 'kept' ELSE 'unmatched' END, COUNT(*) FROM ch GROUP BY ALL),
+other AS (
+  SELECT 'company' AS table_name, 'kept' AS outcome, COUNT(*) AS rows FROM company
+  UNION ALL SELECT 'item', 'kept', COUNT(*) FROM item
+  UNION ALL SELECT 'tax_template', 'kept', COUNT(*) FROM tax_template
+  UNION ALL SELECT 'template_tax', 'kept', COUNT(*) FROM template_tax
+  UNION ALL SELECT 'sales_invoice', 'kept', COUNT(*) FROM sales_invoice
+  UNION ALL SELECT 'purchase_invoice', 'kept', COUNT(*) FROM purchase_invoice
+  UNION ALL SELECT 'vat_audit_row', 'kept', COUNT(*) FROM vat_audit_row
+)
+SELECT table_name, outcome, CAST(rows AS BIGINT) AS rows
+FROM (SELECT * FROM lo UNION ALL SELECT * FROM co UNION ALL SELECT * FROM other)
+WHERE rows > 0"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {name.lower(): sql for name, sql in globals().items()
