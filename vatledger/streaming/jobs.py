@@ -49,10 +49,14 @@ LATEST_CHANGE_SCHEMA = T.StructType([
 ])
 
 
-def stream_root(spark: SparkSession, name: str, source: str) -> str:
-    """Working folder of one consumer for one source location."""
+def stream_root(spark: SparkSession, name: str, source: str, work_dir: str | None = None) -> str:
+    """Working folder of one consumer for one source location.
+
+    It lies below ``work_dir`` when given (it must be a shared folder), otherwise below
+    the session's checkpoint folder; each source location gets its own subfolder.
+    """
     digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return os.path.join(work_root(spark), "streams", digest, name)
+    return os.path.join(work_dir or work_root(spark), "streams", digest, name)
 
 
 def table_stream_location(path: str, table: str) -> str:
@@ -122,14 +126,15 @@ def _zero_filled(state: DataFrame, keys: list[str]) -> DataFrame:
 
 def audit_box_totals_stream(spark: SparkSession, path: str, source: str | None = None,
                             files_per_batch: int | None = None,
-                            stop_after_batches: int | None = None) -> DataFrame:
+                            stop_after_batches: int | None = None,
+                            work_dir: str | None = None) -> DataFrame:
     """Box figures of every audit report run, kept current while its rows stream in.
 
     The invoice flags are static: they are computed once and written out, and each
     micro-batch of audit rows is classified against them and added to the sums.
     """
     source = source or table_stream_location(path, "vat_audit_row")
-    root = stream_root(spark, "audit_box_totals", source)
+    root = stream_root(spark, "audit_box_totals", source, work_dir)
     ledger = Ledger.load(spark, path)
     flags = publish(invoice_flags(ledger), os.path.join(root, "static", "flags"))
     schema = T.StructType([T.StructField("report_id", T.StringType()), *SUMS_SCHEMA_FIELDS])
@@ -152,7 +157,8 @@ def audit_box_totals_stream(spark: SparkSession, path: str, source: str | None =
 
 def box_totals_by_period_stream(spark: SparkSession, path: str, sources: dict[str, str] | None = None,
                                 files_per_batch: int | None = None,
-                                stop_after_batches: int | None = None) -> DataFrame:
+                                stop_after_batches: int | None = None,
+                                work_dir: str | None = None) -> DataFrame:
     """Box figures per company and period, updated as invoices arrive in save order.
 
     Each invoice counts in the period of its posting date, so a late, back-dated
@@ -160,7 +166,7 @@ def box_totals_by_period_stream(spark: SparkSession, path: str, sources: dict[st
     and line asset flags are static and written out once before the streams start.
     """
     sources = sources or {side: table_stream_location(path, f"{side.lower()}_invoice") for side in SIDES}
-    root = stream_root(spark, "box_totals_by_period", "|".join(sources[s] for s in SIDES))
+    root = stream_root(spark, "box_totals_by_period", "|".join(sources[s] for s in SIDES), work_dir)
     ledger = Ledger.load(spark, path)
     static = os.path.join(root, "static")
     rates = publish(line_rate_totals(ledger, "Sales").unionByName(line_rate_totals(ledger, "Purchase")),
@@ -202,14 +208,15 @@ def box_totals_by_period_stream(spark: SparkSession, path: str, sources: dict[st
 
 def bad_debt_restatement_stream(spark: SparkSession, path: str, source: str | None = None,
                                 files_per_batch: int | None = None,
-                                stop_after_batches: int | None = None) -> DataFrame:
+                                stop_after_batches: int | None = None,
+                                work_dir: str | None = None) -> DataFrame:
     """Every sales invoice's latest bad-debt flag, kept current from the change log stream.
 
     The state holds one row per changed invoice: its change with the greatest
     change_seq seen so far, so a repeated or late change never overrides a newer one.
     """
     source = source or table_stream_location(path, "bad_debt_change")
-    root = stream_root(spark, "bad_debt_restatement", source)
+    root = stream_root(spark, "bad_debt_restatement", source, work_dir)
     ledger = Ledger.load(spark, path)
     sales = ledger.sales_invoice
     table = VersionedTable(spark, os.path.join(root, "latest"), LATEST_CHANGE_SCHEMA)
@@ -295,11 +302,12 @@ def merged_invoices(spark: SparkSession, target: str, schema: T.StructType) -> D
 
 
 def invoice_incremental_merge(spark: SparkSession, path: str, batches: int = 4,
-                              stop_after_batches: int | None = None) -> DataFrame:
+                              stop_after_batches: int | None = None,
+                              work_dir: str | None = None) -> DataFrame:
     """Load both invoice tables in batches cut by last-saved time and return the merged target."""
     ledger = Ledger.load(spark, path)
     invoices = normalize_invoices(ledger, extra=("modified",))
-    target = os.path.join(stream_root(spark, "invoice_incremental_merge", path), "target")
+    target = os.path.join(stream_root(spark, "invoice_incremental_merge", path, work_dir), "target")
     for n, upto in enumerate(invoice_batches(spark, invoices, batches)):
         if stop_after_batches is not None and n >= stop_after_batches:
             break
