@@ -61,19 +61,24 @@ def top_parties_by_output_tax(by_party: DataFrame, k: int = 10) -> DataFrame:
         "company", "period_start", "rank", "party", "tax_amount", "net_amount")
 
 
-def box_party_counts(classified: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+def box_party_counts(classified: DataFrame, approximate: bool = False, lg_k: int = 14) -> DataFrame:
     """Rows and distinct parties behind each box of each company's period.
 
-    With ``approximate`` the party count is a HyperLogLog++ estimate whose sketches
-    merge across tasks, so it costs one pass without a per-party shuffle.
+    With ``approximate`` the party count comes from an HLL sketch (2^lg_k buckets)
+    built per task and merged, so it costs one pass without a per-party shuffle. The
+    sketch keeps exact coupons while a group is small, so small counts stay exact,
+    and its relative error for large ones is about 1.04 / sqrt(2^lg_k) (0.8% at 14).
     """
     rows = classified.select(
         "company", period_start().alias("period_start"),
         F.coalesce("band_ord", F.lit(UNBANDED_ORD)).alias("band_ord"), "party")
-    parties = (F.approx_count_distinct("party", rsd).cast("double").alias("parties_est")
-               if approximate else F.countDistinct("party").alias("parties"))
+    if not approximate:
+        return rows.groupBy("company", "period_start", "band_ord").agg(
+            F.count(F.lit(1)).alias("rows"), F.countDistinct("party").alias("parties"))
     return rows.groupBy("company", "period_start", "band_ord").agg(
-        F.count(F.lit(1)).alias("rows"), parties)
+        F.count(F.lit(1)).alias("rows"), F.hll_sketch_agg("party", lg_k).alias("_sketch")
+    ).select("company", "period_start", "band_ord", "rows",
+             F.hll_sketch_estimate("_sketch").cast("double").alias("parties_est"))
 
 
 def invoice_gross_quantiles_approx(ledger: Ledger, accuracy: int = 100_000) -> DataFrame:
