@@ -18,6 +18,32 @@ ROW_KINDS = ("header", "detail", "total", "spacer")
 HEADER, DETAIL, TOTAL, SPACER = range(4)
 
 
+# Column captions and field types of the banded return, as the printed report shows them.
+RETURN_CAPTIONS = {
+    "posting_date": ("Posting Date", "Date"),
+    "account": ("Account", "Link"),
+    "voucher_type": ("Voucher Type", "Data"),
+    "voucher_no": ("Reference", "Dynamic Link"),
+    "party_type": ("Party Type", "Data"),
+    "party": ("Party", "Dynamic Link"),
+    "remarks": ("Details", "Data"),
+    "net_amount": ("Net Amount", "Currency"),
+    "tax_amount": ("Tax Amount", "Currency"),
+    "gross_amount": ("Gross Amount", "Currency"),
+    "is_fixed_asset": ("is_fixed_asset", "Data"),
+    "is_overseas": ("is_overseas", "Data"),
+}
+
+
+def with_captions(df: DataFrame, captions: dict[str, tuple[str, str]] = RETURN_CAPTIONS) -> DataFrame:
+    """Attach each column's caption and field type as column metadata, for renderers."""
+    return df.select(*[
+        F.col(c).alias(c, metadata={"label": captions[c][0], "fieldtype": captions[c][1]})
+        if c in captions else F.col(c)
+        for c in df.columns
+    ])
+
+
 def row_kind(kind_ord: str | Column = "kind_ord") -> Column:
     c = F.col(kind_ord) if isinstance(kind_ord, str) else kind_ord
     expr = None

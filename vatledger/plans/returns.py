@@ -9,7 +9,7 @@ from vatledger.functions.bands import UNKNOWN_BAND
 from vatledger.operators.audit import detail_rows, enrich_audit_rows
 from vatledger.operators.bands import band_totals, classify_bands
 from vatledger.operators.flags import invoice_flags
-from vatledger.operators.layout import band_layout, number_rows
+from vatledger.operators.layout import band_layout, number_rows, with_captions
 from vatledger.operators.scope import Scope
 from vatledger.operators.templates import classify_by_template, classify_lines_by_template
 from vatledger.plans.box_totals import classified_ledger, with_period
@@ -40,7 +40,8 @@ def vat_return(ledger: Ledger) -> DataFrame:
     details = detail_rows(audit).withColumn("posting_date", F.col("posting_date").try_cast("date"))
     classified = classify_bands(enrich_audit_rows(details, invoice_flags(ledger)))
     reports = audit.select("report_id").distinct()
-    return band_layout(classified, ["report_id"], ["report_id", *RETURN_COLUMNS], groups=reports)
+    return with_captions(
+        band_layout(classified, ["report_id"], ["report_id", *RETURN_COLUMNS], groups=reports))
 
 
 def _numbered_ledger_details(classified: DataFrame, by: list[str]) -> DataFrame:
@@ -56,7 +57,8 @@ def vat_return_from_ledger(ledger: Ledger, scope: Scope) -> DataFrame:
     """
     classified = classified_ledger(ledger, scope).withColumn("_return", F.lit(1))
     numbered = _numbered_ledger_details(classified, ["_return"])
-    return band_layout(numbered, ["_return"], ["_return", *LEDGER_RETURN_COLUMNS]).drop("_return")
+    return with_captions(
+        band_layout(numbered, ["_return"], ["_return", *LEDGER_RETURN_COLUMNS]).drop("_return"))
 
 
 def vat_returns_all_periods(ledger: Ledger) -> DataFrame:
@@ -68,7 +70,7 @@ def vat_returns_all_periods(ledger: Ledger) -> DataFrame:
     classified = with_period(classified_ledger(ledger))
     by = ["company", "period_start"]
     numbered = _numbered_ledger_details(classified, by)
-    return band_layout(numbered, by, [*by, *LEDGER_RETURN_COLUMNS])
+    return with_captions(band_layout(numbered, by, [*by, *LEDGER_RETURN_COLUMNS]))
 
 
 def _template_layout(numbered: DataFrame, classified: DataFrame) -> DataFrame:
