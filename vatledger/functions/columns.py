@@ -54,7 +54,8 @@ def period_end(start: str | Column = "period_start") -> Column:
 def fold_name(c: str | Column) -> Column:
     """Normal form of a party name: outer white space trimmed, inner runs collapsed, case folded.
 
-    ``lower`` follows the JVM's locale-independent Unicode lower-casing, which equals
-    case folding for the scripts found in party names.
+    White space is any Unicode white space. ``lower`` follows the JVM's
+    locale-independent Unicode lower-casing, which equals case folding for the
+    scripts found in party names.
     """
-    return F.lower(F.trim(F.regexp_replace(col(c), r"\s+", " ")))
+    return F.lower(F.trim(F.regexp_replace(col(c), r"(?U)\s+", " ")))

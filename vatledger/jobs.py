@@ -9,6 +9,7 @@ short lineage and the files are the product.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 
@@ -149,14 +150,30 @@ def vat_box_totals_by_period(spark, path) -> DataFrame:
     return publish(df, _out(spark, "vat_box_totals_by_period", path), ["company", "period_start"])
 
 
-def vat_return_from_ledger(spark, path, scope: Scope = RETURN_SCOPE) -> DataFrame:
-    """The banded return of one company and period with details made from the ledger."""
-    return returns.vat_return_from_ledger(_ledger(spark, path), scope)
+def vat_return_from_ledger(spark, path, company: str | None = RETURN_SCOPE.company,
+                           from_date: str | None = RETURN_SCOPE.from_date,
+                           to_date: str | None = RETURN_SCOPE.to_date) -> DataFrame:
+    """The banded return of one company and period with details made from the ledger.
+
+    An empty scope gives an empty result with the same schema.
+    """
+    return returns.vat_return_from_ledger(_ledger(spark, path), Scope(company, from_date, to_date))
 
 
-def vat_returns_all_periods(spark, path) -> DataFrame:
-    """The ledger-based return of every company and period, published partitioned by both."""
-    df = returns.vat_returns_all_periods(_ledger(spark, path))
+def vat_returns_all_periods(spark, path, company: str | None = None,
+                            period_start: str | None = None) -> DataFrame:
+    """The ledger-based return of every company and period, published partitioned by both.
+
+    Given a company and a period start, only that return is computed and only its
+    partition of the published table is replaced; the whole table is returned.
+    """
+    scope = None
+    if company and period_start:
+        start = dt.date.fromisoformat(period_start)
+        end = (dt.date(start.year + (start.month + 1) // 12, (start.month + 1) % 12 + 1, 1)
+               - dt.timedelta(days=1))
+        scope = Scope(company, start, end)
+    df = returns.vat_returns_all_periods(_ledger(spark, path), scope)
     return publish(df, _out(spark, "vat_returns_all_periods", path), ["company", "period_start"])
 
 

@@ -61,13 +61,14 @@ def vat_return_from_ledger(ledger: Ledger, scope: Scope) -> DataFrame:
         band_layout(numbered, ["_return"], ["_return", *LEDGER_RETURN_COLUMNS]).drop("_return"))
 
 
-def vat_returns_all_periods(ledger: Ledger) -> DataFrame:
+def vat_returns_all_periods(ledger: Ledger, scope: Scope | None = None) -> DataFrame:
     """The ledger-based return of every company and two-month period in one job.
 
     Flags do not depend on the scope, so one classification serves all periods; each
-    return is numbered and framed separately, keyed by company and period.
+    return is numbered and framed separately, keyed by company and period. A
+    ``scope`` limits the job to the periods it covers, e.g. to rerun one period.
     """
-    classified = with_period(classified_ledger(ledger))
+    classified = with_period(classified_ledger(ledger, scope))
     by = ["company", "period_start"]
     numbered = _numbered_ledger_details(classified, by)
     return with_captions(band_layout(numbered, by, [*by, *LEDGER_RETURN_COLUMNS]))
