@@ -13,6 +13,7 @@ from vatledger.operators.layout import band_layout, number_rows, with_captions
 from vatledger.operators.scope import Scope
 from vatledger.operators.templates import classify_by_template, classify_lines_by_template
 from vatledger.plans.box_totals import classified_ledger, with_period
+from vatledger.session import materialize
 from vatledger.sources.ledger import Ledger
 
 RETURN_COLUMNS = [
@@ -38,7 +39,7 @@ def vat_return(ledger: Ledger) -> DataFrame:
     """
     audit = ledger.vat_audit_row
     details = detail_rows(audit).withColumn("posting_date", F.col("posting_date").try_cast("date"))
-    classified = classify_bands(enrich_audit_rows(details, invoice_flags(ledger)))
+    classified = materialize(classify_bands(enrich_audit_rows(details, invoice_flags(ledger))))
     reports = audit.select("report_id").distinct()
     return with_captions(
         band_layout(classified, ["report_id"], ["report_id", *RETURN_COLUMNS], groups=reports))
@@ -55,8 +56,8 @@ def vat_return_from_ledger(ledger: Ledger, scope: Scope) -> DataFrame:
     Details are numbered across the whole return by date, voucher and rate (highest
     first). A scope without details gives an empty result with the same schema.
     """
-    classified = classified_ledger(ledger, scope).withColumn("_return", F.lit(1))
-    numbered = _numbered_ledger_details(classified, ["_return"])
+    classified = materialize(classified_ledger(ledger, scope).withColumn("_return", F.lit(1)))
+    numbered = materialize(_numbered_ledger_details(classified, ["_return"]))
     return with_captions(
         band_layout(numbered, ["_return"], ["_return", *LEDGER_RETURN_COLUMNS]).drop("_return"))
 
@@ -68,9 +69,9 @@ def vat_returns_all_periods(ledger: Ledger, scope: Scope | None = None) -> DataF
     return is numbered and framed separately, keyed by company and period. A
     ``scope`` limits the job to the periods it covers, e.g. to rerun one period.
     """
-    classified = with_period(classified_ledger(ledger, scope))
+    classified = materialize(with_period(classified_ledger(ledger, scope)))
     by = ["company", "period_start"]
-    numbered = _numbered_ledger_details(classified, by)
+    numbered = materialize(_numbered_ledger_details(classified, by))
     return with_captions(band_layout(numbered, by, [*by, *LEDGER_RETURN_COLUMNS]))
 
 
@@ -92,8 +93,8 @@ def template_return(ledger: Ledger, scope: Scope) -> DataFrame:
 
     Invoices are numbered per box by date then voucher; ``Unknown`` invoices are left out.
     """
-    rows = classify_by_template(ledger, scope)
-    numbered = number_rows(_known(rows), ["band_ord"], "posting_date", [F.col("voucher_no")])
+    rows = materialize(classify_by_template(ledger, scope))
+    numbered = materialize(number_rows(_known(rows), ["band_ord"], "posting_date", [F.col("voucher_no")]))
     return _template_layout(numbered, rows)
 
 
@@ -103,10 +104,10 @@ def template_return_line_grain(ledger: Ledger, scope: Scope) -> DataFrame:
     Rows tied on date, voucher and asset flag are identical in every output column, so
     the line name only makes the numbering deterministic.
     """
-    rows = classify_lines_by_template(ledger, scope)
-    numbered = number_rows(_known(rows), ["band_ord"], "posting_date",
-                           [F.col("voucher_no"), F.col("is_fixed_asset").asc_nulls_first(),
-                            F.col("line_name")])
+    rows = materialize(classify_lines_by_template(ledger, scope))
+    numbered = materialize(number_rows(_known(rows), ["band_ord"], "posting_date",
+                                       [F.col("voucher_no"), F.col("is_fixed_asset").asc_nulls_first(),
+                                        F.col("line_name")]))
     return _template_layout(numbered, rows)
 
 

@@ -46,3 +46,14 @@ def work_root(spark: SparkSession) -> str:
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder for stateful jobs")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="vatledger-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and continue from the files.
+
+    Reports use a classified ledger several times (details, box totals, numbering);
+    without this, each use would rescan and reshuffle the invoice lines. The
+    checkpoint is reliable (it survives lost executors) and cuts the lineage.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
