@@ -192,6 +192,17 @@ def vat_box_totals_restated(spark, path) -> DataFrame:
     return periods.vat_box_totals_restated(_ledger(spark, path))
 
 
+def vat_returns_restated(spark, path) -> DataFrame:
+    """Every company's period returns with restated bad-debt flags, published by both."""
+    df = returns.vat_returns_restated(_ledger(spark, path))
+    return publish(df, _out(spark, "vat_returns_restated", path), ["company", "period_start"])
+
+
+def audit_run_revisions(spark, path) -> DataFrame:
+    """Box figures of each first audit run against its latest revision run."""
+    return periods.audit_run_revisions(_ledger(spark, path))
+
+
 def vat_payable(spark, path) -> DataFrame:
     """Net VAT payable or refundable per company and period."""
     return periods.vat_payable(_ledger(spark, path))

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vatledger.functions.bands import UNBANDED_ORD, audit_row_rules
+from vatledger.functions.bands import UNBANDED_ORD, audit_row_rules, band_code_of
 from vatledger.functions.columns import PURCHASE_INVOICE, SALES_INVOICE
 from vatledger.operators.audit import audit_ledger
 from vatledger.operators.bands import band_totals, classify_bands
 from vatledger.operators.flags import invoice_flags
 from vatledger.operators.maintenance import bad_debt_restatement
-from vatledger.plans.box_totals import BOX_COLUMNS, with_period
+from vatledger.plans.box_totals import BOX_COLUMNS, audit_box_totals, with_period
 from vatledger.sources.ledger import Ledger
 from vatledger.sources.schemas import MONEY_SUM
 
@@ -101,3 +101,36 @@ def vat_payable(ledger: Ledger) -> DataFrame:
         "company", "period_start", "output_tax", "input_tax", "bad_debt_relief",
         "unboxed_input_tax", payable.alias("vat_payable"),
         F.when(payable >= 0, F.lit("payable")).otherwise(F.lit("refundable")).alias("position"))
+
+
+def audit_run_revisions(ledger: Ledger) -> DataFrame:
+    """Box figures of each company-period's first audit run against its latest revision.
+
+    A revision run repeats the vouchers of the first run and adds late ones; its
+    ``report_id`` is the first run's with a ``-R<n>`` suffix. Per base run and box:
+    the first run's rows, net and tax, the latest run's, and the tax added since.
+    Only base runs that have a revision appear.
+    """
+    totals = audit_box_totals(ledger)
+    pattern = r"^(.*?)(-R(\d+))?$"
+    runs = totals.select(
+        "*",
+        F.regexp_extract("report_id", pattern, 1).alias("base_report_id"),
+        F.coalesce(F.regexp_extract("report_id", pattern, 3).try_cast("int"), F.lit(1)).alias("revision"))
+    latest_rev = runs.groupBy("base_report_id").agg(F.max("revision").alias("revision")).where(
+        F.col("revision") > 1)
+    first = runs.where(F.col("revision") == 1).select(
+        "base_report_id", "band_ord", "band", "band_label", F.col("rows").alias("first_rows"),
+        F.col("net_amount").alias("first_net"), F.col("tax_amount").alias("first_tax"))
+    latest = runs.join(latest_rev, ["base_report_id", "revision"], "inner").select(
+        "base_report_id", "band_ord", F.col("report_id").alias("latest_report_id"),
+        F.col("rows").alias("latest_rows"), F.col("net_amount").alias("latest_net"),
+        F.col("tax_amount").alias("latest_tax"))
+    both = latest.join(first, ["base_report_id", "band_ord"], "left")
+    zero = F.lit(0).cast(MONEY_SUM)
+    return both.select(
+        "base_report_id", "latest_report_id", "band_ord", band_code_of("band_ord").alias("band"),
+        F.coalesce("first_rows", F.lit(0)).cast("bigint").alias("first_rows"),
+        F.coalesce("first_net", zero).alias("first_net"), F.coalesce("first_tax", zero).alias("first_tax"),
+        "latest_rows", "latest_net", "latest_tax",
+        (F.col("latest_tax") - F.coalesce("first_tax", zero)).cast("decimal(29,2)").alias("tax_added"))

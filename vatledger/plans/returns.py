@@ -9,6 +9,7 @@ from vatledger.functions.bands import UNKNOWN_BAND
 from vatledger.operators.audit import detail_rows, enrich_audit_rows
 from vatledger.operators.bands import band_totals, classify_bands
 from vatledger.operators.flags import invoice_flags
+from vatledger.operators.maintenance import restated_sales
 from vatledger.operators.layout import band_layout, number_rows, with_captions
 from vatledger.operators.scope import Scope
 from vatledger.operators.templates import classify_by_template, classify_lines_by_template
@@ -120,3 +121,14 @@ def template_band_totals(ledger: Ledger) -> DataFrame:
         "company", "period_start", "band_ord",
         F.when(F.col("band_ord") == 10, F.lit(UNKNOWN_BAND)).otherwise(F.col("band_label")).alias("band"),
         "invoices", *TEMPLATE_AMOUNTS)
+
+
+def vat_returns_restated(ledger: Ledger) -> DataFrame:
+    """Every company's period returns with bad-debt flags brought up to date from the log.
+
+    The same layout as :func:`vat_returns_all_periods`, computed on the ledger whose
+    sales invoices carry their latest logged bad-debt flag, so a filed return can be
+    set beside its restated form.
+    """
+    restated = restated_sales(ledger.sales_invoice, ledger.bad_debt_change)
+    return vat_returns_all_periods(ledger.with_tables(sales_invoice=restated))

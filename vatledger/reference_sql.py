@@ -692,7 +692,7 @@ def _restated(body: str) -> str:
     return f"""{_BASE},{sp.audit_ledger()},{sp.flags()},{_VALID_CHANGES},
 c AS (
   SELECT a.*, CAST(a.net_amount + a.tax_amount AS DECIMAL(28,2)) AS gross_amount,
-         {sp.period('a.posting_date')} AS period_start,
+         {sp.period('a.posting_date')} AS period_start, f.is_fixed_asset, f.is_overseas,
          {sp.band_ord('a.voucher_type', 'f.is_fixed_asset', 'f.is_overseas', 'f.is_bad_debt_cf', 'a.tax_amount')} AS old_ord,
          {sp.band_ord('a.voucher_type', 'f.is_fixed_asset', 'f.is_overseas',
                       "CASE WHEN a.voucher_type = 'Sales Invoice' AND f.voucher_no IS NOT NULL THEN rs.is_bad_debt_cf ELSE f.is_bad_debt_cf END",
@@ -785,6 +785,28 @@ FROM (SELECT * FROM lo UNION ALL SELECT * FROM co UNION ALL SELECT * FROM other)
 WHERE rows > 0"""
 
 
+VAT_RETURNS_RESTATED = _restated(f"""
+, det AS (SELECT c.*, b.band, ROW_NUMBER() OVER (PARTITION BY c.company, c.period_start
+                                                ORDER BY c.posting_date, c.voucher_no, c.tax_rate DESC) AS row_seq
+          FROM c LEFT JOIN bands b ON b.band_ord = c.band_ord),
+grp AS (SELECT DISTINCT company, period_start FROM det),
+{_layout(["company", "period_start"], _LEDGER_DATA, _AMOUNTS)}""")
+
+AUDIT_RUN_REVISIONS = f"""WITH abt AS ({AUDIT_BOX_TOTALS}),
+r AS (SELECT *, regexp_extract(report_id, '^(.*?)(-R(\\d+))?$', 1) AS base,
+             COALESCE(TRY_CAST(NULLIF(regexp_extract(report_id, '^(.*?)(-R(\\d+))?$', 3), '') AS INTEGER), 1) AS rev
+      FROM abt),
+lr AS (SELECT base, MAX(rev) AS rev FROM r GROUP BY base HAVING MAX(rev) > 1)
+SELECT l.base AS base_report_id, l.report_id AS latest_report_id, l.band_ord, l.band,
+       CAST(COALESCE(f.rows, 0) AS BIGINT) AS first_rows,
+       CAST(COALESCE(f.net_amount, 0) AS DECIMAL(28,2)) AS first_net,
+       CAST(COALESCE(f.tax_amount, 0) AS DECIMAL(28,2)) AS first_tax,
+       l.rows AS latest_rows, l.net_amount AS latest_net, l.tax_amount AS latest_tax,
+       CAST(l.tax_amount - COALESCE(f.tax_amount, 0) AS DECIMAL(29,2)) AS tax_added
+FROM r l JOIN lr ON lr.base = l.base AND lr.rev = l.rev
+LEFT JOIN r f ON f.base = l.base AND f.rev = 1 AND f.band_ord = l.band_ord"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {name.lower(): sql for name, sql in globals().items()
