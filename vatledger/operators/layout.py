@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vatledger.functions.bands import UNBANDED_ORD
 from vatledger.operators.bands import band_totals
+from vatledger.session import materialize
 from vatledger.sources.schemas import MONEY_SUM
 
 ROW_KINDS = ("header", "detail", "total", "spacer")
@@ -53,26 +54,33 @@ def row_kind(kind_ord: str | Column = "kind_ord") -> Column:
 
 
 def number_rows(df: DataFrame, group_cols: list[str], coarse: str, order: list[Column],
-                out: str = "row_seq") -> DataFrame:
+                out: str = "row_seq", parts: int | None = None) -> DataFrame:
     """Number rows 1, 2, ... within each group by (``coarse``, then ``order``).
 
-    A single window over a whole group would put a large return (one company's
-    period) into one task. Instead rows are numbered within (group, ``coarse``), for
-    example per posting day, and shifted by the running count of the earlier coarse
-    values, taken from a small per-(group, day) count table. Every window is then
-    bounded by one day of one group, and the offsets table stays tiny.
-    ``order`` must make rows with equal ``coarse`` totally ordered for a stable result.
+    A window over a whole group would put a large return (one company's period) into
+    one task. Instead the rows are range-partitioned on the full sort key into
+    ``parts`` slices of about equal size, numbered within each (group, slice), and
+    shifted by the running count of the group's earlier slices, taken from a small
+    table of per-(group, slice) counts. No task ever holds more than one slice, however
+    hot a group or a day is. ``order`` must make rows totally ordered.
+
+    Slice boundaries come from sampling, which may differ between two evaluations, so
+    the sliced rows are checkpointed once and both the counts and the numbering read
+    that one copy.
     """
-    counts = df.groupBy(*group_cols, coarse).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group_cols).orderBy(coarse).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*group_cols, coarse,
+    n = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sort_key = [*[F.col(c) for c in group_cols], F.col(coarse), *order]
+    ranged = materialize(df.repartitionByRange(n, *sort_key).withColumn("_slice", F.spark_partition_id()))
+    counts = ranged.groupBy(*group_cols, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*group_cols, "_slice",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(*group_cols, coarse).orderBy(*order)
+    within = Window.partitionBy(*group_cols, "_slice").orderBy(F.col(coarse), *order)
     return (
-        df.withColumn("_rn", F.row_number().over(within))
-        .join(offsets, [*group_cols, coarse], "inner")
+        ranged.withColumn("_rn", F.row_number().over(within))
+        .join(offsets, [*group_cols, "_slice"], "inner")
         .withColumn(out, (F.col("_offset") + F.col("_rn")).cast("bigint"))
-        .drop("_offset", "_rn")
+        .drop("_offset", "_rn", "_slice")
     )
 
 
