@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vatledger.functions.columns import money_sum, period_start
 from vatledger.operators.invoices import normalize_invoices
+from vatledger.operators.layout import number_rows
 from vatledger.operators.maintenance import valid_changes
+from vatledger.operators.sequence import max_before
 from vatledger.session import work_root
 from vatledger.sources.ledger import Ledger
 
@@ -15,21 +17,22 @@ from vatledger.sources.ledger import Ledger
 def bad_debt_history(sales: DataFrame, changes: DataFrame) -> DataFrame:
     """Per sales invoice with valid changes: count, first flagging, last value, flips, late arrivals.
 
-    The windows are partitioned by invoice: one invoice's flag edits are a short log.
+    Each invoice's changes are numbered in change_seq order in balanced slices; a flip
+    is found by joining every change to the one numbered just before it, and a late
+    arrival by a block-wise running maximum of ``changed_at``. No step puts one
+    invoice's whole log into a single task.
     """
-    valid = valid_changes(sales, changes)
-    by_seq = Window.partitionBy("name").orderBy("change_seq")
-    before = by_seq.rowsBetween(Window.unboundedPreceding, -1)
-    marked = valid.select(
-        "name", "change_seq", "changed_at", "is_bad_debt_cf",
-        (F.lag("is_bad_debt_cf").over(by_seq) != F.col("is_bad_debt_cf")).alias("_flip"),
-        (F.max("changed_at").over(before) > F.col("changed_at")).alias("_late"))
+    valid = valid_changes(sales, changes).select("name", "change_seq", "changed_at", "is_bad_debt_cf")
+    numbered = number_rows(valid, ["name"], "change_seq", [], out="_k")
+    prev = numbered.select("name", (F.col("_k") + 1).alias("_k"), F.col("is_bad_debt_cf").alias("_prev"))
+    marked = max_before(numbered.join(prev, ["name", "_k"], "left"), ["name"], "_k",
+                        F.col("changed_at"), "_prev_max_at")
     return marked.groupBy("name").agg(
         F.count(F.lit(1)).alias("n_changes"),
         F.min(F.when(F.col("is_bad_debt_cf") == 1, F.col("changed_at"))).alias("first_flagged_at"),
         F.max_by("is_bad_debt_cf", "change_seq").alias("last_value"),
-        F.count_if(F.coalesce("_flip", F.lit(False))).alias("flips"),
-        F.count_if(F.coalesce("_late", F.lit(False))).alias("n_late"))
+        F.count_if(F.coalesce(F.col("_prev") != F.col("is_bad_debt_cf"), F.lit(False))).alias("flips"),
+        F.count_if(F.coalesce(F.col("_prev_max_at") > F.col("changed_at"), F.lit(False))).alias("n_late"))
 
 
 def bad_debt_by_flag_period(restated: DataFrame, sales: DataFrame) -> DataFrame:

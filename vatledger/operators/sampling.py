@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vatledger.operators.layout import number_rows
+
 
 def stratified_sample(df: DataFrame, strata: list[str], key: list[str], fraction: float,
                       seed: int, margin: float = 4.0) -> DataFrame:
@@ -15,7 +17,8 @@ def stratified_sample(df: DataFrame, strata: list[str], key: list[str], fraction
     retry. A stratum's sample is its rows with the smallest draws. To avoid sorting
     whole strata, only rows whose draw is below a threshold a few standard deviations
     above ``fraction`` are ranked; the rare stratum with too few such candidates is
-    ranked in full, so the result is always exact.
+    ranked in full, so the result is always exact. Ranking uses balanced range slices,
+    so even a stratum holding a large share of all rows is spread over many tasks.
     """
     u = (F.xxhash64(F.lit(seed), *[F.col(k) for k in key]).bitwiseAND(F.lit((1 << 53) - 1))
          / F.lit(float(1 << 53)))
@@ -34,6 +37,5 @@ def stratified_sample(df: DataFrame, strata: list[str], key: list[str], fraction
     pool_fast = candidates.join(enough, strata, "left_semi")
     pool_full = joined.join(enough, strata, "left_anti")
     pool = pool_fast.unionByName(pool_full)
-    w = Window.partitionBy(*strata).orderBy("_u", *key)
-    return pool.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= F.col("_need")).drop(
-        "_u", "_n", "_need", "_t", "_r")
+    ranked = number_rows(pool, strata, "_u", [F.col(k) for k in key], out="_r")
+    return ranked.where(F.col("_r") <= F.col("_need")).drop("_u", "_n", "_need", "_t", "_r")

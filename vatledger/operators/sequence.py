@@ -55,3 +55,19 @@ def count_before(df: DataFrame, part: list[str], seq: str, flag: Column, out: st
         .withColumn(out, (F.col("_local") + F.coalesce("_carry", F.lit(0))).cast("bigint"))
         .drop("_f", "_block", "_local", "_carry")
     )
+
+
+def max_before(df: DataFrame, part: list[str], seq: str, value: Column, out: str,
+               block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add ``out``: the greatest ``value`` among earlier rows (by ``seq``) of the partition."""
+    df = _blocked(df.withColumn("_v", value), seq, block)
+    in_block = Window.partitionBy(*part, "_block").orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
+    per_block = df.groupBy(*part, "_block").agg(F.max("_v").alias("_block_max"))
+    earlier = Window.partitionBy(*part).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_block.select(*part, "_block", F.max("_block_max").over(earlier).alias("_carry"))
+    return (
+        df.withColumn("_local", F.max("_v").over(in_block))
+        .join(carry, [*part, "_block"], "left")
+        .withColumn(out, F.greatest("_local", "_carry"))
+        .drop("_v", "_block", "_local", "_carry")
+    )
