@@ -36,6 +36,8 @@ from vatledger.sources.schemas import MONEY_SUM
 from vatledger.streaming.state import VersionedTable
 
 AMOUNTS = ("net_amount", "tax_amount", "gross_amount")
+# Layout version of the stored stream state; a new layout starts from fresh state.
+STATE_FORMAT = "state-v1"
 SUMS_SCHEMA_FIELDS = [
     T.StructField("band_ord", T.IntegerType()),
     T.StructField("rows", T.LongType()),
@@ -56,7 +58,7 @@ def stream_root(spark: SparkSession, name: str, source: str, work_dir: str | Non
     the session's checkpoint folder; each source location gets its own subfolder.
     """
     digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return os.path.join(work_dir or work_root(spark), "streams", digest, name)
+    return os.path.join(work_dir or work_root(spark), "streams", STATE_FORMAT, digest, name)
 
 
 def table_stream_location(path: str, table: str) -> str:
