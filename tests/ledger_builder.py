@@ -15,7 +15,7 @@ def frame(spark, table: str, rows: list[dict]):
 
 
 def ledger(spark, **tables: list[dict]) -> Ledger:
-    return Ledger(**{name: frame(spark, name, tables.get(name, [])) for name in schemas.TABLES})
+    return Ledger(spark, **{name: frame(spark, name, tables.get(name, [])) for name in schemas.TABLES})
 
 
 def money(x) -> Decimal:

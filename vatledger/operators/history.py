@@ -60,7 +60,7 @@ def amendment_chains(ledger: Ledger, checkpoint: bool = True) -> DataFrame:
     row changes; rows still pending then lead into a cycle and are left out. Each
     round is checkpointed to the session's checkpoint folder to keep lineage short.
     """
-    spark: SparkSession = ledger.company.sparkSession
+    spark: SparkSession = ledger.spark
     inv = normalize_invoices(ledger, extra=("amended_from",)).select(
         "voucher_type", "voucher_no", "amended_from")
     names = inv.select("voucher_type", F.col("voucher_no").alias("amended_from"), F.lit(True).alias("_exists"))

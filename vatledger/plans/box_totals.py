@@ -33,7 +33,7 @@ def with_period(df: DataFrame, date: str = "posting_date") -> DataFrame:
 def vat_box_totals(ledger: Ledger, scope: Scope) -> DataFrame:
     """Always ten rows: the nine boxes of the scope's return and the unboxed remainder."""
     classified = classified_ledger(ledger, scope).withColumn("_all", F.lit(1))
-    groups = ledger.company.sparkSession.range(1).select(F.lit(1).alias("_all"))
+    groups = ledger.spark.range(1).select(F.lit(1).alias("_all"))
     return (
         band_totals(classified, ["_all"], groups=groups)
         .withColumnRenamed("band_label", "label")

@@ -8,7 +8,6 @@ be composed freely and Catalyst prunes columns and pushes filters into each scan
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,29 +50,48 @@ def read_table(spark: SparkSession, root: str, name: str, strict: bool = True) -
     return spark.read.schema(declared).parquet(path)
 
 
-@dataclass(frozen=True)
+TABLE_NAMES = tuple(schemas.TABLES)
+
+
 class Ledger:
-    """The tables behind a VAT return, as lazy DataFrames."""
-
-    company: DataFrame
-    item: DataFrame
-    tax_template: DataFrame
-    template_tax: DataFrame
-    sales_invoice: DataFrame
-    sales_invoice_item: DataFrame
-    purchase_invoice: DataFrame
-    purchase_invoice_item: DataFrame
-    bad_debt_change: DataFrame
-    vat_audit_row: DataFrame
+    """The tables behind a VAT return, as lazy DataFrames.
+
+    A ledger loaded from a folder reads each table (and checks its footer schema) only
+    when a job first uses it, so a job touching two tables never opens the other eight.
+    """
+
+    def __init__(self, spark: SparkSession | None = None, root: str | None = None,
+                 strict: bool = True, **tables: DataFrame):
+        unknown = set(tables) - set(TABLE_NAMES)
+        if unknown:
+            raise TypeError(f"unknown tables: {sorted(unknown)}")
+        self._spark, self._root, self._strict = spark, root, strict
+        self._tables: dict[str, DataFrame] = dict(tables)
+        if root is None and set(tables) != set(TABLE_NAMES):
+            raise TypeError("a ledger without a folder needs all ten tables")
 
     @classmethod
     def load(cls, spark: SparkSession, root: str, strict: bool = True) -> "Ledger":
-        """Read every table from ``root`` with its declared schema."""
-        return cls(**{f.name: read_table(spark, root, f.name, strict) for f in fields(cls)})
+        """A ledger reading its tables from ``root`` with their declared schemas."""
+        return cls(spark, root, strict)
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = read_table(self._spark, self._root, name, self._strict)
+        return self._tables[name]
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in TABLE_NAMES:
+            return self.table(name)
+        raise AttributeError(name)
 
     def with_tables(self, **tables: DataFrame) -> "Ledger":
         """A copy with some tables replaced, e.g. restated invoices or a stream batch."""
-        return replace(self, **tables)
+        return Ledger(self._spark, self._root, self._strict, **{**self._tables, **tables})
+
+    @property
+    def spark(self) -> SparkSession:
+        return self._spark or next(iter(self._tables.values())).sparkSession
 
     def invoices(self, side: str) -> DataFrame:
         return self.sales_invoice if side == "Sales" else self.purchase_invoice
