@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import duck
 from vatledger import jobs
+from vatledger.plans.box_totals import classified_ledger, with_period
+from vatledger.sources.ledger import Ledger
 
 
 def test_party_count_estimates_within_five_percent(spark, sf001):
@@ -39,9 +41,7 @@ def test_gross_quantiles_within_five_percent_of_nearest_rank(spark, sf001):
 def test_audit_sample_takes_ceiling_share_of_every_stratum(spark, sf001):
     sample = jobs.audit_sample(spark, sf001)
     keys = ["company", "period_start", "band_ord"]
-    population = (jobs.multi_band_vouchers.__globals__["classified_ledger"](jobs._ledger(spark, sf001))
-                  .withColumn("period_start", F.make_date(F.year("posting_date"),
-                              F.floor((F.month("posting_date") - 1) / 2).cast("int") * 2 + 1, F.lit(1)))
+    population = (with_period(classified_ledger(Ledger.load(spark, sf001)))
                   .withColumn("band_ord", F.coalesce("band_ord", F.lit(10))))
     sizes = {tuple(r[:3]): r[3] for r in population.groupBy(*keys).count().collect()}
     drawn = {tuple(r[:3]): r[3] for r in sample.groupBy(*keys).count().collect()}

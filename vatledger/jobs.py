@@ -16,11 +16,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vatledger.operators import analytics, audit, bands, history, lines, maintenance, quality
+from vatledger.operators import analytics, audit, bands, flags, history, lines, maintenance, quality
 from vatledger.operators import sections, templates
 from vatledger.operators.invoices import normalize_invoices as _normalize
 from vatledger.operators.sampling import stratified_sample
-from vatledger.operators.scope import Scope, default_window, scope_filter as _scope_filter
+from vatledger.operators.scope import Scope, default_window
 from vatledger.plans import box_totals, periods, reconcile, returns
 from vatledger.plans import sections as section_plans
 from vatledger.plans.box_totals import classified_ledger, with_period
@@ -82,8 +82,7 @@ def invoice_items(spark, path) -> DataFrame:
 
 def invoice_flags(spark, path, scope: Scope = REPORT_SCOPE) -> DataFrame:
     """Overseas, bad-debt and capital flags of the submitted invoices in scope."""
-    from vatledger.operators.flags import invoice_flags as flags
-    return flags(_ledger(spark, path), scope)
+    return flags.invoice_flags(_ledger(spark, path), scope)
 
 
 def audit_ledger(spark, path, scope: Scope = REPORT_SCOPE) -> DataFrame:
@@ -99,9 +98,8 @@ def detail_rows(spark, path) -> DataFrame:
 
 
 def _enriched(ledger: Ledger) -> DataFrame:
-    from vatledger.operators.flags import invoice_flags as flags
     details = audit.detail_rows(ledger.vat_audit_row)
-    return audit.enrich_audit_rows(details, flags(ledger))
+    return audit.enrich_audit_rows(details, flags.invoice_flags(ledger))
 
 
 ENRICHED_COLUMNS = ["report_id", "row_seq", "voucher_type", "voucher_no", "net_amount",
@@ -215,9 +213,8 @@ def multi_band_vouchers(spark, path) -> DataFrame:
 
 def capital_goods_register(spark, path) -> DataFrame:
     """Submitted capital-goods invoices with asset and other line value."""
-    from vatledger.operators.flags import invoice_flags as flags
     ledger = _ledger(spark, path)
-    return analytics.capital_goods_register(ledger, flags(ledger))
+    return analytics.capital_goods_register(ledger, flags.invoice_flags(ledger))
 
 
 def audit_sample(spark, path, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
