@@ -480,6 +480,13 @@ def bad_debt_by_flag_period(spark, path) -> DataFrame:
     return history.bad_debt_by_flag_period(restated, ledger.sales_invoice)
 
 
+def bad_debt_relief_by_invoice(spark, path) -> DataFrame:
+    """VAT carried by each bad-debt invoice, by posting period and by flagging period."""
+    ledger = _ledger(spark, path)
+    restated = maintenance.bad_debt_restatement(ledger.sales_invoice, ledger.bad_debt_change)
+    return history.bad_debt_relief_by_invoice(audit.audit_ledger(ledger), restated)
+
+
 def amendment_chains(spark, path) -> DataFrame:
     """Original and latest version of every amended invoice."""
     return history.amendment_chains(_ledger(spark, path))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vatledger.functions.columns import money_sum, period_start
+from vatledger.functions.columns import SALES_INVOICE, money_sum, period_start
+from vatledger.sources.schemas import MONEY_SUM
 from vatledger.operators.invoices import normalize_invoices
 from vatledger.operators.layout import number_rows
 from vatledger.operators.maintenance import valid_changes
@@ -94,3 +95,24 @@ def amendment_chains(ledger: Ledger, checkpoint: bool = True) -> DataFrame:
         pending = still
     return state.where(F.col("root_no").isNotNull()).join(latest, ["voucher_type", "voucher_no"]).select(
         "voucher_type", "voucher_no", "root_no", F.col("depth").cast("int").alias("depth"), "is_latest")
+
+
+def bad_debt_relief_by_invoice(audit_rows: DataFrame, restated: DataFrame) -> DataFrame:
+    """Per submitted sales invoice whose latest bad-debt flag is 1: the VAT it carries.
+
+    ``audit_rows`` are audit-ledger rows of submitted invoices with ``company``;
+    ``restated`` is the bad-debt restatement. The invoice's net and output tax are its
+    audit rows summed. The period is given twice: by posting date, as the return counts
+    it, and by the date the flag was last logged (null without a logged change).
+    """
+    bad = restated.where((F.col("docstatus") == 1) & (F.col("is_bad_debt_cf") == 1)).select(
+        F.col("name").alias("voucher_no"), "last_changed_at")
+    sums = audit_rows.where(F.col("voucher_type") == SALES_INVOICE).groupBy(
+        "voucher_no", "company", "posting_date").agg(
+        F.sum("net_amount").cast(MONEY_SUM).alias("net_amount"),
+        F.sum("tax_amount").cast(MONEY_SUM).alias("tax_amount"))
+    return sums.join(bad, "voucher_no", "inner").select(
+        "voucher_no", "company", "posting_date", period_start("posting_date").alias("period_start"),
+        F.col("last_changed_at").alias("flagged_at"),
+        period_start(F.to_date("last_changed_at")).alias("flag_period_start"),
+        "net_amount", "tax_amount")

@@ -53,6 +53,16 @@ def row_kind(kind_ord: str | Column = "kind_ord") -> Column:
     return expr
 
 
+def in_print_order(report: DataFrame, *keys: str) -> DataFrame:
+    """A report sorted for printing: by its keys (e.g. report or period), then position.
+
+    Boxes or sections come in ``group_ord`` order, each as header, details (by
+    ``row_seq``), total and spacer. This is a global range-partitioned sort, meant
+    for the final output only.
+    """
+    return report.orderBy(*keys, "group_ord", "kind_ord", "row_seq")
+
+
 def number_rows(df: DataFrame, group_cols: list[str], coarse: str, order: list[Column],
                 out: str = "row_seq", parts: int | None = None) -> DataFrame:
     """Number rows 1, 2, ... within each group by (``coarse``, then ``order``).

@@ -807,6 +807,18 @@ FROM r l JOIN lr ON lr.base = l.base AND lr.rev = l.rev
 LEFT JOIN r f ON f.base = l.base AND f.rev = 1 AND f.band_ord = l.band_ord"""
 
 
+BAD_DEBT_RELIEF_BY_INVOICE = f"""{_BASE},{sp.audit_ledger()},{_VALID_CHANGES}
+SELECT a.voucher_no, a.company, a.posting_date, {sp.period('a.posting_date')} AS period_start,
+       rs.last_changed_at AS flagged_at,
+       CASE WHEN rs.last_changed_at IS NOT NULL
+            THEN {sp.period('CAST(rs.last_changed_at AS DATE)')} END AS flag_period_start,
+       CAST(SUM(a.net_amount) AS DECIMAL(28,2)) AS net_amount,
+       CAST(SUM(a.tax_amount) AS DECIMAL(28,2)) AS tax_amount
+FROM al a JOIN rs ON rs.name = a.voucher_no
+WHERE a.voucher_type = 'Sales Invoice' AND rs.docstatus = 1 AND rs.is_bad_debt_cf = 1
+GROUP BY a.voucher_no, a.company, a.posting_date, rs.last_changed_at"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {name.lower(): sql for name, sql in globals().items()
