@@ -99,8 +99,8 @@ def _run(stream: DataFrame, root: str, handler, stop_after_batches: int | None =
              .trigger(availableNow=True).start())
     try:
         query.awaitTermination()
-    except StreamingQueryException:
-        if stop_after_batches is None:
+    except StreamingQueryException as failure:
+        if stop_after_batches is None or "stopped before batch" not in str(failure):
             raise
         return False
     return True
