@@ -19,12 +19,11 @@ def classify_bands(rows: DataFrame, rules=None) -> DataFrame:
     With custom overlapping rules the first that holds wins.
     """
     rules = rules or audit_row_rules()
-    return rows.select(
-        "*",
-        first_match(rules, "ord").alias("band_ord"),
-        first_match(rules, "code").alias("band"),
-        first_match(rules, "label").alias("band_label"),
-    )
+    boxed = rows.withColumn("band_ord", first_match(rules, "ord"))
+    return boxed.withColumns({
+        "band": band_code_of("band_ord"),
+        "band_label": F.when(F.col("band_ord").isNotNull(), band_label_of("band_ord")),
+    })
 
 
 def unbanded_rows(classified: DataFrame) -> DataFrame:

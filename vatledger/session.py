@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -14,7 +16,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     """A session with adaptive execution on and the web UI off.
 
     ``shuffle_partitions`` is the starting point; adaptive execution coalesces small
-    partitions and splits skewed join partitions at run time.
+    partitions and splits skewed join partitions at run time. Join sides whose
+    measured size is under 64 MB (the dimension tables: items, templates, companies)
+    are broadcast; anything larger is shuffled.
     """
     return (
         SparkSession.builder.master(master)
@@ -23,6 +27,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.autoBroadcastJoinThreshold", str(64 << 20))
+        .config("spark.sql.adaptive.autoBroadcastJoinThreshold", str(64 << 20))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -48,11 +54,15 @@ def work_root(spark: SparkSession) -> str:
 
 
 def materialize(df):
-    """Compute ``df`` once into the shared checkpoint folder and continue from the files.
+    """Compute ``df`` once into the shared working folder and continue from the files.
 
     Reports use a classified ledger several times (details, box totals, numbering);
-    without this, each use would rescan and reshuffle the invoice lines. The
-    checkpoint is reliable (it survives lost executors) and cuts the lineage.
+    without this, each use would rescan and reshuffle the invoice lines. The rows are
+    written once as parquet below ``spark.checkpoint.dir`` (so they survive lost
+    executors and cut the lineage) and read back with the same schema; each later
+    use reads only the columns it needs.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(work_root(spark), "staged", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
