@@ -5,15 +5,20 @@ import pytest
 from tests.compare import assert_same
 from vatledger import jobs
 from vatledger.reference_sql import reference_sql
+from vatledger.streaming import jobs as stream_jobs
 
 SQL = reference_sql()
 
 
+def job(name):
+    return getattr(jobs, name, None) or getattr(stream_jobs, name)
+
+
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_matches_reference_sql(spark, sf001, name):
-    assert_same(getattr(jobs, name)(spark, sf001), SQL[name], sf001)
+    assert_same(job(name)(spark, sf001), SQL[name], sf001)
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
-    assert_same(getattr(jobs, name)(spark, odd), SQL[name], odd)
+    assert_same(job(name)(spark, odd), SQL[name], odd)

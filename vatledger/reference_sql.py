@@ -819,6 +819,18 @@ WHERE a.voucher_type = 'Sales Invoice' AND rs.docstatus = 1 AND rs.is_bad_debt_c
 GROUP BY a.voucher_no, a.company, a.posting_date, rs.last_changed_at"""
 
 
+# The stream and incremental jobs end, once their sources are drained, exactly where
+# their batch counterparts are.
+AUDIT_BOX_TOTALS_STREAM = AUDIT_BOX_TOTALS
+BOX_TOTALS_BY_PERIOD_STREAM = VAT_BOX_TOTALS_BY_PERIOD
+BAD_DEBT_RESTATEMENT_STREAM = BAD_DEBT_RESTATEMENT
+INVOICE_INCREMENTAL_MERGE = f"""{_BASE}
+SELECT voucher_type, voucher_no, docstatus, company, posting_date, party_type, party, account,
+       remarks, taxes_and_charges, net_total, total_taxes_and_charges, grand_total,
+       write_off_amount, is_overseas_cf, CAST(is_bad_debt_cf AS INTEGER) AS is_bad_debt_cf, modified
+FROM inv"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {name.lower(): sql for name, sql in globals().items()
