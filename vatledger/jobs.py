@@ -24,7 +24,7 @@ from vatledger.operators.scope import Scope, default_window
 from vatledger.plans import box_totals, periods, reconcile, returns
 from vatledger.plans import sections as section_plans
 from vatledger.plans.box_totals import classified_ledger, with_period
-from vatledger.session import work_root
+from vatledger.session import staged_run, work_root
 from vatledger.sources.ledger import Ledger
 from vatledger.sources.publish import publish
 
@@ -131,8 +131,9 @@ def audit_box_totals(spark, path) -> DataFrame:
 
 def vat_return(spark, path) -> DataFrame:
     """The banded return of every audit report run, published partitioned by report."""
-    df = returns.vat_return(_ledger(spark, path))
-    return publish(df, _out(spark, "vat_return", path), ["report_id"])
+    with staged_run(spark):
+        df = returns.vat_return(_ledger(spark, path))
+        return publish(df, _out(spark, "vat_return", path), ["report_id"])
 
 
 # --- box figures from the ledger ----------------------------------------------------
@@ -171,8 +172,9 @@ def vat_returns_all_periods(spark, path, company: str | None = None,
         end = (dt.date(start.year + (start.month + 1) // 12, (start.month + 1) % 12 + 1, 1)
                - dt.timedelta(days=1))
         scope = Scope(company, start, end)
-    df = returns.vat_returns_all_periods(_ledger(spark, path), scope)
-    return publish(df, _out(spark, "vat_returns_all_periods", path), ["company", "period_start"])
+    with staged_run(spark):
+        df = returns.vat_returns_all_periods(_ledger(spark, path), scope)
+        return publish(df, _out(spark, "vat_returns_all_periods", path), ["company", "period_start"])
 
 
 def box_totals_period_change(spark, path) -> DataFrame:
@@ -192,8 +194,9 @@ def vat_box_totals_restated(spark, path) -> DataFrame:
 
 def vat_returns_restated(spark, path) -> DataFrame:
     """Every company's period returns with restated bad-debt flags, published by both."""
-    df = returns.vat_returns_restated(_ledger(spark, path))
-    return publish(df, _out(spark, "vat_returns_restated", path), ["company", "period_start"])
+    with staged_run(spark):
+        df = returns.vat_returns_restated(_ledger(spark, path))
+        return publish(df, _out(spark, "vat_returns_restated", path), ["company", "period_start"])
 
 
 def audit_run_revisions(spark, path) -> DataFrame:
@@ -407,8 +410,9 @@ def audit_row_intake(spark, path) -> DataFrame:
 
 def audit_report(spark, path) -> DataFrame:
     """The audit report of every company and period from the ledger, published by both."""
-    df = section_plans.audit_report(_ledger(spark, path))
-    return publish(df, _out(spark, "audit_report", path), ["company", "period_start"])
+    with staged_run(spark):
+        df = section_plans.audit_report(_ledger(spark, path))
+        return publish(df, _out(spark, "audit_report", path), ["company", "period_start"])
 
 
 # --- data quality -------------------------------------------------------------------

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import contextvars
 import os
 import tempfile
 import uuid
@@ -53,6 +55,9 @@ def work_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+_STAGING: contextvars.ContextVar[list[str] | None] = contextvars.ContextVar("staging", default=None)
+
+
 def materialize(df):
     """Compute ``df`` once into the shared working folder and continue from the files.
 
@@ -60,9 +65,34 @@ def materialize(df):
     without this, each use would rescan and reshuffle the invoice lines. The rows are
     written once as parquet below ``spark.checkpoint.dir`` (so they survive lost
     executors and cut the lineage) and read back with the same schema; each later
-    use reads only the columns it needs.
+    use reads only the columns it needs. Inside :func:`staged_run` the files are
+    removed when the run ends.
     """
     spark = df.sparkSession
     path = os.path.join(work_root(spark), "staged", uuid.uuid4().hex)
     df.write.parquet(path)
+    made = _STAGING.get()
+    if made is not None:
+        made.append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextlib.contextmanager
+def staged_run(spark: SparkSession):
+    """Remove the intermediates staged inside the block when it ends.
+
+    Use it around a job whose result no longer depends on them, such as one that
+    publishes its output and returns the published table. Only folders staged by
+    this run are removed.
+    """
+    made: list[str] = []
+    token = _STAGING.set(made)
+    try:
+        yield
+    finally:
+        _STAGING.reset(token)
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in made:
+            target = jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(conf).delete(target, True)
