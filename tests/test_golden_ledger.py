@@ -80,3 +80,35 @@ def test_empty_scope_gives_empty_return_with_same_schema(spark):
     full = returns.vat_return_from_ledger(ledger, SCOPE)
     assert empty.count() == 0
     assert empty.schema == full.schema
+
+
+def test_audit_report_fed_back_as_audit_rows_gives_the_same_boxes(spark):
+    """The ledger's own audit report, printed as raw audit rows, boxes like the ledger does."""
+    from pyspark.sql import Window
+
+    from vatledger.plans.sections import audit_report
+    from vatledger.sources import schemas
+
+    ledger = golden_ledger(spark)
+    report = audit_report(ledger).where(
+        (F.col("company") == "Alpha Ltd") & (F.col("period_start") == F.lit("2022-07-01").cast("date")))
+    order = Window.partitionBy("company").orderBy("group_ord", "kind_ord", "row_seq")
+    raw = report.select(
+        F.lit("ALPHA-2022-07").alias("report_id"),
+        (F.row_number().over(order) - 1).cast("bigint").alias("row_seq"),
+        F.when(F.col("kind_ord") == 1, F.date_format("posting_date", "yyyy-MM-dd"))
+        .otherwise(F.col("label")).alias("posting_date"),
+        "account", "voucher_type", "voucher_no", "party_type", "party", "remarks",
+        *[F.col(c).cast("decimal(18,2)").alias(c) for c in ("net_amount", "tax_amount", "gross_amount")])
+    audit_rows = spark.createDataFrame(raw.rdd, schemas.VAT_AUDIT_ROW)
+    rows = returns.vat_return(ledger.with_tables(vat_audit_row=audit_rows)).collect()
+    assert len(rows) == 45
+    details = [r for r in rows if r.row_kind == "detail"]
+    counts = {}
+    for r in details:
+        counts[r.band] = counts.get(r.band, 0) + 1
+    got = {CODE[t.label]: (counts.get(CODE[t.label], 0), t.net_amount, t.tax_amount)
+           for t in rows if t.row_kind == "total"}
+    unboxed = [r for r in details if r.group_ord == 10]
+    got[None] = (len(unboxed), sum(r.net_amount for r in unboxed), sum(r.tax_amount for r in unboxed))
+    assert got == as_figures(LIVE)
