@@ -38,3 +38,17 @@ def test_line_scan_reads_only_needed_columns(spark, sf0001):
     assert line_scans
     for scan in line_scans:
         assert "description" not in scan and "qty" not in scan
+
+
+def test_schema_mismatch_fails_at_read(spark, sf0001, work_dir):
+    import os
+
+    from vatledger.sources.ledger import SchemaMismatch, read_table
+
+    # a made-up copy of the company table with a column of the wrong type
+    folder = os.path.join(work_dir, "bad_ledger")
+    df = read_table(spark, sf0001, "company")
+    df.withColumn("date_of_incorporation", df.date_of_incorporation.cast("string")).write.parquet(
+        os.path.join(folder, "company.parquet"))
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, folder, "company")

@@ -77,3 +77,20 @@ def test_invoice_load_is_idempotent(spark, sf0001, batches, work_dir):
     once = stream_jobs.invoice_incremental_merge(spark, sf0001, batches=batches, work_dir=work_dir)
     twice = stream_jobs.invoice_incremental_merge(spark, sf0001, batches=batches, work_dir=work_dir)
     assert rows_of(once.collect()) == rows_of(twice.collect())
+
+
+def test_compaction_keeps_the_merged_table(spark, sf0001, work_dir):
+    from vatledger.streaming.jobs import compact_invoices, load_increment, merged_invoices
+    ledger = stream_jobs.Ledger.load(spark, sf0001)
+    invoices = stream_jobs.normalize_invoices(ledger, extra=("modified",))
+    target = os.path.join(work_dir, "target")
+    cuts = stream_jobs.invoice_batches(spark, invoices, 3)
+    load_increment(spark, invoices, target, cuts[0])
+    compact_invoices(spark, target, invoices.schema)
+    for upto in cuts[1:]:
+        load_increment(spark, invoices, target, upto)
+    expected = rows_of(invoices.collect())
+    assert rows_of(merged_invoices(spark, target, invoices.schema).collect()) == expected
+    compact_invoices(spark, target, invoices.schema)
+    assert rows_of(merged_invoices(spark, target, invoices.schema).collect()) == expected
+    assert not load_increment(spark, invoices, target, cuts[-1])

@@ -37,16 +37,23 @@ def check_schema(found, declared, name: str) -> None:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+# Tables whose stored schema this application has already checked, by location.
+_CHECKED: set[tuple[str, str]] = set()
+
+
 def read_table(spark: SparkSession, root: str, name: str, strict: bool = True) -> DataFrame:
     """Read one ledger table with its declared schema.
 
     With ``strict`` the file's own schema (footer metadata only) is compared first, so a
-    column of the wrong type fails here instead of being coerced or nulled later.
+    column of the wrong type fails here instead of being coerced or nulled later. A
+    location is checked once per application.
     """
     declared = schemas.TABLES[name]
     path = table_path(root, name)
-    if strict:
+    key = (spark.sparkContext.applicationId, path)
+    if strict and key not in _CHECKED:
         check_schema(spark.read.parquet(path).schema, declared, name)
+        _CHECKED.add(key)
     return spark.read.schema(declared).parquet(path)
 
 

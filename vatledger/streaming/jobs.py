@@ -274,7 +274,7 @@ def load_increment(spark: SparkSession, invoices: DataFrame, target: str, upto:
     table = VersionedTable(spark, target, invoices.schema)
     last = table.last_commit()
     version = 0 if last is None else last[0] + 1
-    mark = None if last is None else dt.datetime.fromisoformat(last[1])
+    mark = None if last is None else dt.datetime.fromisoformat(last[1].removeprefix(COMPACTED))
     if mark is not None and upto <= mark:
         return False
     batch = invoices.where(F.col("modified") <= _ntz(upto))
@@ -289,11 +289,18 @@ def _ntz(value: dt.datetime):
 
 
 def merged_invoices(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """The merged target: per key the row with the greatest (modified, batch)."""
+    """The merged target: per key the row with the greatest (modified, batch).
+
+    Reading starts at the newest compacted version, so the cost of a read is bounded
+    by the last compaction plus the loads since.
+    """
     table = VersionedTable(spark, target, schema)
     versions = table.committed_versions()
     if not versions:
         return spark.createDataFrame([], schema)
+    bases = [v for v, mark in table.commits() if mark and mark.startswith(COMPACTED)]
+    if bases:
+        versions = [v for v in versions if v >= max(bases)]
     loads = [spark.read.schema(schema).parquet(table.path(v)).withColumn("_batch", F.lit(v))
              for v in versions]
     rows = loads[0]
@@ -303,6 +310,23 @@ def merged_invoices(spark: SparkSession, target: str, schema: T.StructType) -> D
     return rows.groupBy(*MERGE_KEY).agg(pick.alias("_row")).select("_row.*")
 
 
+COMPACTED = "compacted:"
+
+
+def compact_invoices(spark: SparkSession, target: str, schema: T.StructType) -> None:
+    """Write the merged target as one new version that later reads start from.
+
+    The version keeps the last high-water mark, so loading resumes where it was.
+    Earlier versions stay in place for readers that are still using them.
+    """
+    table = VersionedTable(spark, target, schema)
+    last = table.last_commit()
+    if last is None:
+        return
+    mark = last[1][len(COMPACTED):] if last[1].startswith(COMPACTED) else last[1]
+    table.write(merged_invoices(spark, target, schema), last[0] + 1, COMPACTED + mark)
+
+
 def invoice_incremental_merge(spark: SparkSession, path: str, batches: int = 4,
                               stop_after_batches: int | None = None,
                               work_dir: str | None = None) -> DataFrame:

@@ -45,6 +45,13 @@ class VersionedTable:
         row = commits.orderBy(F.col("version").desc()).limit(1).collect()
         return (row[0]["version"], row[0]["mark"]) if row else None
 
+    def commits(self) -> list[tuple[int, str | None]]:
+        """All committed (version, mark) pairs (one per load or compaction; a short list)."""
+        commits = self._commits()
+        if commits is None:
+            return []
+        return sorted({(r["version"], r["mark"]) for r in commits.collect()})
+
     def committed_versions(self) -> list[int]:
         """Committed version numbers in order (one per load; a short list)."""
         commits = self._commits()
