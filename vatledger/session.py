@@ -18,9 +18,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     """A session with adaptive execution on and the web UI off.
 
     ``shuffle_partitions`` is the starting point; adaptive execution coalesces small
-    partitions and splits skewed join partitions at run time. Join sides whose
-    measured size is under 64 MB (the dimension tables: items, templates, companies)
-    are broadcast; anything larger is shuffled.
+    partitions and splits skewed join partitions at run time. Broadcasts are
+    decided on measured sizes: a join side whose shuffle output is under 64 MB (in
+    practice the dimension tables: items, templates, companies) is broadcast at run
+    time, while the static plan keeps Spark's cautious 10 MB estimate threshold.
     """
     return (
         SparkSession.builder.master(master)
@@ -29,7 +30,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.autoBroadcastJoinThreshold", str(64 << 20))
         .config("spark.sql.adaptive.autoBroadcastJoinThreshold", str(64 << 20))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
