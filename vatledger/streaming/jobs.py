@@ -253,9 +253,11 @@ MERGE_KEY = ["voucher_type", "voucher_no"]
 def invoice_batches(spark: SparkSession, invoices: DataFrame, batches: int) -> list:
     """Cut points on ``modified`` splitting the invoices into about ``batches`` loads.
 
-    Only ``batches`` quantile values of one column reach the driver.
+    Only ``batches`` quantile values of one column reach the driver. The last cut is
+    the greatest ``modified``; times are taken without any time zone.
     """
-    micros = invoices.select(F.unix_micros(F.col("modified").cast("timestamp")).alias("m"))
+    micros = invoices.select(
+        F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', modified)").alias("m"))
     qs = [i / batches for i in range(1, batches)] + [1.0]
     cuts = micros.approxQuantile("m", qs, 0.0)
     epoch = dt.datetime(1970, 1, 1)
