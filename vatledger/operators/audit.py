@@ -115,7 +115,8 @@ def flagged_audit_ledger(ledger: Ledger, scope: Scope | None = None,
     Equal to joining :func:`audit_ledger` with the invoice flags, but computed in one
     pass: the per-invoice flags come from a window over the invoice's few rate rows,
     which the join has already placed together. An invoice with no known-item line
-    has null flags, as it has no flags row.
+    has null flags, as it has no flags row; ``flags_matched`` tells which rows found
+    flags.
     """
     parts = []
     for side in SIDES:
@@ -135,6 +136,7 @@ def flagged_audit_ledger(ledger: Ledger, scope: Scope | None = None,
                 *extra,
                 F.when(known, F.max("line_asset").over(per_invoice)).alias("is_fixed_asset"),
                 F.when(known, F.col("is_overseas_cf")).alias("is_overseas"),
-                F.when(known, F.col("_bad")).alias("is_bad_debt_cf"))
+                F.when(known, F.col("_bad")).alias("is_bad_debt_cf"),
+                known.alias("flags_matched"))
         )
     return parts[0].unionByName(parts[1])

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from vatledger.functions.bands import UNBANDED_ORD, audit_row_rules, band_code_of
 from vatledger.functions.columns import PURCHASE_INVOICE, SALES_INVOICE
-from vatledger.operators.audit import audit_ledger
+from vatledger.operators.audit import flagged_audit_ledger
 from vatledger.operators.bands import band_totals, classify_bands
-from vatledger.operators.flags import invoice_flags
 from vatledger.operators.maintenance import bad_debt_restatement
 from vatledger.plans.box_totals import BOX_COLUMNS, audit_box_totals, with_period
 from vatledger.sources.ledger import Ledger
@@ -51,18 +50,18 @@ def box_totals_year_to_date(by_period: DataFrame) -> DataFrame:
 def restated_classified_ledger(ledger: Ledger) -> DataFrame:
     """Audit-ledger rows boxed twice: with stored flags and with restated bad-debt flags.
 
-    Only the sales bad-debt flag differs, so flags are computed once and the restated
-    value is attached per sales invoice; ``band_ord`` is the restated box and
-    ``stored_band_ord`` the original one.
+    Only the sales bad-debt flag differs, so the rows and flags come from one pass
+    over the lines and the restated value is attached per sales invoice;
+    ``band_ord`` is the restated box and ``stored_band_ord`` the original one.
     """
     restated = bad_debt_restatement(ledger.sales_invoice, ledger.bad_debt_change).select(
         F.lit(SALES_INVOICE).alias("voucher_type"), F.col("name").alias("voucher_no"),
-        F.col("is_bad_debt_cf").alias("restated_bad_debt"))
-    flags = invoice_flags(ledger).join(restated, ["voucher_type", "voucher_no"], "left").withColumn(
+        F.col("is_bad_debt_cf").alias("_restated"))
+    rows = flagged_audit_ledger(ledger).join(restated, ["voucher_type", "voucher_no"], "left")
+    rows = rows.withColumn(
         "restated_bad_debt",
-        F.when(F.col("voucher_type") == SALES_INVOICE, F.col("restated_bad_debt"))
-        .otherwise(F.col("is_bad_debt_cf")))
-    rows = audit_ledger(ledger).join(flags, ["voucher_type", "voucher_no"], "left")
+        F.when(F.col("flags_matched") & (F.col("voucher_type") == SALES_INVOICE), F.col("_restated"))
+        .otherwise(F.col("is_bad_debt_cf"))).drop("_restated")
     stored = classify_bands(rows).withColumnRenamed("band_ord", "stored_band_ord").drop("band", "band_label")
     return classify_bands(stored, audit_row_rules(is_bad_debt="restated_bad_debt"))
 
