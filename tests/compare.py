@@ -1,4 +1,4 @@
-"""Comparing a Spark result with rows from the reference SQL, ignoring row order."""
+"""Comparing a Spark result with rows from the cross-check SQL, ignoring row order."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL of the packaged jobs, for cross-checking them in an independent engine.
+"""Cross-check SQL of the packaged jobs, for checking them in an independent engine.
 
 Each constant states in plain SQL what the job of the same name (in lower case) in
 :mod:`vatledger.jobs` returns, over the stored tables registered as views under their
@@ -831,7 +831,7 @@ SELECT voucher_type, voucher_no, docstatus, company, posting_date, party_type, p
 FROM inv"""
 
 
-def reference_sql() -> dict[str, str]:
-    """Reference SQL by job name."""
+def crosscheck_sql() -> dict[str, str]:
+    """Cross-check SQL by job name."""
     return {name.lower(): sql for name, sql in globals().items()
             if name.isupper() and not name.startswith("_") and isinstance(sql, str)}

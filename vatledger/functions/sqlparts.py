@@ -1,6 +1,6 @@
-"""Shared pieces of the reference SQL that cross-checks the DataFrame jobs.
+"""Shared pieces of the cross-check SQL that tests the DataFrame jobs.
 
-The reference SQL states what a job returns in plain SQL over the stored tables
+The cross-check SQL states what a job returns in plain SQL over the stored tables
 (registered as views under their table names), written independently of the
 DataFrame code. These fragments are the common views: stacked invoices, distinct
 lines, the audit ledger, invoice flags and the nine box rules.

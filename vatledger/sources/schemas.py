@@ -1,7 +1,7 @@
 """Declared schemas of the ledger tables.
 
 Every table is read with one of these schemas instead of an inferred one, so a
-file that drifts from the contract fails loudly at read time rather than
+file that drifts from its declared layout fails loudly at read time rather than
 silently changing the meaning of a column.
 """
 
