@@ -76,6 +76,7 @@ def test_reports_without_details_still_get_their_layout(spark):
 
 def test_sale_and_purchase_sharing_a_name_keep_their_own_flags(spark):
     base = golden_ledger(spark)
+    # a made-up purchase invoice that shares its name with sale S02
     purchase = frame(spark, "purchase_invoice", [
         {"name": "S02", "docstatus": 1, "company": "Alpha Ltd", "posting_date": dt.date(2022, 7, 2),
          "supplier": "Made-up Supplier", "credit_to": "Creditors", "is_overseas_cf": 1,
