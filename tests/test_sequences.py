@@ -37,3 +37,17 @@ def test_number_rows_matches_row_number(spark, sf001):
     expected = lines.withColumn("g", F.length("parent") % 3).withColumn("row_seq", F.row_number().over(w))
     cols = ["g", "name", "idx", "row_seq"]
     assert rows_of(got.select(*cols).collect()) == rows_of(expected.select(*cols).collect())
+
+
+def test_one_hot_group_is_numbered_across_slices(spark):
+    """A group holding almost every row is cut into slices and still numbered 1..n."""
+    rows = spark.range(0, 40000).select(
+        F.when(F.col("id") % 50 == 0, F.lit("cold")).otherwise(F.lit("hot")).alias("g"),
+        (F.col("id") % 97).alias("day"), (F.col("id") * 7919 % 40000).alias("key"))
+    got = number_rows(rows, ["g"], "day", [F.col("key")], parts=8)
+    w = Window.partitionBy("g").orderBy("day", "key")
+    expected = rows.withColumn("row_seq", F.row_number().over(w))
+    cols = ["g", "day", "key", "row_seq"]
+    assert rows_of(got.select(*cols).collect()) == rows_of(expected.select(*cols).collect())
+    sliced = rows.repartitionByRange(8, "g", "day", "key").groupBy(F.spark_partition_id()).count()
+    assert sliced.count() == 8
