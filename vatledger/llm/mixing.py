@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vatledger.llm.text_columns import n_words
@@ -42,12 +42,27 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS,
     )
 
 
+def _draw(seed: int) -> Column:
+    """A document's uniform number between 0 and 1, the same in every run."""
+    number = F.xxhash64(F.lit(seed), "doc_id", "text").bitwiseAND((1 << 52) - 1)
+    return (number + F.lit(0.5)) / float(1 << 52)
+
+
+def _rank() -> Column:
+    """The odds of the draw u divided by the odds of the inclusion probability p.
+
+    The ratio r is given as r / (1 + r), which lies between 0 and 1.
+    """
+    drawn, included = F.col("u") * (1 - F.col("p")), (1 - F.col("u")) * F.col("p")
+    return F.when(F.col("p") > 0, drawn / (drawn + included)).otherwise(1.0)
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, max_repeats: int = MAX_REPEATS,
                 seed: int = SEED) -> DataFrame:
-    """How often each document of ``docs(doc_id, text, source)`` enters the mix.
+    """``docs(doc_id, text, source, ...)`` with how often each document enters the mix.
 
-    Returns ``doc_id, text_hash, size, source, source_size, target, copies``; the mix takes
-    ``copies * size`` words of a document. Sizes and targets are in words.
+    Adds ``size, source_size, target`` in words and ``copies``, in place of any columns of
+    these names; the mix takes ``copies * size`` words of a document.
 
     A source whose target is 2.3 times its size takes two whole copies of each document
     for certain. The remaining 0.3 is the documents' inclusion probability p in a Pareto
@@ -57,36 +72,39 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, max_
 
     Ranks are not sorted per source, as one source may hold a third of all documents:
     sizes are summed over 4,096 bins of rank, and only the bin in which the target is
-    met is put in order. Rows that repeat a document each count. Null texts have size 0,
-    null is a source like any other, and an empty table gives an empty mix.
+    met is put in order to find the last rank that is taken. A small table of sources then
+    decides each document where it is read, so texts are never shuffled. Rows that repeat
+    a document share its draw. Null texts have size 0, null is a source like any other,
+    and an empty table gives an empty mix.
     """
-    number = F.xxhash64(F.lit(seed), "doc_id", "text").bitwiseAND((1 << 52) - 1)
-    drawn = materialize(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "source", n_words(F.col("text")).alias("size"),
-                                    ((number + F.lit(0.5)) / float(1 << 52)).alias("u")))
+    docs = docs.drop("size", "source_size", "target", "copies")
+    sized = docs.withColumns({"size": n_words(F.col("text")), "u": _draw(seed)})
+    drawn = materialize(sized.select("source", "size", "u"))
     sizes = source_targets(drawn.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats)
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    sizes = materialize(sizes.withColumn("whole", F.floor(ratio)).withColumn("p", ratio - F.floor(ratio)).withColumn(
-        "wanted", F.col("target") - F.col("whole") * F.col("source_size"))).withColumnRenamed("source", "_source")
-
-    # The odds ratio u/(1-u) / (p/(1-p)) as a number r/(1+r) between 0 and 1, for even bins.
-    against = F.col("u") * (1 - F.col("p"))
-    rank = F.when(F.col("p") > 0, against / (against + (1 - F.col("u")) * F.col("p"))).otherwise(1.0)
-    ranked = (drawn.join(sizes, F.col("source").eqNullSafe(F.col("_source")))
-              .withColumn("rank", rank).withColumn("bin", F.least(F.floor(rank * RANK_BINS), F.lit(RANK_BINS - 1)).cast("int")))
+    sizes = materialize(
+        sizes.withColumns({"whole": F.floor(ratio), "p": ratio - F.floor(ratio)})
+        .withColumn("wanted", F.col("target") - F.col("whole") * F.col("source_size"))
+        .withColumnRenamed("source", "_source"))
+
+    same_source = F.col("source").eqNullSafe(F.col("_source"))
+    ranked = drawn.join(sizes, same_source).where("wanted >= 1").withColumn("rank", _rank()).withColumn(
+        "bin", F.least(F.floor(F.col("rank") * RANK_BINS), F.lit(RANK_BINS - 1)).cast("int"))
     in_order = Window.partitionBy("_source").orderBy("bin")
-    bins = materialize(
+    last_bins = materialize(
         ranked.groupBy("_source", "wanted", "bin").agg(F.sum("size").alias("bin_size"))
         .withColumn("upto", F.sum("bin_size").over(in_order))
         .where("upto > wanted").groupBy("_source")
         .agg(F.min("bin").alias("last_bin"), F.min_by(F.col("upto") - F.col("bin_size"), "bin").alias("filled"))
         .withColumnRenamed("_source", "_bin_source"))
-    placed = ranked.join(bins, F.col("_source").eqNullSafe(F.col("_bin_source")), "left").withColumn(
-        "place", F.when(F.col("wanted") < 1, 1).when(F.col("last_bin").isNull() | (F.col("bin") < F.col("last_bin")), -1)
-        .when(F.col("bin") == F.col("last_bin"), 0).otherwise(1))
-    same = ["doc_id", "text_hash", "size", "source", "source_size", "target", "whole"]
-    sure = placed.where("place <> 0").select(*same, (F.col("place") < 0).cast("int").alias("extra"))
-    one_by_one = Window.partitionBy("source").orderBy("rank", "doc_id", "text_hash").rowsBetween(Window.unboundedPreceding, 0)
+    one_by_one = Window.partitionBy("_source").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
     middle = F.col("filled") + F.sum("size").over(one_by_one) - F.col("size") / 2
-    edge = placed.where("place = 0").select(*same, (middle <= F.col("wanted")).cast("int").alias("extra"))
-    return sure.unionByName(edge).select(
-        "doc_id", "text_hash", "size", "source", "source_size", "target", (F.col("whole") + F.col("extra")).alias("copies"))
+    ends = materialize(
+        ranked.join(last_bins, F.col("_source").eqNullSafe(F.col("_bin_source")) & (F.col("bin") == F.col("last_bin")))
+        .withColumn("beyond", F.when(middle > F.col("wanted"), F.col("rank")))
+        .groupBy(F.col("_source").alias("_end_source"))
+        .agg(F.coalesce(F.min("beyond"), (F.first("last_bin") + 1) / F.lit(float(RANK_BINS))).alias("end")))
+    sources = materialize(sizes.join(ends, F.col("_source").eqNullSafe(F.col("_end_source")), "left"))
+    one_more = F.coalesce(_rank() < F.col("end"), F.lit(False)).cast("int")
+    return (sized.join(sources, same_source).withColumn("copies", (F.col("whole") + one_more).cast("int"))
+            .select(*docs.columns, "size", "source_size", "target", "copies"))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from vatledger.llm.line_dedup import drop_common_lines
 from vatledger.llm.mixing import mix_sources
 from vatledger.llm.near_duplicates import near_duplicates
+from vatledger.llm.packing import pack_documents
+from vatledger.llm.quality_rules import quality_rules as judge_quality
 
 
 def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -31,3 +33,13 @@ def source_mix(spark: SparkSession, path: str) -> DataFrame:
     """Per document: how many words the mix takes of it, beside its source's size and target."""
     return mix_sources(_table(spark, path, "documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def quality_rules(spark: SparkSession, path: str) -> DataFrame:
+    """Per document: its counts and whether the quality rules keep it."""
+    return judge_quality(_table(spark, path, "documents").select("doc_id", "text", "lang")).drop("text", "lang")
+
+
+def packed_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Per piece of a document: the training sequence it goes to and its place there."""
+    return pack_documents(_table(spark, path, "documents"))
