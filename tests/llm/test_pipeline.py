@@ -5,8 +5,8 @@ from tests.llm.corpus import documents, prose, rows
 
 
 def test_runs_all_stages_and_each_takes_effect(spark, work_dir):
-    more = [(1000 + i, prose(i, 90), "en", f"s{i % 3}", 0) for i in range(40)]
-    more += [(2000 + i, prose(i, 90) + " end", "en", "s1", 0) for i in range(5)]
+    more = [(1000 + i, prose(5000 + i, 90), "en", f"s{i % 3}", 0) for i in range(40)]
+    more += [(2000 + i, prose(5000 + i, 90) + " end", "en", "s1", 0) for i in range(5)]
     documents(spark, more).write.parquet(os.path.join(work_dir, "documents.parquet"))
     docs, kept = spark.read.parquet(os.path.join(work_dir, "documents.parquet")), []
     columns = docs.columns

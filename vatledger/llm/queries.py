@@ -12,6 +12,7 @@ from vatledger.llm.mixing import mix_sources
 from vatledger.llm.near_duplicates import near_duplicates
 from vatledger.llm.packing import pack_documents
 from vatledger.llm.quality_rules import quality_rules as judge_quality
+from vatledger.llm.substring_dedup import remove_repeats
 
 
 def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -43,3 +44,9 @@ def quality_rules(spark: SparkSession, path: str) -> DataFrame:
 def packed_documents(spark: SparkSession, path: str) -> DataFrame:
     """Per piece of a document: the training sequence it goes to and its place there."""
     return pack_documents(_table(spark, path, "documents"))
+
+
+def repeated_passages(spark: SparkSession, path: str) -> DataFrame:
+    """Per document: how many words lie in passages that stand earlier too, and the digest of the rest."""
+    return remove_repeats(_table(spark, path, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
