@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vatledger.llm.credentials import credential_report
 from vatledger.llm.line_dedup import drop_common_lines
 from vatledger.llm.mixing import mix_sources
 from vatledger.llm.near_duplicates import near_duplicates
@@ -50,3 +51,8 @@ def repeated_passages(spark: SparkSession, path: str) -> DataFrame:
     """Per document: how many words lie in passages that stand earlier too, and the digest of the rest."""
     return remove_repeats(_table(spark, path, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def credentials(spark: SparkSession, path: str) -> DataFrame:
+    """Per document: the credentials in its text, with their places."""
+    return credential_report(_table(spark, path, "documents"))
