@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vatledger.llm.credentials import credential_report
+from vatledger.llm.html_text import extract_text
 from vatledger.llm.line_dedup import drop_common_lines
 from vatledger.llm.mixing import mix_sources
 from vatledger.llm.near_duplicates import near_duplicates
 from vatledger.llm.packing import pack_documents
 from vatledger.llm.quality_rules import quality_rules as judge_quality
 from vatledger.llm.substring_dedup import remove_repeats
+from vatledger.llm.token_counts import token_counts
 
 
 def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -56,3 +58,15 @@ def repeated_passages(spark: SparkSession, path: str) -> DataFrame:
 def credentials(spark: SparkSession, path: str) -> DataFrame:
     """Per document: the credentials in its text, with their places."""
     return credential_report(_table(spark, path, "documents"))
+
+
+def page_texts(spark: SparkSession, path: str) -> DataFrame:
+    """Per web page: the text of its article."""
+    return extract_text(_table(spark, path, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def document_tokens(spark: SparkSession, path: str, vocabulary: str | None = None) -> DataFrame:
+    """Per document: its number of tokens under ``vocabulary``, by default the multilingual one of TOKENIZER_DIR."""
+    vocabulary = vocabulary or "file://" + os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return token_counts(_table(spark, path, "documents").select("doc_id", "text"), vocabulary).drop("text")
