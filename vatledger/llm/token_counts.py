@@ -6,16 +6,17 @@ import base64
 import math
 from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vatledger.llm.words import chunks
+
 # How texts are split before tokens are looked for: contractions, words, numbers, signs, white space.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Counts that a task remembers before it starts afresh.
-REMEMBERED = 400_000
+# Bytes of texts whose pre-tokens a task counts together.
+TOGETHER_BYTES = 4 << 20
 
 
 def read_scores(lines: Iterable[bytes]) -> dict[bytes, float]:
@@ -29,18 +30,25 @@ def read_scores(lines: Iterable[bytes]) -> dict[bytes, float]:
     return {token: -math.log(rank + 1) - total for token, rank in ranks.items()}
 
 
-def count_tokens(pre_tokens: Iterable[bytes], scores: dict[bytes, float]) -> dict[bytes, int]:
+def token_endings(scores: dict[bytes, float]) -> dict[bytes, float]:
+    """Every ending of a token, with the token's score if it is one itself and else minus infinity."""
+    endings = dict.fromkeys((token[i:] for token in scores for i in range(1, len(token))), -math.inf)
+    return endings | scores
+
+
+def count_tokens(pre_tokens: Iterable[bytes], endings: dict[bytes, float]) -> dict[bytes, int]:
     """How many tokens the most probable split of each pre-token has.
 
     The pre-tokens form a trie. Every node of it, a beginning that pre-tokens share, gets
     the best score of any split and that split's number of tokens, found once from the
     nodes above it. Of equal scores, the split with the longest last token wins. Walking
     the pre-tokens in sorted order visits the trie depth first, so only the nodes from the
-    root to the present one are held.
+    root to the present one are held. ``endings`` (of
+    :func:`token_endings`) tells when no longer last token is possible.
     """
-    longest = max(map(len, scores))
     best, tokens, above = [0.0], [0], b""
     counts = {}
+    find = endings.get
     for word in sorted(pre_tokens):
         shared = 0
         for a, b in zip(above, word):
@@ -49,13 +57,14 @@ def count_tokens(pre_tokens: Iterable[bytes], scores: dict[bytes, float]) -> dic
             shared += 1
         del best[shared + 1:], tokens[shared + 1:]
         for end in range(shared + 1, len(word) + 1):
-            top, n = -math.inf, 0
-            for start in range(max(0, end - longest), end):
-                score = scores.get(word[start:end])
-                if score is not None and best[start] + score > top:
-                    top, n = best[start] + score, tokens[start] + 1
+            top, last, start = -math.inf, 0, end - 1
+            while start >= 0 and (score := find(word[start:end])) is not None:
+                score += best[start]
+                if score >= top:
+                    top, last = score, start
+                start -= 1
             best.append(top)
-            tokens.append(n)
+            tokens.append(tokens[last] + 1)
         counts[word] = tokens[-1]
         above = word
     return counts
@@ -65,30 +74,26 @@ def token_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``docs(text, ...)`` with ``n_tokens``, in place of any column of this name.
 
     ``vocabulary`` is the path of a file with a base64 token and its rank per line; its
-    tokens, some tens of thousands, go to every task. Each task counts the tokens of each
-    distinct pre-token once and adds them up per document where it is read, so nothing is
-    shuffled. A null or empty text has no tokens, and repeated rows get equal counts.
+    tokens, some tens of thousands, go to every task. For some thousands of texts
+    at a time, a task counts the tokens of each distinct pre-token once and adds them up per
+    document where it is read, so nothing is shuffled. A null or empty text has no tokens, and repeated rows get equal counts.
     """
     spark = docs.sparkSession
     lines = [bytes(r.value, "ascii") for r in spark.read.text(vocabulary).collect()]
-    scores = spark.sparkContext.broadcast(read_scores(lines))
+    endings = spark.sparkContext.broadcast(token_endings(read_scores(lines)))
     docs = docs.drop("n_tokens")
     place, names = docs.columns.index("text"), [*docs.columns, "n_tokens"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, int] = {}
         split = regex.compile(PRE_TOKENS).findall
         for batch in batches:
-            totals = np.zeros(batch.num_rows, np.int64)
-            for i, text in enumerate(batch.column(place)):
-                pre_tokens = split(text.as_py() or "")
-                new = {p.encode(): p for p in set(pre_tokens).difference(known)}
-                if new:
-                    if len(known) > REMEMBERED:
-                        known.clear()
-                        new = {p.encode(): p for p in set(pre_tokens)}
-                    known.update((new[p], n) for p, n in count_tokens(new, scores.value).items())
-                totals[i] = sum(map(known.__getitem__, pre_tokens))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(totals)], names=names)
+            texts = [text or "" for text in batch.column(place).to_pylist()]
+            totals: list[int] = []
+            for part in chunks(map(len, texts), TOGETHER_BYTES):
+                pre_tokens = [split(text) for text in texts[part]]
+                distinct = {p.encode(): p for p in set().union(*pre_tokens)}
+                known = {distinct[p]: n for p, n in count_tokens(distinct, endings.value).items()}
+                totals += [sum(map(known.__getitem__, own)) for own in pre_tokens]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(totals, pa.int64())], names=names)
 
     return docs.mapInArrow(count, docs.withColumn("n_tokens", F.lit(None).cast("bigint")).schema)
