@@ -25,4 +25,9 @@ def test_run_writes_result(spark, sf0001, work_dir):
 
 def test_unknown_job_is_refused():
     with pytest.raises(SystemExit):
-        main(["no_such_job", "/nowhere"])
+        main(["no_such_job", "/nowhere", "--out", "/nowhere"])
+
+
+def test_output_folder_is_required():
+    with pytest.raises(SystemExit):
+        main(["vat_box_totals", "/nowhere"])

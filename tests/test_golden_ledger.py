@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.ledger_builder import golden_ledger
 from vatledger.operators.scope import Scope
-from vatledger.plans import box_totals, returns
+from vatledger.plans import box_totals, periods, returns
 
 SCOPE = Scope("Alpha Ltd", "2022-07-01", "2022-08-31")
 
@@ -112,3 +112,10 @@ def test_audit_report_fed_back_as_audit_rows_gives_the_same_boxes(spark):
     unboxed = [r for r in details if r.group_ord == 10]
     got[None] = (len(unboxed), sum(r.net_amount for r in unboxed), sum(r.tax_amount for r in unboxed))
     assert got == as_figures(LIVE)
+
+
+def test_vat_payable_gives_a_bad_debts_tax_back_once(spark):
+    row = periods.vat_payable(golden_ledger(spark)).where(
+        "company = 'Alpha Ltd' and period_start = date '2022-07-01'").first()
+    assert (row.output_tax, row.input_tax, row.bad_debt_relief) == (Decimal("231.00"), Decimal("1245.00"), Decimal("12.00"))
+    assert (row.vat_payable, row.position) == (Decimal("-1026.00"), "refundable")

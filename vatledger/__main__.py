@@ -1,9 +1,8 @@
 """Command line: run one packaged job on a ledger folder.
 
-    python -m vatledger JOB LEDGER_PATH [--out FOLDER] [--set name=value ...]
+    python -m vatledger JOB LEDGER_PATH --out FOLDER [--set name=value ...]
 
-Without ``--out`` the first rows are printed in print order where the result has
-positions; with it the whole result is written there as parquet.
+The whole result is written to the folder as parquet.
 """
 
 from __future__ import annotations
@@ -46,7 +45,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m vatledger", description=__doc__.split("\n")[0])
     parser.add_argument("job", choices=sorted(found))
     parser.add_argument("path", help="folder holding <table>.parquet for every ledger table")
-    parser.add_argument("--out", help="write the result here as parquet")
+    parser.add_argument("--out", required=True, help="write the result here as parquet")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE",
                         help="job parameter; a scope is company,from_date,to_date")
     parser.add_argument("--master", default="local[*]")
@@ -58,13 +57,7 @@ def main(argv: list[str] | None = None) -> None:
         params[name] = parse_value(fn, name, text)
     spark = build_session(master=args.master)
     result = fn(spark, args.path, **params)
-    if args.out:
-        result.write.mode("overwrite").parquet(args.out)
-    else:
-        cols = [c for c in ("report_id", "company", "period_start", "band_ord", "group_ord", "kind_ord",
-                            "row_seq")
-                if c in result.columns]
-        (result.orderBy(*cols) if cols else result).show(50, truncate=False)
+    result.write.mode("overwrite").parquet(args.out)
 
 
 if __name__ == "__main__":

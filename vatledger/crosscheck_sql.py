@@ -720,15 +720,15 @@ LEFT JOIN s ON s.company = g.company AND s.period_start = g.period_start AND s.b
 
 VAT_PAYABLE = _restated("""
 SELECT company, period_start,
-       CAST(SUM(CASE WHEN band_ord IN (1, 2) THEN tax_amount ELSE 0 END) AS DECIMAL(28,2)) AS output_tax,
+       CAST(SUM(CASE WHEN band_ord IN (1, 2, 9) THEN tax_amount ELSE 0 END) AS DECIMAL(28,2)) AS output_tax,
        CAST(SUM(CASE WHEN band_ord IN (5, 6, 7, 8) THEN tax_amount ELSE 0 END) AS DECIMAL(28,2)) AS input_tax,
        CAST(SUM(CASE WHEN band_ord = 9 THEN tax_amount ELSE 0 END) AS DECIMAL(28,2)) AS bad_debt_relief,
-       CAST(SUM(CASE WHEN band_ord IS NULL AND voucher_type = 'Purchase Invoice' THEN tax_amount ELSE 0 END)
-            AS DECIMAL(28,2)) AS unboxed_input_tax,
-       CAST(SUM(CASE WHEN band_ord IN (1, 2) THEN tax_amount ELSE 0 END)
+       CAST(SUM(CASE WHEN band_ord IS NULL AND voucher_type = 'Sales Invoice' THEN tax_amount ELSE 0 END)
+            AS DECIMAL(28,2)) AS unboxed_output_tax,
+       CAST(SUM(CASE WHEN band_ord IN (1, 2, 9) THEN tax_amount ELSE 0 END)
             - SUM(CASE WHEN band_ord IN (5, 6, 7, 8) THEN tax_amount ELSE 0 END)
             - SUM(CASE WHEN band_ord = 9 THEN tax_amount ELSE 0 END) AS DECIMAL(30,2)) AS vat_payable,
-       CASE WHEN SUM(CASE WHEN band_ord IN (1, 2) THEN tax_amount ELSE 0 END)
+       CASE WHEN SUM(CASE WHEN band_ord IN (1, 2, 9) THEN tax_amount ELSE 0 END)
                - SUM(CASE WHEN band_ord IN (5, 6, 7, 8) THEN tax_amount ELSE 0 END)
                - SUM(CASE WHEN band_ord = 9 THEN tax_amount ELSE 0 END) >= 0
             THEN 'payable' ELSE 'refundable' END AS position

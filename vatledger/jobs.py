@@ -10,7 +10,6 @@ short lineage and the files are the product.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +23,7 @@ from vatledger.operators.scope import Scope, default_window
 from vatledger.plans import box_totals, periods, reconcile, returns
 from vatledger.plans import sections as section_plans
 from vatledger.plans.box_totals import classified_ledger, with_period
-from vatledger.session import staged_run, work_root
+from vatledger.session import location_digest, staged_run, work_root
 from vatledger.sources.ledger import Ledger
 from vatledger.sources.publish import publish
 
@@ -47,10 +46,9 @@ def _out(spark: SparkSession, name: str, path: str) -> str:
 
     Each input ledger gets its own folder (a digest of its location), so publishing
     for one ledger never mixes partitions into another's tables, while a rerun on the
-    same ledger replaces exactly the partitions it writes.
+    same ledger replaces the table.
     """
-    digest = hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
-    return os.path.join(work_root(spark), "published", digest, name)
+    return os.path.join(work_root(spark), "published", location_digest(path), name)
 
 
 # --- scope and shape -----------------------------------------------------------------
@@ -129,11 +127,17 @@ def audit_box_totals(spark, path) -> DataFrame:
     return box_totals.audit_box_totals(_ledger(spark, path))
 
 
-def vat_return(spark, path) -> DataFrame:
-    """The banded return of every audit report run, published partitioned by report."""
+def vat_return(spark, path, report_id: str | None = None) -> DataFrame:
+    """The banded return of every audit report run, published partitioned by report.
+
+    Given a ``report_id``, only that run's return is computed and replaced.
+    """
+    ledger = _ledger(spark, path)
+    if report_id:
+        ledger = Ledger(spark, path, vat_audit_row=ledger.vat_audit_row.where(F.col("report_id") == report_id))
     with staged_run(spark):
-        df = returns.vat_return(_ledger(spark, path))
-        return publish(df, _out(spark, "vat_return", path), ["report_id"])
+        df = returns.vat_return(ledger)
+        return publish(df, _out(spark, "vat_return", path), ["report_id"], {"report_id": report_id} if report_id else None)
 
 
 # --- box figures from the ledger ----------------------------------------------------
@@ -163,18 +167,23 @@ def vat_returns_all_periods(spark, path, company: str | None = None,
                             period_start: str | None = None) -> DataFrame:
     """The ledger-based return of every company and period, published partitioned by both.
 
-    Given a company and a period start, only that return is computed and only its
-    partition of the published table is replaced; the whole table is returned.
+    Given a company, a period start or both, only the returns they select are computed and
+    only their partitions of the published table are replaced; the whole table is returned.
     """
-    scope = None
-    if company and period_start:
+    only, scope = {}, None
+    if company:
+        only["company"] = company
+    start = end = None
+    if period_start:
         start = dt.date.fromisoformat(period_start)
         end = (dt.date(start.year + (start.month + 1) // 12, (start.month + 1) % 12 + 1, 1)
                - dt.timedelta(days=1))
+        only["period_start"] = start
+    if only:
         scope = Scope(company, start, end)
     with staged_run(spark):
         df = returns.vat_returns_all_periods(_ledger(spark, path), scope)
-        return publish(df, _out(spark, "vat_returns_all_periods", path), ["company", "period_start"])
+        return publish(df, _out(spark, "vat_returns_all_periods", path), ["company", "period_start"], only or None)
 
 
 def box_totals_period_change(spark, path) -> DataFrame:

@@ -37,8 +37,8 @@ def band_totals(classified: DataFrame, by: list[str], groups: DataFrame | None =
     """Ten rows per group: rows and amount sums of each box, and of the unboxed rest.
 
     Rows are summed per group and box with partial aggregation, so a hot group is
-    reduced map-side. Every group then gets all ten boxes by exploding a ten-element
-    literal and left-joining the sums, so empty boxes show 0 without any cross join.
+    reduced map-side. A group's sums, ten at most, are then gathered in a map, from which
+    each of its ten boxes is filled, so empty boxes show 0 and the rows are read once.
     ``groups`` lists the groups to report (by default those with rows).
     """
     ord_col = F.coalesce(F.col("band_ord"), F.lit(UNBANDED_ORD))
@@ -48,15 +48,16 @@ def band_totals(classified: DataFrame, by: list[str], groups: DataFrame | None =
         .agg(F.count(F.lit(1)).alias(count_name),
              *[F.sum(a).cast(MONEY_SUM).alias(a) for a in amounts])
     )
-    if groups is None:
-        groups = sums.select(*by).distinct()
-    frame = groups.select(*by, F.explode(F.sequence(F.lit(1), F.lit(UNBANDED_ORD))).alias("band_ord"))
+    boxes = sums.groupBy(*by).agg(F.map_from_entries(F.collect_list(
+        F.struct("band_ord", F.struct(count_name, *amounts)))).alias("_boxes"))
+    if groups is not None:
+        boxes = groups.select(*by).join(boxes, by, "left")
+    box = F.col("_boxes")[F.col("band_ord")]
     return (
-        frame.join(sums, [*by, "band_ord"], "left")
+        boxes.withColumn("band_ord", F.explode(F.sequence(F.lit(1), F.lit(UNBANDED_ORD))))
         .select(*by, "band_ord",
                 band_code_of("band_ord").alias("band"),
                 band_label_of("band_ord").alias("band_label"),
-                F.coalesce(F.col(count_name), F.lit(0)).cast("bigint").alias(count_name),
-                *[F.coalesce(F.col(a), F.lit(0)).cast(MONEY_SUM).alias(a) for a in amounts])
+                F.coalesce(box[count_name], F.lit(0)).cast("bigint").alias(count_name),
+                *[F.coalesce(box[a], F.lit(0)).cast(MONEY_SUM).alias(a) for a in amounts])
     )
-

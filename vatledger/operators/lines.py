@@ -28,11 +28,11 @@ def side_lines(ledger: Ledger, side: str, *columns: str, scope: Scope | None = N
     one-period report never aggregates the whole history; adaptive execution broadcasts
     the small set of names when its measured size allows.
     """
-    lines = distinct_lines(ledger.lines(side), *columns)
+    lines = ledger.lines(side)
     if scope is not None and scope.bounded:
         names = scope_filter(ledger.invoices(side), scope).select(F.col("name").alias("parent"))
         lines = lines.join(names, "parent", "left_semi")
-    return lines.withColumn("voucher_type", F.lit(VOUCHER_TYPE[side]))
+    return distinct_lines(lines, *columns).withColumn("voucher_type", F.lit(VOUCHER_TYPE[side]))
 
 
 def item_flags(ledger: Ledger, key: str = "name") -> DataFrame:

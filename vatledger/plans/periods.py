@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vatledger.functions.bands import UNBANDED_ORD, audit_row_rules, band_code_of
-from vatledger.functions.columns import PURCHASE_INVOICE, SALES_INVOICE
+from vatledger.functions.columns import SALES_INVOICE
 from vatledger.operators.audit import flagged_audit_ledger
 from vatledger.operators.bands import band_totals, classify_bands
 from vatledger.operators.maintenance import bad_debt_restatement
@@ -81,24 +81,27 @@ def vat_box_totals_restated(ledger: Ledger) -> DataFrame:
 def vat_payable(ledger: Ledger) -> DataFrame:
     """VAT payable (or refundable) per company and two-month period.
 
-    Output tax is the tax of the sales boxes 1 and 1A, input tax that of the purchase
-    boxes 14 to 15A, and bad-debt relief the tax of box 17, all with restated bad-debt
-    flags. ``vat_payable`` = output - input - relief; a negative figure is a refund.
+    Output tax is the tax charged on the sales of boxes 1, 1A and 17, input tax that of the
+    purchase boxes 14 to 15A, and bad-debt relief the tax of box 17, all with restated
+    bad-debt flags. A bad debt's tax was charged and is given back, so it nets to zero.
+    ``vat_payable`` = output - input - relief; a negative figure is a refund.
+    ``unboxed_output_tax`` is tax on sales that fit no box, such as taxed exports; it is
+    listed for review and not part of the result.
     """
     rows = with_period(restated_classified_ledger(ledger))
     o = F.col("band_ord")
     tax = F.col("tax_amount")
     agg = rows.groupBy("company", "period_start").agg(
-        F.sum(F.when(o.isin(1, 2), tax).otherwise(0)).cast(MONEY_SUM).alias("output_tax"),
+        F.sum(F.when(o.isin(1, 2, 9), tax).otherwise(0)).cast(MONEY_SUM).alias("output_tax"),
         F.sum(F.when(o.isin(5, 6, 7, 8), tax).otherwise(0)).cast(MONEY_SUM).alias("input_tax"),
         F.sum(F.when(o == 9, tax).otherwise(0)).cast(MONEY_SUM).alias("bad_debt_relief"),
-        F.sum(F.when(o.isNull() & (F.col("voucher_type") == PURCHASE_INVOICE), tax).otherwise(0))
-        .cast(MONEY_SUM).alias("unboxed_input_tax"),
+        F.sum(F.when(o.isNull() & (F.col("voucher_type") == SALES_INVOICE), tax).otherwise(0))
+        .cast(MONEY_SUM).alias("unboxed_output_tax"),
     )
     payable = (F.col("output_tax") - F.col("input_tax") - F.col("bad_debt_relief")).cast("decimal(30,2)")
     return agg.select(
         "company", "period_start", "output_tax", "input_tax", "bad_debt_relief",
-        "unboxed_input_tax", payable.alias("vat_payable"),
+        "unboxed_output_tax", payable.alias("vat_payable"),
         F.when(payable >= 0, F.lit("payable")).otherwise(F.lit("refundable")).alias("position"))
 
 

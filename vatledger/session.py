@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import contextvars
+import hashlib
 import os
 import tempfile
 import uuid
@@ -55,6 +56,12 @@ def work_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def location_digest(path: str) -> str:
+    """A short name for a table's location, the same from every working folder."""
+    absolute = path.rstrip("/") if ":/" in path else os.path.abspath(path)
+    return hashlib.sha1(absolute.encode()).hexdigest()[:12]
+
+
 _STAGING: contextvars.ContextVar[list[str] | None] = contextvars.ContextVar("staging", default=None)
 
 

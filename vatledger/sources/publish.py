@@ -1,26 +1,54 @@
-"""Writing result tables: whole, or partitioned with only the touched partitions replaced."""
+"""Writing result tables: whole, or only the partitions that a partial run covers."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from vatledger.session import materialize
 
 
-def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def publish(df: DataFrame, path: str, partition_by: list[str] | None = None,
+            only: dict[str, object] | None = None) -> DataFrame:
     """Write ``df`` as parquet at ``path`` and return the written table read back.
 
-    With ``partition_by`` the session's dynamic partition-overwrite mode replaces only
-    the partitions present in ``df``, so rerunning one period rewrites only that
-    period. Rows are first rebalanced on the partition columns: adaptive execution
+    A full run replaces the whole table, so what has left the ledger leaves the table too.
+    With ``only``, values of some partition columns, ``df`` covers just the partitions with
+    these values: they are replaced, those that have no rows any more become empty, and all
+    others stay as they are.
+
+    Rows are first rebalanced on the partition columns: adaptive execution
     then gives each output partition few files, merging small ones and splitting a
     hot partition (one company's period) over several tasks. The result is read back
     with the input's schema and column order, so callers continue from files
     instead of recomputing the lineage.
     """
-    if partition_by:
-        df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    spark = df.sparkSession
+    emptied = []
+    if only is not None:
+        df = materialize(df)
+        emptied = _partitions_without_rows(df, path, partition_by, only)
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static" if only is None else "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    spark = df.sparkSession
+    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    for row in emptied:
+        folder = os.path.join(path, *[f"{c}={escape(str(row[c]))}" for c in partition_by])
+        df.drop(*partition_by).limit(0).write.mode("overwrite").parquet(folder)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def _partitions_without_rows(df: DataFrame, path: str, partition_by: list[str], only: dict[str, object]) -> list:
+    """Partitions of the table at ``path`` that ``only`` covers and ``df`` has no rows for."""
+    spark = df.sparkSession
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target):
+        return []
+    old = spark.read.schema(df.schema).parquet(path).select(*partition_by).distinct()
+    for column, value in only.items():
+        old = old.where(F.col(column) == F.lit(value))
+    return old.join(df.select(*partition_by).distinct(), partition_by, "left_anti").collect()

@@ -12,7 +12,6 @@ out, so every micro-batch joins compact files instead of recomputing them.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import os
 
 from pyspark.errors import StreamingQueryException
@@ -28,7 +27,7 @@ from vatledger.operators.flags import invoice_flags
 from vatledger.operators.invoices import SIDES, normalize_invoices, normalize_side
 from vatledger.operators.lines import line_asset_flags
 from vatledger.operators.maintenance import valid_changes
-from vatledger.session import work_root
+from vatledger.session import location_digest, work_root
 from vatledger.sources import schemas
 from vatledger.sources.ledger import Ledger, table_path
 from vatledger.sources.publish import publish
@@ -57,7 +56,7 @@ def stream_root(spark: SparkSession, name: str, source: str, work_dir: str | Non
     It lies below ``work_dir`` when given (it must be a shared folder), otherwise below
     the session's checkpoint folder; each source location gets its own subfolder.
     """
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    digest = location_digest(source)
     return os.path.join(work_dir or work_root(spark), "streams", STATE_FORMAT, digest, name)
 
 
@@ -253,13 +252,14 @@ MERGE_KEY = ["voucher_type", "voucher_no"]
 def invoice_batches(spark: SparkSession, invoices: DataFrame, batches: int) -> list:
     """Cut points on ``modified`` splitting the invoices into about ``batches`` loads.
 
-    Only ``batches`` quantile values of one column reach the driver. The last cut is
+    Only ``batches`` quantile values of one column reach the driver; the cuts between the
+    batches are exact to one percent of the rows. The last cut is
     the greatest ``modified``; times are taken without any time zone.
     """
     micros = invoices.select(
         F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', modified)").alias("m"))
-    qs = [i / batches for i in range(1, batches)] + [1.0]
-    cuts = micros.approxQuantile("m", qs, 0.0)
+    qs = [i / batches for i in range(1, batches)]
+    cuts = micros.approxQuantile("m", qs, 0.01) + [micros.agg(F.max("m")).first()[0]]
     epoch = dt.datetime(1970, 1, 1)
     return sorted({epoch + dt.timedelta(microseconds=int(c)) for c in cuts if c is not None})
 
