@@ -259,7 +259,7 @@ def invoice_batches(spark: SparkSession, invoices: DataFrame, batches: int) -> l
     micros = invoices.select(
         F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', modified)").alias("m"))
     qs = [i / batches for i in range(1, batches)]
-    cuts = micros.approxQuantile("m", qs, 0.01) + [micros.agg(F.max("m")).first()[0]]
+    cuts = (micros.approxQuantile("m", qs, 0.01) if qs else []) + [micros.agg(F.max("m")).first()[0]]
     epoch = dt.datetime(1970, 1, 1)
     return sorted({epoch + dt.timedelta(microseconds=int(c)) for c in cuts if c is not None})
 
