@@ -46,10 +46,10 @@ def test_full_run_drops_what_has_left_the_input(spark, work_dir):
 def test_partial_run_empties_a_period_that_has_no_rows_any_more(spark, work_dir):
     keys = ["company", "period_start"]
     publish(_figures(spark, ("A: x", "2023-01-01", 1), ("A: x", "2023-03-01", 2), ("B", "2023-01-01", 4)), work_dir, keys)
-    one = {"company": "A: x", "period_start": dt.date(2023, 1, 1)}
+    one = spark.createDataFrame([("A: x", dt.date(2023, 1, 1))], keys)
     again = publish(_figures(spark, ("B", "2023-01-01", 0)).where("false"), work_dir, keys, one)
     assert sorted(r.net for r in again.collect()) == [2, 4]
-    again = publish(_figures(spark, ("A: x", "2023-01-01", 8)), work_dir, keys, {"company": "A: x"})
+    again = publish(_figures(spark, ("A: x", "2023-01-01", 8)), work_dir, keys, spark.createDataFrame([("A: x",)], keys[:1]))
     assert sorted(r.net for r in again.collect()) == [4, 8]
 
 

@@ -605,7 +605,7 @@ FROM lb JOIN gr ON gr.report_id = lb.report_id AND gr.section_rank = lb.section_
 UNION ALL
 SELECT gr.report_id, gr.group_ord, kk.kind_ord, kk.row_kind, CAST(0 AS BIGINT),
        CASE kk.kind_ord WHEN 0 THEN gr.sub_section WHEN 2 THEN 'Total ' || gr.sub_section END,
-       gr.section, gr.sub_section, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+       NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
        CASE WHEN kk.kind_ord = 2 THEN gr.net_amount END, CASE WHEN kk.kind_ord = 2 THEN gr.tax_amount END,
        CASE WHEN kk.kind_ord = 2 THEN gr.gross_amount END
 FROM gr CROSS JOIN (VALUES (0, 'header'), (2, 'total'), (3, 'spacer')) AS kk(kind_ord, row_kind)"""
@@ -646,9 +646,9 @@ FROM sec CROSS JOIN (VALUES (0, 'header'), (2, 'total'), (3, 'spacer')) AS kk(ki
 AUDIT_ROW_INTAKE = f"""WITH k AS ({TAG_ROW_KINDS}),
 r AS (SELECT v.*, k.row_kind FROM vat_audit_row v JOIN k USING (report_id, row_seq)),
 st AS ({RUNNING_SUBTOTALS}),
-bt AS (SELECT report_id, COUNT(*) FILTER (WHERE printed_net IS DISTINCT FROM net_sum
-                                           OR printed_tax IS DISTINCT FROM tax_sum
-                                           OR printed_gross IS DISTINCT FROM gross_sum) AS n_bad_total
+bt AS (SELECT report_id, COUNT(*) FILTER (WHERE COALESCE(printed_net, 0) <> net_sum
+                                           OR COALESCE(printed_tax, 0) <> tax_sum
+                                           OR COALESCE(printed_gross, 0) <> gross_sum) AS n_bad_total
        FROM st GROUP BY report_id)
 SELECT r.report_id,
        CAST(COUNT(*) FILTER (WHERE row_kind = 'header') AS BIGINT) AS n_header,
@@ -819,6 +819,69 @@ WHERE a.voucher_type = 'Sales Invoice' AND rs.docstatus = 1 AND rs.is_bad_debt_c
 GROUP BY a.voucher_no, a.company, a.posting_date, rs.last_changed_at"""
 
 
+_CURRENT_RUNS = """
+cur AS (SELECT * FROM vat_audit_run r WHERE NOT EXISTS (
+          SELECT 1 FROM vat_audit_run o WHERE o.replaces = r.report_id AND o.report_id <> r.report_id))"""
+
+FILED_VAT_RETURN = f"""WITH {_CURRENT_RUNS},
+vr AS ({VAT_RETURN})
+SELECT * FROM vr WHERE report_id IN (
+  SELECT report_id FROM cur WHERE company = 'Verdigris Tool Supply (Pty) Ltd'
+    AND from_date = DATE '2023-03-01' AND to_date = DATE '2023-04-30')"""
+
+AUDIT_VS_LEDGER_BOX_TOTALS = f"""WITH {_CURRENT_RUNS},
+abt AS ({AUDIT_BOX_TOTALS}),
+l AS ({VAT_BOX_TOTALS_BY_PERIOD}),
+f AS (SELECT cur.company, {sp.period('cur.from_date')} AS period_start, band_ord, band, band_label AS label,
+             SUM(rows) AS rows, SUM(net_amount) AS net_amount, SUM(tax_amount) AS tax_amount
+      FROM abt JOIN cur USING (report_id) GROUP BY ALL),
+b AS (SELECT COALESCE(l.company, f.company) AS company, COALESCE(l.period_start, f.period_start) AS period_start,
+             COALESCE(l.band_ord, f.band_ord) AS band_ord, COALESCE(l.band, f.band) AS band,
+             COALESCE(l.label, f.label) AS label,
+             CAST(COALESCE(f.rows, 0) AS BIGINT) AS filed_rows,
+             CAST(COALESCE(f.net_amount, 0) AS DECIMAL(28,2)) AS filed_net,
+             CAST(COALESCE(f.tax_amount, 0) AS DECIMAL(28,2)) AS filed_tax,
+             CAST(COALESCE(l.rows, 0) AS BIGINT) AS ledger_rows,
+             CAST(COALESCE(l.net_amount, 0) AS DECIMAL(28,2)) AS ledger_net,
+             CAST(COALESCE(l.tax_amount, 0) AS DECIMAL(28,2)) AS ledger_tax
+      FROM l FULL JOIN f ON f.company = l.company AND f.period_start = l.period_start AND f.band_ord = l.band_ord)
+SELECT *, CAST(ledger_net - filed_net AS DECIMAL(28,2)) AS net_diff,
+       CAST(ledger_tax - filed_tax AS DECIMAL(28,2)) AS tax_diff FROM b"""
+
+DUPLICATE_SUPPLIER_BILLS = """
+WITH e AS (
+  SELECT *, lower(trim(regexp_replace(supplier, '\\s+', ' ', 'g'))) AS s,
+         lower(trim(regexp_replace(bill_no, '\\s+', ' ', 'g'))) AS b
+  FROM purchase_invoice WHERE docstatus = 1 AND is_return = 0 AND trim(regexp_replace(bill_no, '\\s+', ' ', 'g')) <> '')
+SELECT company, s AS supplier, b AS bill_no, COUNT(*) AS entries, list_sort(list(name)) AS vouchers,
+       MIN(posting_date) AS first_date, MAX(posting_date) AS last_date, COUNT(DISTINCT grand_total) AS amounts,
+       CAST(SUM(total_taxes_and_charges) AS DECIMAL(28,2)) AS tax_total,
+       CAST(SUM(total_taxes_and_charges) - MAX(total_taxes_and_charges) AS DECIMAL(28,2)) AS tax_at_risk
+FROM e GROUP BY company, s, b HAVING COUNT(*) >= 2"""
+
+UNDERCHARGED_OUTPUT_TAX = """
+WITH l AS (
+  SELECT DISTINCT i.company, x.name, x.item_code, x.net_amount, COALESCE(x.tax_rate, 0) AS tax_rate
+  FROM sales_invoice_item x JOIN sales_invoice i ON i.name = x.parent
+  WHERE i.docstatus = 1 AND COALESCE(i.is_overseas_cf, 0) = 0),
+r AS (SELECT company, item_code, tax_rate, COUNT(*) AS n FROM l GROUP BY ALL),
+u AS (SELECT company, item_code, tax_rate AS usual_rate FROM r
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY company, item_code ORDER BY n DESC, tax_rate DESC) = 1)
+SELECT l.company, l.item_code, CAST(u.usual_rate AS DECIMAL(5,2)) AS usual_rate, COUNT(*) AS lines,
+       COUNT(*) FILTER (WHERE tax_rate < usual_rate) AS low_lines,
+       CAST(SUM(net_amount) FILTER (WHERE tax_rate < usual_rate) AS DECIMAL(28,2)) AS low_net,
+       CAST(SUM(ROUND(net_amount * (usual_rate - tax_rate) * 0.01, 2)) FILTER (WHERE tax_rate < usual_rate)
+            AS DECIMAL(28,2)) AS missing_tax
+FROM l JOIN u ON u.company IS NOT DISTINCT FROM l.company AND u.item_code IS NOT DISTINCT FROM l.item_code
+GROUP BY l.company, l.item_code, u.usual_rate HAVING COUNT(*) FILTER (WHERE tax_rate < usual_rate) > 0"""
+
+OVERSEAS_FLAG_BACKFILL = f"""{_BASE}
+SELECT voucher_type, voucher_no, company, posting_date, taxes_and_charges,
+       (SELECT MAX(t.is_overseas_cf) FROM tax_template t
+        WHERE t.side = split_part(inv.voucher_type, ' ', 1) AND t.name = inv.taxes_and_charges) AS is_overseas_cf
+FROM inv WHERE is_overseas_cf IS NULL"""
+
+
 # The stream and incremental jobs end, once their sources are drained, exactly where
 # their batch counterparts are.
 AUDIT_BOX_TOTALS_STREAM = AUDIT_BOX_TOTALS

@@ -51,11 +51,24 @@ def period_end(start: str | Column = "period_start") -> Column:
     return F.date_sub(F.add_months(col(start), 2), 1)
 
 
+def fold_case(c: str | Column) -> Column:
+    """Text without case differences, as Unicode case folding: ß equals ss, a final sigma any other.
+
+    Upper-casing spells out letters that have no single capital; dotless i folds to i. The
+    translation in between also keeps the optimizer from dropping the upper-casing.
+    """
+    capitals = F.upper(F.translate(col(c), "ẞ", "ß"))
+    return F.lower(F.translate(capitals, "Σ", "σ"))
+
+
+def strip_space(c: str | Column) -> Column:
+    """Text without leading and trailing Unicode white space."""
+    return F.regexp_replace(col(c), r"(?U)^\s+|\s+$", "")
+
+
 def fold_name(c: str | Column) -> Column:
     """Normal form of a party name: outer white space trimmed, inner runs collapsed, case folded.
 
-    White space is any Unicode white space. ``lower`` follows the JVM's
-    locale-independent Unicode lower-casing, which equals case folding for the
-    scripts found in party names.
+    White space is any Unicode white space.
     """
-    return F.lower(F.trim(F.regexp_replace(col(c), r"(?U)\s+", " ")))
+    return fold_case(F.trim(F.regexp_replace(col(c), r"(?U)\s+", " ")))

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from vatledger.operators import analytics, audit, bands, flags, history, lines, maintenance, quality
 from vatledger.operators import sections, templates
+from vatledger.operators.invoices import SIDES, VOUCHER_TYPE
 from vatledger.operators.invoices import normalize_invoices as _normalize
 from vatledger.operators.sampling import stratified_sample
 from vatledger.operators.scope import Scope, default_window
-from vatledger.plans import box_totals, periods, reconcile, returns
+from vatledger.plans import box_totals, filings, periods, reconcile, returns
 from vatledger.plans import sections as section_plans
 from vatledger.plans.box_totals import classified_ledger, with_period
 from vatledger.session import location_digest, staged_run, work_root
@@ -132,12 +133,40 @@ def vat_return(spark, path, report_id: str | None = None) -> DataFrame:
 
     Given a ``report_id``, only that run's return is computed and replaced.
     """
-    ledger = _ledger(spark, path)
     if report_id:
-        ledger = Ledger(spark, path, vat_audit_row=ledger.vat_audit_row.where(F.col("report_id") == report_id))
+        return _publish_returns(spark, path, spark.createDataFrame([(report_id,)], "report_id string"))
+    return _publish_returns(spark, path)
+
+
+def _publish_returns(spark, path, chosen: DataFrame | None = None) -> DataFrame:
+    """The published table of returns after computing all of them, or the ``chosen`` reports."""
+    ledger = _ledger(spark, path)
+    if chosen is not None:
+        ledger = ledger.with_tables(vat_audit_row=ledger.vat_audit_row.join(chosen, "report_id", "left_semi"))
     with staged_run(spark):
-        df = returns.vat_return(ledger)
-        return publish(df, _out(spark, "vat_return", path), ["report_id"], {"report_id": report_id} if report_id else None)
+        return publish(returns.vat_return(ledger), _out(spark, "vat_return", path), ["report_id"], chosen)
+
+
+def filed_vat_return(spark, path, company: str | None = RETURN_SCOPE.company,
+                     from_date: str | None = RETURN_SCOPE.from_date, to_date: str | None = RETURN_SCOPE.to_date,
+                     report_id: str | None = None) -> DataFrame:
+    """The return of one company and window from its current audit runs, or of one given run.
+
+    Only the chosen reports are computed, replaced in the published table and returned;
+    without a matching run the result is empty.
+    """
+    if report_id:
+        chosen = spark.createDataFrame([(report_id,)], "report_id string")
+    else:
+        runs = filings.current_runs(_ledger(spark, path).vat_audit_run)
+        chosen = runs.where((F.col("company") == company) & (F.col("from_date") == F.lit(from_date).cast("date"))
+                            & (F.col("to_date") == F.lit(to_date).cast("date"))).select("report_id")
+    return _publish_returns(spark, path, chosen).join(chosen, "report_id", "left_semi")
+
+
+def audit_vs_ledger_box_totals(spark, path) -> DataFrame:
+    """Box figures of the filed returns beside those the ledger gives now."""
+    return filings.audit_vs_ledger_box_totals(_ledger(spark, path))
 
 
 # --- box figures from the ledger ----------------------------------------------------
@@ -179,11 +208,13 @@ def vat_returns_all_periods(spark, path, company: str | None = None,
         end = (dt.date(start.year + (start.month + 1) // 12, (start.month + 1) % 12 + 1, 1)
                - dt.timedelta(days=1))
         only["period_start"] = start
+    chosen = None
     if only:
         scope = Scope(company, start, end)
+        chosen = spark.range(1).select(*[F.lit(value).alias(column) for column, value in only.items()])
     with staged_run(spark):
         df = returns.vat_returns_all_periods(_ledger(spark, path), scope)
-        return publish(df, _out(spark, "vat_returns_all_periods", path), ["company", "period_start"], only or None)
+        return publish(df, _out(spark, "vat_returns_all_periods", path), ["company", "period_start"], chosen)
 
 
 def box_totals_period_change(spark, path) -> DataFrame:
@@ -460,6 +491,16 @@ def ledger_intake(spark, path) -> DataFrame:
     return summary
 
 
+def duplicate_supplier_bills(spark, path) -> DataFrame:
+    """Supplier bills entered more than once, with the input tax at risk."""
+    return quality.duplicate_supplier_bills(_ledger(spark, path))
+
+
+def undercharged_output_tax(spark, path) -> DataFrame:
+    """Items sold at home below their usual VAT rate, with the tax that may be missing."""
+    return quality.undercharged_output_tax(_ledger(spark, path))
+
+
 # --- flags over time ----------------------------------------------------------------
 
 def flag_migration(spark, path) -> DataFrame:
@@ -471,6 +512,19 @@ def flag_migration(spark, path) -> DataFrame:
     return maintenance.migrated_flags(out["sales_invoice"], out["purchase_invoice"])
 
 
+def overseas_flag_backfill(spark, path) -> DataFrame:
+    """Invoices without an overseas flag and the flag of their template; filled tables are published."""
+    ledger = _ledger(spark, path)
+    parts = []
+    for side in SIDES:
+        filled = maintenance.backfilled_overseas(ledger.invoices(side), ledger.tax_template, side)
+        publish(filled.drop("_was_missing"), _out(spark, f"backfilled/{side.lower()}_invoice", path))
+        parts.append(filled.where("_was_missing").select(
+            F.lit(VOUCHER_TYPE[side]).alias("voucher_type"), F.col("name").alias("voucher_no"), "company",
+            "posting_date", "taxes_and_charges", "is_overseas_cf"))
+    return parts[0].unionByName(parts[1])
+
+
 def bad_debt_restatement(spark, path) -> DataFrame:
     """Latest bad-debt flag of every sales invoice; restated table and rejects published."""
     ledger = _ledger(spark, path)

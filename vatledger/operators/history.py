@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vatledger.functions.columns import SALES_INVOICE, money_sum, period_start
@@ -52,49 +52,37 @@ def bad_debt_by_flag_period(restated: DataFrame, sales: DataFrame) -> DataFrame:
         F.sum("f").cast("bigint").alias("by_flag"), money_sum("f_net").alias("by_flag_net"))
 
 
-def amendment_chains(ledger: Ledger, checkpoint: bool = True) -> DataFrame:
+def amendment_chains(ledger: Ledger) -> DataFrame:
     """Root, depth and latest-version flag of every invoice's amendment chain.
 
-    Chains are resolved by pointer doubling: each round replaces an invoice's pending
-    ancestor by that ancestor's own pending ancestor, adding depths, so a chain of
-    length n resolves in about log2(n) joins whatever its length. Rounds stop when no
-    row changes; rows still pending then lead into a cycle and are left out. Each
-    round is checkpointed to the session's checkpoint folder to keep lineage short.
+    Only the few invoices that amend a known one are followed. Each holds a pointer to an
+    ancestor; every round replaces it by that ancestor's own pointer and adds the depths, so
+    a chain of length n takes about log2(n) joins. Pointers that still move when their number
+    no longer falls run in a cycle; these invoices are left out. Each round is checkpointed
+    to keep the lineage short.
     """
-    spark: SparkSession = ledger.spark
-    inv = normalize_invoices(ledger, extra=("amended_from",)).select(
-        "voucher_type", "voucher_no", "amended_from")
-    names = inv.select("voucher_type", F.col("voucher_no").alias("amended_from"), F.lit(True).alias("_exists"))
-    linked = inv.join(names, ["voucher_type", "amended_from"], "left").select(
-        "voucher_type", "voucher_no",
-        F.when(F.col("_exists"), F.col("amended_from")).alias("anc"))
-    referenced = linked.where(F.col("anc").isNotNull()).select(
-        "voucher_type", F.col("anc").alias("voucher_no")).distinct().withColumn("_named", F.lit(True))
-    latest = linked.join(referenced, ["voucher_type", "voucher_no"], "left").select(
-        "voucher_type", "voucher_no", F.col("_named").isNull().alias("is_latest"))
-
-    state = linked.select("voucher_type", "voucher_no", "anc",
-                          F.when(F.col("anc").isNull(), F.col("voucher_no")).alias("root_no"),
-                          F.when(F.col("anc").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("depth"))
-    if checkpoint:
-        work_root(spark)
-    pending = state.where(F.col("root_no").isNull()).count()
-    while pending:
-        hop = state.select("voucher_type", F.col("voucher_no").alias("anc"),
-                           F.col("anc").alias("_next"), F.col("root_no").alias("_root"),
-                           F.col("depth").alias("_d"))
-        state = state.join(hop, ["voucher_type", "anc"], "left").select(
-            "voucher_type", "voucher_no",
-            F.when(F.col("root_no").isNull(), F.col("_next")).alias("anc"),
-            F.coalesce("root_no", "_root").alias("root_no"),
-            F.when(F.col("root_no").isNull(), F.col("depth") + F.col("_d")).otherwise(F.col("depth")).alias("depth"))
-        state = state.checkpoint() if checkpoint else state.cache()
-        still = state.where(F.col("root_no").isNull()).count()
-        if still == pending:
-            break
-        pending = still
-    return state.where(F.col("root_no").isNotNull()).join(latest, ["voucher_type", "voucher_no"]).select(
-        "voucher_type", "voucher_no", "root_no", F.col("depth").cast("int").alias("depth"), "is_latest")
+    work_root(ledger.spark)
+    inv = normalize_invoices(ledger, extra=("amended_from",)).select("voucher_type", "voucher_no", "amended_from")
+    names = inv.select("voucher_type", F.col("voucher_no").alias("amended_from"))
+    amended = inv.where(F.col("amended_from").isNotNull()).join(names, ["voucher_type", "amended_from"], "left_semi")
+    links = amended.select("voucher_type", "voucher_no", F.col("amended_from").alias("root_no"),
+                           F.lit(1).alias("depth")).checkpoint()
+    replaced = links.select("voucher_type", F.col("root_no").alias("voucher_no"), F.lit(True).alias("_replaced")).distinct()
+    chains, moving, before = links, None, None
+    while moving is None or 0 < moving != before:
+        hop = chains.select("voucher_type", F.col("voucher_no").alias("root_no"),
+                            F.col("root_no").alias("_next"), F.col("depth").alias("_more"))
+        chains = chains.join(hop, ["voucher_type", "root_no"], "left").select(
+            "voucher_type", "voucher_no", F.coalesce("_next", "root_no").alias("root_no"),
+            (F.col("depth") + F.coalesce("_more", F.lit(0))).alias("depth"),
+            F.col("_next").isNotNull().alias("_moving")).checkpoint()
+        before, moving = moving, chains.where("_moving").count()
+    return (
+        inv.join(chains, ["voucher_type", "voucher_no"], "left").where(~F.coalesce("_moving", F.lit(False)))
+        .join(replaced, ["voucher_type", "voucher_no"], "left")
+        .select("voucher_type", "voucher_no", F.coalesce("root_no", "voucher_no").alias("root_no"),
+                F.coalesce("depth", F.lit(0)).cast("int").alias("depth"), F.col("_replaced").isNull().alias("is_latest"))
+    )
 
 
 def bad_debt_relief_by_invoice(audit_rows: DataFrame, restated: DataFrame) -> DataFrame:

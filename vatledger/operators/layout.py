@@ -19,32 +19,6 @@ ROW_KINDS = ("header", "detail", "total", "spacer")
 HEADER, DETAIL, TOTAL, SPACER = range(4)
 
 
-# Column captions and field types of the banded return, as the printed report shows them.
-RETURN_CAPTIONS = {
-    "posting_date": ("Posting Date", "Date"),
-    "account": ("Account", "Link"),
-    "voucher_type": ("Voucher Type", "Data"),
-    "voucher_no": ("Reference", "Dynamic Link"),
-    "party_type": ("Party Type", "Data"),
-    "party": ("Party", "Dynamic Link"),
-    "remarks": ("Details", "Data"),
-    "net_amount": ("Net Amount", "Currency"),
-    "tax_amount": ("Tax Amount", "Currency"),
-    "gross_amount": ("Gross Amount", "Currency"),
-    "is_fixed_asset": ("is_fixed_asset", "Data"),
-    "is_overseas": ("is_overseas", "Data"),
-}
-
-
-def with_captions(df: DataFrame, captions: dict[str, tuple[str, str]] = RETURN_CAPTIONS) -> DataFrame:
-    """Attach each column's caption and field type as column metadata, for renderers."""
-    return df.select(*[
-        F.col(c).alias(c, metadata={"label": captions[c][0], "fieldtype": captions[c][1]})
-        if c in captions else F.col(c)
-        for c in df.columns
-    ])
-
-
 def row_kind(kind_ord: str | Column = "kind_ord") -> Column:
     c = F.col(kind_ord) if isinstance(kind_ord, str) else kind_ord
     expr = None
@@ -53,16 +27,6 @@ def row_kind(kind_ord: str | Column = "kind_ord") -> Column:
     return expr
 
 
-def in_print_order(report: DataFrame, *keys: str) -> DataFrame:
-    """A report sorted for printing: by its keys (e.g. report or period), then position.
-
-    Boxes or sections come in ``group_ord`` order, each as header, details (by
-    ``row_seq``), total and spacer. This is a global range-partitioned sort, meant
-    for the final output only.
-    """
-    return report.orderBy(*keys, "group_ord", "kind_ord", "row_seq")
-
-
 def number_rows(df: DataFrame, group_cols: list[str], coarse: str, order: list[Column],
                 out: str = "row_seq", parts: int | None = None) -> DataFrame:
     """Number rows 1, 2, ... within each group by (``coarse``, then ``order``).
@@ -100,15 +64,13 @@ def _nulls_like(df: DataFrame, columns: list[str], keep: dict[str, Column]) -> l
 
 
 def frame_rows(groups: DataFrame, keys: list[str], header_label: Column, total_label: Column,
-               amounts: list[str], columns: list[str], template: DataFrame,
-               carried: dict[str, Column] | None = None) -> DataFrame:
+               amounts: list[str], columns: list[str], template: DataFrame) -> DataFrame:
     """Header, total and spacer rows for every row of ``groups`` (one row per group).
 
     ``groups`` carries the group keys, the summed ``amounts`` and whatever the labels
     use. Layout rows get ``row_seq`` 0; data columns are null except the totals'
-    amounts and the ``carried`` group attributes. ``template`` supplies column types.
+    amounts. ``template`` supplies column types.
     """
-    carried = carried or {}
     framed = groups.select("*", F.explode(F.array(F.lit(HEADER), F.lit(TOTAL), F.lit(SPACER))).alias("kind_ord"))
     kind = F.col("kind_ord")
     keep: dict[str, Column] = {k: F.col(k) for k in keys}
@@ -121,7 +83,6 @@ def frame_rows(groups: DataFrame, keys: list[str], header_label: Column, total_l
     })
     for a in amounts:
         keep[a] = F.when(kind == TOTAL, F.coalesce(F.col(a), F.lit(0)).cast(MONEY_SUM))
-    keep.update(carried)
     return framed.select(*_nulls_like(template, columns, keep))
 
 

@@ -88,6 +88,21 @@ def bad_debt_restatement(sales: DataFrame, changes: DataFrame) -> DataFrame:
     ).withColumn("changed", ~F.col("is_bad_debt_cf").eqNullSafe(F.col("stored_flag")))
 
 
+def backfilled_overseas(invoices: DataFrame, tax_template: DataFrame, side: str) -> DataFrame:
+    """One side's invoices with a missing overseas flag taken from their tax template.
+
+    A flag that an invoice has is never changed. It stays null where the template is
+    unknown or has no flag itself. Of repeated templates with different flags the greater
+    one counts. ``_was_missing`` marks the invoices that came without a flag.
+    """
+    flags = tax_template.where(F.col("side") == side).groupBy(F.col("name").alias("taxes_and_charges")).agg(
+        F.max("is_overseas_cf").alias("_template_flag"))
+    return invoices.join(flags, "taxes_and_charges", "left").select(
+        *[F.coalesce("is_overseas_cf", "_template_flag").alias(c) if c == "is_overseas_cf" else F.col(c)
+          for c in invoices.columns],
+        F.col("is_overseas_cf").isNull().alias("_was_missing"))
+
+
 def restated_sales(sales: DataFrame, changes: DataFrame) -> DataFrame:
     """The sales invoice table with each bad-debt flag replaced by its latest logged value."""
     latest = latest_changes(valid_changes(sales, changes)).select("name", "new_flag", "last_change_seq")

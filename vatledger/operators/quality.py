@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vatledger.functions.columns import fold_name, line_tax, nonempty
+from vatledger.functions.columns import fold_case, fold_name, line_tax, money_sum, nonempty, strip_space
 from vatledger.operators.invoices import PARTY_COLUMN, SIDES, VOUCHER_TYPE
 from vatledger.operators.lines import distinct_lines
 from vatledger.operators.maintenance import rejected_changes, valid_changes
 from vatledger.operators.scope import scope_filter
-from vatledger.operators.templates import invoice_templates
 from vatledger.sources.ledger import Ledger
 from vatledger.sources.schemas import MONEY_SUM
 
@@ -38,10 +37,6 @@ def orphan_invoice_lines(ledger: Ledger) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def _strip(c: str):
-    return F.regexp_replace(F.col(c), r"^\s+|\s+$", "")
-
-
 def unknown_item_lines(ledger: Ledger) -> DataFrame:
     """Lines of existing invoices whose item code names no item, with the likely intended item.
 
@@ -49,7 +44,7 @@ def unknown_item_lines(ledger: Ledger) -> DataFrame:
     names; among several candidates the least name is taken.
     """
     items = ledger.item.select(F.col("name").alias("item_code"))
-    near = ledger.item.select(F.lower("name").alias("_fold"), F.col("name").alias("near_item")) \
+    near = ledger.item.select(fold_case("name").alias("_fold"), F.col("name").alias("near_item")) \
         .groupBy("_fold").agg(F.min("near_item").alias("near_item"))
     parts = []
     for side in SIDES:
@@ -57,7 +52,7 @@ def unknown_item_lines(ledger: Ledger) -> DataFrame:
             .join(_names(ledger, side), "parent", "left_semi") \
             .join(items, "item_code", "left_anti")
         parts.append(
-            lines.withColumn("_fold", F.lower(_strip("item_code")))
+            lines.withColumn("_fold", fold_case(strip_space("item_code")))
             .join(near, "_fold", "left")
             .select(F.lit(side).alias("side"), F.col("name").alias("line_name"),
                     F.col("parent").alias("voucher_no"), "item_code", "net_amount", "near_item"))
@@ -78,7 +73,6 @@ def invoices_without_lines(ledger: Ledger) -> DataFrame:
 
 def untemplated_invoices(ledger: Ledger) -> DataFrame:
     """Submitted invoices the template return cannot classify, with the reason."""
-    kept = invoice_templates(ledger).select("voucher_type", "voucher_no")
     rated = ledger.template_tax.select("side", F.col("parent").alias("name")).distinct() \
         .withColumn("_rated", F.lit(True))
     known = ledger.tax_template.select("side", "name").distinct().join(rated, ["side", "name"], "left") \
@@ -89,9 +83,9 @@ def untemplated_invoices(ledger: Ledger) -> DataFrame:
             F.lit(VOUCHER_TYPE[side]).alias("voucher_type"), F.col("name").alias("voucher_no"),
             "company", "posting_date", "taxes_and_charges", F.lit(side).alias("side"))
         parts.append(inv)
-    inv = parts[0].unionByName(parts[1]).join(kept, ["voucher_type", "voucher_no"], "left_anti")
     k = known.withColumnRenamed("name", "taxes_and_charges")
-    return inv.join(k, ["side", "taxes_and_charges"], "left").select(
+    inv = parts[0].unionByName(parts[1]).join(k, ["side", "taxes_and_charges"], "left")
+    return inv.where(F.col("_rated").isNull()).select(
         "voucher_type", "voucher_no", "company", "posting_date", "taxes_and_charges",
         F.when(~nonempty("taxes_and_charges"), F.lit("none"))
         .when(F.col("_known").isNull(), F.lit("unknown"))
@@ -134,6 +128,49 @@ def party_name_variants(ledger: Ledger) -> DataFrame:
     return grouped.where(F.size("variants") >= 2).select("side", "normal_name", "variants", "invoices")
 
 
+def duplicate_supplier_bills(ledger: Ledger) -> DataFrame:
+    """Supplier bills entered more than once, with the input tax claimed beyond one entry.
+
+    Supplier and bill number are compared in normal form; credit notes, drafts, cancelled
+    invoices and entries without a bill number do not count.
+    """
+    entries = scope_filter(ledger.purchase_invoice).where(
+        (F.col("is_return") == 0) & (strip_space("bill_no") != ""))
+    bills = entries.groupBy("company", fold_name("supplier").alias("supplier"), fold_name("bill_no").alias("bill_no")).agg(
+        F.count(F.lit(1)).alias("entries"), F.sort_array(F.collect_list("name")).alias("vouchers"),
+        F.min("posting_date").alias("first_date"), F.max("posting_date").alias("last_date"),
+        F.count_distinct("grand_total").alias("amounts"),
+        money_sum("total_taxes_and_charges").alias("tax_total"),
+        F.coalesce(F.max("total_taxes_and_charges"), F.lit(0)).alias("_greatest"))
+    return bills.where("entries >= 2").select(
+        "*", (F.col("tax_total") - F.col("_greatest")).cast(MONEY_SUM).alias("tax_at_risk")).drop("_greatest")
+
+
+def undercharged_output_tax(ledger: Ledger) -> DataFrame:
+    """Items sold at home below their usual VAT rate, with the output tax that may be missing.
+
+    An item's usual rate in a company is that of most of its lines, the highest on a tie.
+    Lines are first counted per rate; only items with several rates are then looked at
+    line by line, because the missing tax is rounded per line.
+    """
+    at_home = scope_filter(ledger.sales_invoice).where(F.coalesce("is_overseas_cf", F.lit(0)) == 0)
+    lines = distinct_lines(ledger.sales_invoice_item, "item_code", "net_amount", "tax_rate").join(
+        at_home.select(F.col("name").alias("parent"), "company").distinct(), "parent").select(
+        "company", "item_code", "net_amount", F.coalesce("tax_rate", F.lit(0)).cast("decimal(5,2)").alias("tax_rate"))
+    usual = (
+        lines.groupBy("company", "item_code", "tax_rate").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(F.col("company").alias("_company"), F.col("item_code").alias("_item")).agg(
+            F.max_by("tax_rate", F.struct("n", "tax_rate")).alias("usual_rate"),
+            F.sum("n").alias("lines"), F.min("tax_rate").alias("_least"))
+        .where(F.col("_least") < F.col("usual_rate")))
+    low = lines.join(usual, F.col("company").eqNullSafe(F.col("_company"))
+                     & F.col("item_code").eqNullSafe(F.col("_item")) & (F.col("tax_rate") < F.col("usual_rate")))
+    missing = line_tax("net_amount", F.col("usual_rate") - F.col("tax_rate"))
+    return low.groupBy("company", "item_code", "usual_rate", "lines").agg(
+        F.count(F.lit(1)).alias("low_lines"), money_sum("net_amount").alias("low_net"),
+        money_sum(missing).alias("missing_tax"))
+
+
 def header_line_mismatch(ledger: Ledger) -> DataFrame:
     """Invoices whose header totals disagree with their distinct lines or with each other."""
     parts = []

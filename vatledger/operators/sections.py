@@ -127,7 +127,7 @@ def audit_row_intake(tagged: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame
     subtotals = running_subtotals(tagged, block)
     off = None
     for a in ("net", "tax", "gross"):
-        cond = ~F.col(f"printed_{a}").eqNullSafe(F.col(f"{a}_sum"))
+        cond = F.coalesce(f"printed_{a}", F.lit(0)) != F.col(f"{a}_sum")
         off = cond if off is None else off | cond
     bad = subtotals.groupBy("report_id").agg(F.count_if(off).alias("n_bad_total"))
     return per_report.join(bad, "report_id", "left").select(

@@ -81,9 +81,10 @@ def _classify(rows: DataFrame) -> DataFrame:
 
 def templated_invoices(ledger: Ledger, scope: Scope | None) -> DataFrame:
     """Submitted in-scope invoices, normalized, with their template facts."""
-    templates = invoice_templates(ledger).drop("taxes_and_charges")
-    parts = [normalize_side(scope_filter(ledger.invoices(side), scope), side) for side in SIDES]
-    return parts[0].unionByName(parts[1]).join(templates, ["voucher_type", "voucher_no"], "inner")
+    facts = template_facts(ledger).withColumnRenamed("name", "taxes_and_charges")
+    parts = [normalize_side(scope_filter(ledger.invoices(side), scope), side).join(
+                 facts.where(F.col("side") == side).drop("side"), "taxes_and_charges") for side in SIDES]
+    return parts[0].unionByName(parts[1])
 
 
 def classify_by_template(ledger: Ledger, scope: Scope | None = None,

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vatledger.functions.bands import UNBANDED_ORD
 from vatledger.functions.columns import period_start
 from vatledger.operators.audit import detail_rows, enrich_audit_rows, flagged_audit_ledger
 from vatledger.operators.bands import band_totals, classify_bands
@@ -59,7 +58,3 @@ def audit_box_totals(ledger: Ledger) -> DataFrame:
     return band_totals(classified, ["report_id"]).select(
         "report_id", "band_ord", "band", "band_label", "rows", "net_amount", "tax_amount",
         "gross_amount")
-
-
-def is_unbanded(band_ord: str = "band_ord"):
-    return F.coalesce(F.col(band_ord), F.lit(UNBANDED_ORD)) == UNBANDED_ORD

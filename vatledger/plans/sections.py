@@ -43,7 +43,6 @@ def numbered_groups(details: DataFrame) -> DataFrame:
     The window runs over the small table of distinct groups, not over detail rows.
     """
     groups = details.groupBy("report_id", "section_rank", "sub_section").agg(
-        F.first("section").alias("section"),
         *[F.sum(F.coalesce(F.col(a), F.lit(0))).cast(MONEY_SUM).alias(a) for a in AMOUNTS])
     w = Window.partitionBy("report_id").orderBy("section_rank", "sub_section")
     return groups.withColumn("group_ord", F.row_number().over(w))
@@ -65,7 +64,7 @@ def section_report(ledger: Ledger, block: int = DEFAULT_BLOCK) -> DataFrame:
     layout = frame_rows(
         groups, ["report_id", "group_ord"], F.col("sub_section"),
         F.concat(F.lit("Total "), F.col("sub_section")), AMOUNTS, SECTION_REPORT_COLUMNS,
-        detail_out, carried={"section": F.col("section"), "sub_section": F.col("sub_section")})
+        detail_out)
     return detail_out.unionByName(layout)
 
 
@@ -89,19 +88,20 @@ def audit_report(ledger: Ledger) -> DataFrame:
     """The VAT audit report of every company and two-month period, from the ledger.
 
     Sections are one per side and tax rate, sales first and the highest rate first;
-    rows are numbered within a section by date and voucher.
+    rows are numbered within a section by date and voucher. The sections are summed from
+    the numbered rows, which are stored, so the ledger is read once.
     """
     by = ["company", "period_start"]
     rows = audit_ledger(ledger).withColumn("period_start", period_start("posting_date"))
     rows = rows.withColumn("_sales_first", (F.col("voucher_type") != SALES_INVOICE).cast("int"))
-    sections = rows.groupBy(*by, "_sales_first", "voucher_type", "tax_rate").agg(
+    numbered = number_rows(rows, [*by, "voucher_type", "tax_rate"], "posting_date", [F.col("voucher_no")])
+    sections = numbered.groupBy(*by, "_sales_first", "voucher_type", "tax_rate").agg(
         *[F.sum(a).cast(MONEY_SUM).alias(a) for a in AMOUNTS])
     w = Window.partitionBy(*by).orderBy("_sales_first", F.col("tax_rate").desc())
     sections = sections.withColumn("group_ord", F.row_number().over(w))
-    keyed = rows.join(sections.select(*by, "voucher_type", "tax_rate", "group_ord"),
-                      [*by, "voucher_type", "tax_rate"], "inner")
-    numbered = number_rows(keyed, [*by, "group_ord"], "posting_date", [F.col("voucher_no")])
-    detail_out = numbered.select(
+    keyed = numbered.join(sections.select(*by, "voucher_type", "tax_rate", "group_ord"),
+                          [*by, "voucher_type", "tax_rate"], "inner")
+    detail_out = keyed.select(
         *by, "group_ord", F.lit(DETAIL).alias("kind_ord"), F.lit(ROW_KINDS[DETAIL]).alias("row_kind"),
         "row_seq", F.lit(None).cast("string").alias("label"), "posting_date", "account",
         "voucher_type", "voucher_no", "party_type", "party", "remarks", *AMOUNTS)

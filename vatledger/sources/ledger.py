@@ -1,6 +1,6 @@
 """Reading the ledger tables with their declared schemas.
 
-A :class:`Ledger` bundles the ten tables that every job reads. It is just a set of
+A :class:`Ledger` bundles the tables that the jobs read. It is just a set of
 lazy DataFrames: building one reads only parquet footers, never data, so jobs can
 be composed freely and Catalyst prunes columns and pushes filters into each scan.
 """
@@ -64,7 +64,7 @@ class Ledger:
     """The tables behind a VAT return, as lazy DataFrames.
 
     A ledger loaded from a folder reads each table (and checks its footer schema) only
-    when a job first uses it, so a job touching two tables never opens the other eight.
+    when a job first uses it, so a job touching two tables never opens the others.
     """
 
     def __init__(self, spark: SparkSession | None = None, root: str | None = None,
@@ -75,7 +75,7 @@ class Ledger:
         self._spark, self._root, self._strict = spark, root, strict
         self._tables: dict[str, DataFrame] = dict(tables)
         if root is None and set(tables) != set(TABLE_NAMES):
-            raise TypeError("a ledger without a folder needs all ten tables")
+            raise TypeError("a ledger without a folder needs every table")
 
     @classmethod
     def load(cls, spark: SparkSession, root: str, strict: bool = True) -> "Ledger":

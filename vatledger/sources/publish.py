@@ -5,18 +5,17 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vatledger.session import materialize
 
 
 def publish(df: DataFrame, path: str, partition_by: list[str] | None = None,
-            only: dict[str, object] | None = None) -> DataFrame:
+            only: DataFrame | None = None) -> DataFrame:
     """Write ``df`` as parquet at ``path`` and return the written table read back.
 
     A full run replaces the whole table, so what has left the ledger leaves the table too.
-    With ``only``, values of some partition columns, ``df`` covers just the partitions with
-    these values: they are replaced, those that have no rows any more become empty, and all
+    With ``only``, rows of values of some partition columns, ``df`` covers just the partitions
+    with these values: they are replaced, those that have no rows any more become empty, and all
     others stay as they are.
 
     Rows are first rebalanced on the partition columns: adaptive execution
@@ -42,13 +41,11 @@ def publish(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def _partitions_without_rows(df: DataFrame, path: str, partition_by: list[str], only: dict[str, object]) -> list:
+def _partitions_without_rows(df: DataFrame, path: str, partition_by: list[str], only: DataFrame) -> list:
     """Partitions of the table at ``path`` that ``only`` covers and ``df`` has no rows for."""
     spark = df.sparkSession
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     if not target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target):
         return []
     old = spark.read.schema(df.schema).parquet(path).select(*partition_by).distinct()
-    for column, value in only.items():
-        old = old.where(F.col(column) == F.lit(value))
-    return old.join(df.select(*partition_by).distinct(), partition_by, "left_anti").collect()
+    return old.join(only, only.columns, "left_semi").join(df.select(*partition_by).distinct(), partition_by, "left_anti").collect()

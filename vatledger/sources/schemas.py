@@ -135,6 +135,15 @@ VAT_AUDIT_ROW = _schema(
     ("gross_amount", MONEY),
 )
 
+VAT_AUDIT_RUN = _schema(
+    ("report_id", T.StringType()),
+    ("company", T.StringType()),
+    ("from_date", T.DateType()),
+    ("to_date", T.DateType()),
+    ("run_at", T.TimestampNTZType()),
+    ("replaces", T.StringType()),
+)
+
 TABLES: dict[str, T.StructType] = {
     "company": COMPANY,
     "item": ITEM,
@@ -146,4 +155,5 @@ TABLES: dict[str, T.StructType] = {
     "purchase_invoice_item": INVOICE_ITEM,
     "bad_debt_change": BAD_DEBT_CHANGE,
     "vat_audit_row": VAT_AUDIT_ROW,
+    "vat_audit_run": VAT_AUDIT_RUN,
 }

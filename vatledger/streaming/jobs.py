@@ -213,6 +213,8 @@ def bad_debt_restatement_stream(spark: SparkSession, path: str, source: str | No
                                 work_dir: str | None = None) -> DataFrame:
     """Every sales invoice's latest bad-debt flag, kept current from the change log stream.
 
+    Each run ends by writing the restated table from the changes seen so far and returns it.
+
     The state holds one row per changed invoice: its change with the greatest
     change_seq seen so far, so a repeated or late change never overrides a newer one.
     """
@@ -238,10 +240,10 @@ def bad_debt_restatement_stream(spark: SparkSession, path: str, source: str | No
     restated = sales.select("name", "docstatus", "posting_date",
                             F.col("is_bad_debt_cf").alias("stored_flag")).join(latest, "name", "left")
     flag = F.when(F.col("last_change_seq").isNotNull(), F.col("new_flag")).otherwise(F.col("stored_flag"))
-    return restated.select(
+    return publish(restated.select(
         "name", "docstatus", "posting_date", "stored_flag", flag.alias("is_bad_debt_cf"),
         "last_change_seq", "last_changed_at",
-        (~flag.eqNullSafe(F.col("stored_flag"))).alias("changed"))
+        (~flag.eqNullSafe(F.col("stored_flag"))).alias("changed")), os.path.join(root, "restated"))
 
 
 # --- incremental invoice load ------------------------------------------------------
@@ -331,8 +333,11 @@ def compact_invoices(spark: SparkSession, target: str, schema: T.StructType) ->
 
 def invoice_incremental_merge(spark: SparkSession, path: str, batches: int = 4,
                               stop_after_batches: int | None = None,
-                              work_dir: str | None = None) -> DataFrame:
-    """Load both invoice tables in batches cut by last-saved time and return the merged target."""
+                              work_dir: str | None = None, compact_after: int = 16) -> DataFrame:
+    """Load both invoice tables in batches cut by last-saved time and return the merged target.
+
+    After ``compact_after`` loads the target is merged into one version, so that reads stay fast.
+    """
     ledger = Ledger.load(spark, path)
     invoices = normalize_invoices(ledger, extra=("modified",))
     target = os.path.join(stream_root(spark, "invoice_incremental_merge", path, work_dir), "target")
@@ -340,4 +345,8 @@ def invoice_incremental_merge(spark: SparkSession, path: str, batches: int = 4,
         if stop_after_batches is not None and n >= stop_after_batches:
             break
         load_increment(spark, invoices, target, upto)
+    commits = VersionedTable(spark, target, invoices.schema).commits()
+    base = max((v for v, mark in commits if mark.startswith(COMPACTED)), default=-1)
+    if sum(v > base for v, _ in commits) >= compact_after:
+        compact_invoices(spark, target, invoices.schema)
     return merged_invoices(spark, target, invoices.schema)
