@@ -36,6 +36,15 @@ def test_matches_plain_python(spark, monkeypatch, table, block_bytes):
     assert {r.doc_id: (r.text, r.n_words, r.n_removed) for r in got} == expected(table)
 
 
+def test_first_text_of_a_block_opens_with_a_passage_from_inside_another(spark, monkeypatch):
+    monkeypatch.setattr(module, "BLOCK_BYTES", 150)
+    shared = [prose(700 + i, 20) for i in range(30)]
+    table = [(i, f"{prose(i, 15)} {text} {prose(50 + i, 5)}", "en", "s", 0) for i, text in enumerate(shared)]
+    table += [(100 + i, text, "en", "s", 0) for i, text in enumerate(shared)]
+    got = remove_repeats(spark.createDataFrame(table, SCHEMA)).collect()
+    assert {r.doc_id: (r.text, r.n_words, r.n_removed) for r in got} == expected(table)
+
+
 def test_equal_spans_get_equal_names():
     rng = np.random.default_rng(5)
     shared = rng.integers(1, 50, 40)

@@ -20,7 +20,7 @@ _MESSAGE = "share bigint, block bigint, hashes binary, again binary"
 
 
 class _Block:
-    """The documents of one range of ids, as one sequence of words with a break after each."""
+    """The documents of one range of ids, as one sequence of words with a break before the first and after each."""
 
     def __init__(self, table: pa.Table):
         # Spark's own order of the rows may differ between passes; ids and texts settle it.
@@ -28,11 +28,12 @@ class _Block:
         order = sorted(range(len(ids)), key=lambda i: (ids[i] is None, ids[i] or 0, texts[i] or b""))
         self.ids = [ids[i] for i in order]
         self.texts = [texts[i] or b"" for i in order]
-        parts = []
+        # The first text needs a break before it too: without one, its first names would not depend on where they stand.
+        parts = [np.array([BREAK])]
         for part in chunks(map(len, self.texts)):
             words, offsets = word_hashes(self.texts[part])
             parts.append(np.insert(words | np.uint64(1), offsets[1:], BREAK))
-        self.words = np.concatenate(parts) if parts else np.empty(0, np.uint64)
+        self.words = np.concatenate(parts)
         breaks = np.cumsum(np.append(0, self.words == BREAK))
         n = max(0, len(self.words) - WINDOW_WORDS + 1)
         self.whole = breaks[WINDOW_WORDS:WINDOW_WORDS + n] == breaks[:n]
@@ -152,7 +153,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         np.add.at(change, gone, 1)
         np.add.at(change, gone + WINDOW_WORDS, -1)
         removed = np.cumsum(change) > 0
-        texts, n_words, n_removed, start = [], [], [], 0
+        texts, n_words, n_removed, start = [], [], [], 1
         for text in block.texts:
             words = text.split()
             drop = removed[start:start + len(words)]
