@@ -26,6 +26,19 @@ def test_article_of_a_page_with_all_surroundings(tree):
     assert main_text(PAGE.encode(), tree) == ARTICLE
 
 
+@pytest.mark.parametrize("page, texts", [
+    ("<html><head><meta content='it's'><meta content='<p>'><title>No <b> title</title><body><p>One</p><p>Two</p>", ["One", "Two"]),
+    ("<head><title>No title</title><p>One<p>Two", ["One", "Two"]),
+    ("<head><title>Unfinished</head><body><p>One", ["One"]),
+    ("<p>One <svg class='icon' /> more</p><p>Two</p><svg><title>No</title><text>No</text></svg>", ["One more", "Two"]),
+    ("<p>One</p><svg><path d='M0'><text>No</text><p>Two</p><svg><svg></svg><text>No</text></svg>", ["One", "Two"]),
+    ("<div><button>No</div><p>One</p><button><div>No</div></button><p>Two</p>", ["One", "Two"]),
+    ("<select><option>No<option>No<p>One</p><select><option>No</select><p>Two</p>", ["One", "Two"]),
+], ids=["head", "head and body", "title", "closed svg", "svg", "button", "select"])
+def test_missing_end_tags_hide_no_text(page, texts):
+    assert [b.text for b in blocks(page.encode())] == texts
+
+
 def test_held_out_accuracy(tree):
     wrong = total = 0
     for page, article in labelled_pages(seed=77, n=300):

@@ -15,17 +15,22 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Comments, elements whose content is no text, and tags.
+# Comments, elements whose content is no markup and runs to the end of the page without an end tag, and tags. A quote
+# in a tag counts only after an equals sign.
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|textarea|select|button|head)\b.*?(?:</\1\s*>|\Z)"
-    r"|</?([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<(script|style|noscript|template|iframe|textarea)\b.*?(?:</\1\s*>|\Z)"
+    r"|</?([a-zA-Z][a-zA-Z0-9]*)((?:[^>=]|=\s*\"[^\"]*\"|=\s*'[^']*'|=)*+)>"
     r"|<[!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # Elements that stand within a line of text; all others start a new block.
 _INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
+# Elements with tags inside whose text is not shown or no part of a text.
+_HIDDEN = frozenset("button select svg title".split())
 # Elements that group blocks, and those of them that never hold an article's text.
 _GROUPS = frozenset("article aside body dialog div fieldset footer form header main menu nav section table ul ol".split())
+# Elements that end a hidden one which has no end tag.
+_BLOCKS = _GROUPS | frozenset("address blockquote body center dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 li p pre td th tr".split())
 _ASIDE = frozenset("aside dialog fieldset footer form menu nav".split())
 # Words in class, id and role attributes that tell what a group is for.
 _ASIDE_WORDS = frozenset("""ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer
@@ -34,6 +39,15 @@ _ASIDE_WORDS = frozenset("""ad ads advert advertisement banner breadcrumb breadc
 _MAIN_WORDS = frozenset("article body content entry main post story text".split())
 
 
+class Tag(NamedTuple):
+    """A tag outside hidden elements, with the text before it. Comments and hidden elements have no name."""
+
+    text: str
+    name: str
+    closing: bool
+    attributes: str
+
+
 class Block(NamedTuple):
     """A stretch of text without a block boundary, and where it stands."""
 
@@ -44,9 +58,36 @@ class Block(NamedTuple):
     heading: bool
 
 
+def shown_tags(page: str) -> list[Tag]:
+    """The tags of a page in order, and last the text after them.
+
+    A hidden element ends at its end tag or, without one, at the next block. Only svg can
+    be closed by a slash in its own tag.
+    """
+    found = [(m, (m[2] or "").lower(), m[0].startswith("</")) for m in _TAG.finditer(page)]
+    ends, end_tags, block = {}, {name: [] for name in _HIDDEN}, len(found)
+    for i in range(len(found) - 1, -1, -1):
+        tag, name, closing = found[i]
+        if name in _BLOCKS:
+            block = i
+        elif name in _HIDDEN and closing:
+            end_tags[name].append(i)
+        elif name in _HIDDEN and not (name == "svg" and tag[3].endswith("/")):
+            ends[i] = end_tags[name].pop() if end_tags[name] else block
+    out, at, shown = [], 0, 0
+    for i, (tag, name, closing) in enumerate(found):
+        if i < shown:
+            continue
+        out.append(Tag(page[at:tag.start()], "" if name in _HIDDEN else name, closing, tag[3] or ""))
+        at = tag.end()
+        if i in ends:
+            shown = ends[i]
+            at = found[shown][0].start() if shown < len(found) else len(page)
+    return [*out, Tag(page[at:], "", False, "")]
+
+
 def blocks(page: bytes) -> list[Block]:
     """The text blocks of a page in order, with references decoded and white space joined."""
-    page = page.decode("utf-8", "replace")
     out: list[Block] = []
     groups: list[tuple[str, bool, bool]] = []
     pieces: list[str] = []
@@ -62,15 +103,10 @@ def blocks(page: bytes) -> list[Block]:
         pieces.clear()
         n_linked = 0
 
-    at = 0
-    for tag in _TAG.finditer(page):
-        text = page[at:tag.start()]
-        at = tag.end()
+    for text, name, closing, attributes in shown_tags(page.decode("utf-8", "replace")):
         pieces.append(text)
         if link:
             n_linked += len(text.split())
-        name = (tag[2] or "").lower()
-        closing = tag[0].startswith("</")
         if not name:
             continue
         if name in _INLINE:
@@ -82,7 +118,7 @@ def blocks(page: bytes) -> list[Block]:
         flush()
         heading = name in ("h1", "h2", "h3", "h4", "h5", "h6") and not closing
         named = set() if closing else {
-            w for m in _NAMES.finditer(tag[3]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
+            w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
         alone_aside = bool(named & _ASIDE_WORDS)
         if name not in _GROUPS:
             continue
@@ -97,7 +133,6 @@ def blocks(page: bytes) -> list[Block]:
             main = main or name in ("article", "main") or name != "body" and bool(named & _MAIN_WORDS)
             page_header = (name == "header" or "header" in named) and not main
             groups.append((name, aside or alone_aside or page_header or name in _ASIDE, main))
-    pieces.append(page[at:])
     flush()
     return out
 
