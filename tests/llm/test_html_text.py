@@ -26,6 +26,18 @@ def test_article_of_a_page_with_all_surroundings(tree):
     assert main_text(PAGE.encode(), tree) == ARTICLE
 
 
+@pytest.mark.parametrize("old, new", [
+    ('<body class="post">', '<body class="has-sidebar search">'),
+    ("<article>", '<article class="post tag-cookie menu">'),
+    ("<article>", '<div class="content-sidebar-wrap"><div id="banner-page"><article>'),
+    ("<article>", '<div class="sidebar-layout"><main class="with-menu"><article>'),
+    ("<aside>", '<div class="comments"><article class="comment"><p>I have read all of it twice and still like it.</p></article></div><aside>'),
+    ("<aside>", '<div class="sidebar"><article><p>Another story of this week, told in one sentence.</p></article></div><aside>'),
+], ids=["body", "article", "wrappers", "main", "comments", "teasers"])
+def test_names_of_wrappers_hide_no_article(tree, old, new):
+    assert old in PAGE and main_text(PAGE.replace(old, new).encode(), tree) == ARTICLE
+
+
 @pytest.mark.parametrize("page, texts", [
     ("<html><head><meta content='it's'><meta content='<p>'><title>No <b> title</title><body><p>One</p><p>Two</p>", ["One", "Two"]),
     ("<head><title>No title</title><p>One<p>Two", ["One", "Two"]),

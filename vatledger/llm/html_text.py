@@ -36,6 +36,8 @@ _ASIDE = frozenset("aside dialog fieldset footer form menu nav".split())
 _ASIDE_WORDS = frozenset("""ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer
     login masthead menu modal nav navbar navigation newsletter notice popup promo recommended related search share sidebar
     social sponsor sponsored subscribe tags toolbar widget""".split())
+# Those of them that tell an article element from the page's own article.
+_OTHERS_WORDS = frozenset("comment comments disqus recommended related".split())
 _MAIN_WORDS = frozenset("article body content entry main post story text".split())
 
 
@@ -86,6 +88,53 @@ def shown_tags(page: str) -> list[Tag]:
     return [*out, Tag(page[at:], "", False, "")]
 
 
+def _words(tag: Tag) -> set[str]:
+    """The words in the class, id and role of a start tag."""
+    return set() if tag.closing else {
+        w for m in _NAMES.finditer(tag.attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
+
+
+def wrappers(tags: list[Tag]) -> set[int]:
+    """The places in ``tags`` of the main elements, the page's own article and all groups around them.
+
+    The page's own article is the longest that is not named as a comment or the like. It has
+    to be longer than each block outside articles, as teasers are articles too.
+    """
+    around: dict[int, int] = {}
+    groups: list[tuple[int, str, int]] = []
+    found, articles = [], []
+    total = block_start = longest_outside = n_open = 0
+    for i, tag in enumerate([*tags, Tag("", "", True, "")]):
+        total += len(tag.text.strip())
+        if i < len(tags) and (not tag.name or tag.name in _INLINE):
+            continue
+        if not n_open:
+            longest_outside = max(longest_outside, total - block_start)
+        block_start = total
+        if tag.name in _GROUPS and not tag.closing:
+            around[i] = groups[-1][0] if groups else -1
+            groups.append((i, tag.name, total))
+            n_open += tag.name == "article"
+            if tag.name == "main":
+                found.append(i)
+        elif tag.name in _GROUPS or i == len(tags):
+            first = 0 if i == len(tags) else next((k for k in range(len(groups) - 1, -1, -1) if groups[k][1] == tag.name), len(groups))
+            for at, name, before in groups[first:]:
+                if name == "article":
+                    n_open -= 1
+                    if not _words(tags[at]) & _OTHERS_WORDS:
+                        articles.append((total - before, -at))
+            del groups[first:]
+    if articles and max(articles)[0] > longest_outside:
+        found.append(-max(articles)[1])
+    out: set[int] = set()
+    for i in found:
+        while i >= 0 and i not in out:
+            out.add(i)
+            i = around[i]
+    return out
+
+
 def blocks(page: bytes) -> list[Block]:
     """The text blocks of a page in order, with references decoded and white space joined."""
     out: list[Block] = []
@@ -103,7 +152,10 @@ def blocks(page: bytes) -> list[Block]:
         pieces.clear()
         n_linked = 0
 
-    for text, name, closing, attributes in shown_tags(page.decode("utf-8", "replace")):
+    tags = shown_tags(page.decode("utf-8", "replace"))
+    holders = wrappers(tags)
+    for i, tag in enumerate(tags):
+        text, name, closing, _ = tag
         pieces.append(text)
         if link:
             n_linked += len(text.split())
@@ -117,21 +169,22 @@ def blocks(page: bytes) -> list[Block]:
             continue
         flush()
         heading = name in ("h1", "h2", "h3", "h4", "h5", "h6") and not closing
-        named = set() if closing else {
-            w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-        alone_aside = bool(named & _ASIDE_WORDS)
+        named = _words(tag)
+        # Themes name what is around an article after what else is there, as in "has-sidebar".
+        telling = set() if name == "body" or i in holders else named & _OTHERS_WORDS if name == "article" else named
+        alone_aside = bool(telling & _ASIDE_WORDS)
         if name not in _GROUPS:
             continue
         link = link and not closing
         if closing:
-            for i in range(len(groups) - 1, -1, -1):
-                if groups[i][0] == name:
-                    del groups[i:]
+            for k in range(len(groups) - 1, -1, -1):
+                if groups[k][0] == name:
+                    del groups[k:]
                     break
         else:
             _, aside, main = groups[-1] if groups else ("", False, False)
             main = main or name in ("article", "main") or name != "body" and bool(named & _MAIN_WORDS)
-            page_header = (name == "header" or "header" in named) and not main
+            page_header = (name == "header" or "header" in telling) and not main
             groups.append((name, aside or alone_aside or page_header or name in _ASIDE, main))
     flush()
     return out
@@ -150,7 +203,8 @@ def labelled_pages(seed: int = 1, n: int = 240) -> Iterator[tuple[str, set[str]]
 
     Each page draws the container of its article, some with a telling name and some
     without, and a selection of the usual surroundings: menus, notices, adverts, related
-    links, forms, comments and footers.
+    links, forms, comments and footers. Some bodies and wrappers around article and main
+    elements are named after a sidebar, menu or the like.
     """
     rng = random.Random(seed)
     number = itertools.count()
@@ -173,13 +227,19 @@ def labelled_pages(seed: int = 1, n: int = 240) -> Iterator[tuple[str, set[str]]
         lambda: f"<div><a href='/x'>{text(3, 9)}</a> {text(1, 2)}</div>",
     ]
     holders = ["<article>{}</article>", "<main>{}</main>", "<div class='post-content'>{}</div>", "<div>{}</div>", "<section>{}</section>"]
+    themes = ["has-sidebar", "content-sidebar-wrap", "with-menu", "cookie-banner-shown", "search-enabled"]
     for _ in range(n):
         title, paragraphs = text(2, 12), [text(1, 120) if rng.random() < 0.8 else text(1, 6) for _ in range(rng.randint(2, 9))]
         article = f"<h1>{title}</h1>" + "".join(
             f"<p>{p}</p>" + (rng.choice(anywhere)() if rng.random() < 0.15 else "") for p in paragraphs)
         before = "".join(rng.choice(around)() for _ in range(rng.randint(0, 4)))
         after = "".join(rng.choice(around)() for _ in range(rng.randint(0, 4)))
-        yield f"<html><body>{before}{rng.choice(holders).format(article)}{after}</body></html>", {title, *paragraphs}
+        holder = rng.choice(holders)
+        content = f"{before}{holder.format(article)}{after}"
+        if holder.startswith(("<article", "<main")) and rng.random() < 0.3:
+            content = f"<div class='{rng.choice(themes)}'>{content}</div>"
+        body = f"<body class='{rng.choice(themes)}'>" if rng.random() < 0.2 else "<body>"
+        yield f"<html>{body}{content}</body></html>", {title, *paragraphs}
 
 
 def train_tree(spark: SparkSession, depth: int = 6) -> tuple:
