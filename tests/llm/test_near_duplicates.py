@@ -58,6 +58,13 @@ def test_rows_without_id_repeated_rows_and_empty_table(spark):
     assert near_duplicates(documents(spark).where("doc_id = 3")).collect()[0].kept
 
 
+def test_repeated_id_with_a_null_text(spark):
+    text = prose(1, 50)
+    docs = spark.createDataFrame([(5, text), (5, None), (6, text + " end")], "doc_id bigint, text string")
+    got = sorted((r.doc_id, r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs).collect())
+    assert got == [(5, 0, 5, True), (5, 46, 5, True), (6, 47, 5, False)]
+
+
 def test_signatures_estimate_similarity():
     rng = np.random.default_rng(3)
     for n in (5, 40, 800):

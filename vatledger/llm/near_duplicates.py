@@ -157,7 +157,7 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     last = None
     for batch in batches:
-        for work, doc_id, shingles in zip(batch["work"], batch["doc_id"], shingle_sets(list(batch["text"]))):
+        for work, doc_id, shingles in zip(batch["work"], batch["doc_id"], shingle_sets([t or b"" for t in batch["text"]])):
             if work != last and held >= COMPARED_SHINGLES:
                 yield found(len(ids))
                 ids, sets, held = [], [], 0
