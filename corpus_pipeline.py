@@ -13,7 +13,7 @@ from vatledger.llm.mixing import mix_sources
 from vatledger.llm.near_duplicates import near_duplicates
 from vatledger.llm.packing import pack_documents
 from vatledger.llm.quality_rules import quality_rules
-from vatledger.session import work_root
+from vatledger.session import materialize, work_root
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,9 +27,14 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One row of one document of each group of near duplicates."""
+    judged = materialize(
+        near_duplicates(docs).groupBy(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"))
+        .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows")).where("not kept or n_rows > 1"))
+    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_hash"))
+    repeated = docs.join(judged.where("kept"), same, "left_semi").withColumn("_text_hash", F.xxhash64("text"))
+    return docs.join(judged, same, "left_anti").unionByName(
+        repeated.dropDuplicates(["doc_id", "_text_hash"]).select(*docs.columns))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

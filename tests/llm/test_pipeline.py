@@ -1,7 +1,7 @@
 import os
 
 import corpus_pipeline
-from tests.llm.corpus import documents, prose, rows
+from tests.llm.corpus import SCHEMA, documents, prose, rows
 
 
 def test_runs_all_stages_and_each_takes_effect(spark, work_dir):
@@ -23,6 +23,14 @@ def test_runs_all_stages_and_each_takes_effect(spark, work_dir):
     assert {r.doc_id for r in packed.collect()} == kept[3]
 
 
+def test_near_duplicates_with_repeated_missing_and_reused_ids(spark):
+    a, b, c = prose(1, 60), prose(2, 60), prose(3, 60)
+    table = [(1, a), (1, a), (None, a), (7, a + " end"), (7, b), (7, c), (8, c + " end"), (None, None), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in table], SCHEMA)
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in got) == sorted([(1, a), (7, b), (7, c), (0, "")])
+
+
 def test_empty_table(spark, work_dir):
     documents(spark).where("false").write.parquet(os.path.join(work_dir, "documents.parquet"))
     assert corpus_pipeline.run(spark, work_dir).count() == 0

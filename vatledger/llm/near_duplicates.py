@@ -95,10 +95,10 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands.append(band)
         ends = np.cumsum([0] + [len(b) for b in bands]).astype(np.int32)
         yield pa.RecordBatch.from_arrays([
-            batch.column("doc_id"), pa.array(sizes, pa.int64()),
+            batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()),
             pa.array(np.array(sums, np.uint64).view(np.int64)), pa.array(np.array(xors, np.uint64).view(np.int64)),
             pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(bands).view(np.int64))),
-        ], names=["doc_id", "n_shingles", "set_sum", "set_xor", "bands"])
+        ], names=["doc_id", "text_hash", "n_shingles", "set_sum", "set_xor", "bands"])
 
 
 def confirmed_links(ids: np.ndarray, sets: list[np.ndarray]) -> tuple[list[int], list[int]]:
@@ -157,12 +157,12 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     last = None
     for batch in batches:
-        for work, doc_id, shingles in zip(batch["work"], batch["doc_id"], shingle_sets([t or b"" for t in batch["text"]])):
+        for work, node, shingles in zip(batch["work"], batch["node"], shingle_sets([t or b"" for t in batch["text"]])):
             if work != last and held >= COMPARED_SHINGLES:
                 yield found(len(ids))
                 ids, sets, held = [], [], 0
             last = work
-            ids.append(doc_id)
+            ids.append(node)
             sets.append(shingles)
             held += len(shingles)
     if ids:
@@ -170,11 +170,12 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs(doc_id, text)``: ``doc_id, n_shingles, component_id, kept``.
+    """Per row of ``docs(doc_id, text)``: ``doc_id, text_hash, n_shingles, component_id, kept``.
 
     ``component_id`` is the smallest ``doc_id`` that links lead to, the document's own
-    included; ``kept`` marks the one document of each group to keep. Other columns of
-    ``docs`` are ignored.
+    included; ``kept`` marks the one document of each group to keep. A document is known by
+    its id and its text, of which ``text_hash`` is the ``xxhash64``, so an id that stands for
+    several texts gives each its own result. Other columns of ``docs`` are ignored.
 
     - Documents with equal sets count as one from the start, so a group of copies costs
       one comparison however large it is.
@@ -186,29 +187,35 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
       is kept only if no row of the group has an id.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"),
+                        F.col("text").cast("binary").alias("text"))
+    node = F.when(F.col("n_shingles") > 0, F.xxhash64("n_shingles", "set_sum", "set_xor"))
     signed = materialize(texts.mapInArrow(
-        _sign, "doc_id bigint, n_shingles bigint, set_sum bigint, set_xor bigint, bands array<bigint>"))
-    same_set = ["n_shingles", "set_sum", "set_xor"]
-    first = signed.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("first_id"))
-    members = signed.drop("bands").join(first, same_set, "left")
-
-    distinct = signed.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    banded = distinct.select("doc_id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("most")).where("b < most")
+        _sign, "doc_id bigint, text_hash bigint, n_shingles bigint, set_sum bigint, set_xor bigint, bands array<bigint>"
+    ).select("doc_id", "text_hash", "n_shingles", node.alias("node"), "bands"))
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    first = materialize(signed.where("node is not null").groupBy("node", "n_shingles").agg(F.min(row).alias("first")))
+
+    with_id = first.where("not first.no_id").select("node", "n_shingles", "first.doc_id", "first.text_hash")
+    banded = signed.join(with_id, ["node", "doc_id", "text_hash"], "left_semi").select("node", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.min("node").alias("b"), F.max("node").alias("most")).where("b < most")
     clusters = materialize(components(
-        banded.join(shared, "band").select(F.col("doc_id").alias("a"), "b"))).toDF("doc_id", "cluster")
+        banded.join(shared, "band").select(F.col("node").alias("a"), "b")).toDF("node", "cluster").join(with_id, "node"))
 
-    sizes = clusters.join(signed.select("doc_id", "n_shingles").distinct(), "doc_id").groupBy("cluster").agg(
-        F.ceil(F.sum("n_shingles") / COMPARED_SHINGLES).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    sizes = clusters.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / COMPARED_SHINGLES).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     others = F.expr("filter(sequence(0, greatest(blocks - 1, 0)), i -> i <> block or blocks = 1)")
     work = (clusters.join(sizes, "cluster").withColumn("block", block).withColumn("other", F.explode(others))
-            .select("doc_id", F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other")).alias("work")))
-    links = texts.join(work, "doc_id").repartition(
+            .select("node", "doc_id", "text_hash",
+                    F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other")).alias("work")))
+    links = texts.join(work, ["doc_id", "text_hash"]).select("node", "text", "work").repartition(
         int(spark.conf.get("spark.sql.shuffle.partitions")), "work").sortWithinPartitions("work").mapInPandas(
         _compare, "a bigint, b bigint")
-    groups = components(links).toDF("first_id", "component_id")
-    return members.join(groups, "first_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "first_id", "doc_id").alias("component_id")
-    ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    groups = materialize(components(links).toDF("node", "component").join(first, "node"))
+    chosen = groups.groupBy("component").agg(F.min("first").alias("chosen"))
+    chosen = first.join(groups.join(chosen, "component").select("node", "chosen"), "node", "left").select(
+        "node", F.coalesce("chosen", "first").alias("chosen"))
+    return signed.drop("bands").join(chosen, "node", "left").select(
+        "doc_id", "text_hash", "n_shingles",
+        F.when(F.col("chosen").isNull(), F.col("doc_id")).otherwise(F.col("chosen.doc_id")).alias("component_id"),
+        (F.col("chosen").isNull() | F.col("chosen").eqNullSafe(row)).alias("kept"))

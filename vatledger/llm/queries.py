@@ -30,7 +30,7 @@ def line_dedup(spark: SparkSession, path: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, path: str) -> DataFrame:
     """Per document: its group of near duplicates and whether it is the one to keep."""
-    return near_duplicates(_table(spark, path, "documents"))
+    return near_duplicates(_table(spark, path, "documents")).drop("text_hash")
 
 
 def source_mix(spark: SparkSession, path: str) -> DataFrame:
