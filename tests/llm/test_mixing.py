@@ -43,6 +43,14 @@ def test_targets_and_taken_words(spark, table):
         assert abs(words_taken - target[source]) <= longest[source]
 
 
+def test_long_documents_are_included_more_often(spark):
+    table = [(i, prose(i, 10 if i % 2 else 40), "en", "ab"[i % 4 // 2], 0) for i in range(4000)]
+    got = [r for r in mix_sources(spark.createDataFrame(table, SCHEMA)).collect() if r.source == "b"]
+    share = {size: sum(r.copies for r in got if r.size == size) / 1000 for size in (10, 40)}
+    odds = {size: p / (1 - p) for size, p in share.items()}
+    assert 3 < odds[40] / odds[10] < 5.3
+
+
 def test_reruns_and_partitioning_do_not_matter(spark):
     docs = spark.createDataFrame(many(500), SCHEMA)
     copies = lambda df: {r.doc_id: r.copies for r in mix_sources(df).collect()}

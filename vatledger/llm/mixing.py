@@ -38,7 +38,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS,
     return (
         limited.withColumn("share", share)
         .withColumn("target", F.coalesce(F.least("limit", level * F.col("weight")), F.col("limit")))
-        .select("source", "source_size", "target")
+        .select(*sizes.columns, "target")
     )
 
 
@@ -49,12 +49,14 @@ def _draw(seed: int) -> Column:
 
 
 def _rank() -> Column:
-    """The odds of the draw u divided by the odds of the inclusion probability p.
+    """The odds of the draw u divided by the odds of the document's inclusion probability.
 
-    The ratio r is given as r / (1 + r), which lies between 0 and 1.
+    These are the odds of its source's p times its size over the source's mean size. The
+    ratio r is given as r / (1 + r), which lies between 0 and 1.
     """
-    drawn, included = F.col("u") * (1 - F.col("p")), (1 - F.col("u")) * F.col("p")
-    return F.when(F.col("p") > 0, drawn / (drawn + included)).otherwise(1.0)
+    drawn = F.col("u") * (1 - F.col("p"))
+    included = (1 - F.col("u")) * F.col("p") * F.col("size") / F.col("mean_size")
+    return F.when((F.col("p") > 0) & (F.col("size") > 0), drawn / (drawn + included)).otherwise(1.0)
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, max_repeats: int = MAX_REPEATS,
@@ -65,10 +67,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, max_
     these names; the mix takes ``copies * size`` words of a document.
 
     A source whose target is 2.3 times its size takes two whole copies of each document
-    for certain. The remaining 0.3 is the documents' inclusion probability p in a Pareto
-    order sample: each draws a uniform number u from a hash of its id, text and ``seed``,
-    documents rank by the odds of u divided by the odds of p, and the first in rank get
-    one more copy until the target is met as closely as whole documents allow.
+    for certain. The remaining 0.3 is met by a Pareto order sample in which the odds of a
+    document's inclusion are in proportion to its size: each draws a uniform number u from a
+    hash of its id, text and ``seed``, documents rank by the odds of u divided by the odds of
+    their inclusion, and the first in rank get one more copy until the target is met as
+    closely as whole documents allow.
 
     Ranks are not sorted per source, as one source may hold a third of all documents:
     sizes are summed over 4,096 bins of rank, and only the bin in which the target is
@@ -80,7 +83,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, max_
     docs = docs.drop("size", "source_size", "target", "copies")
     sized = docs.withColumns({"size": n_words(F.col("text")), "u": _draw(seed)})
     drawn = materialize(sized.select("source", "size", "u"))
-    sizes = source_targets(drawn.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats)
+    sizes = source_targets(drawn.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.avg("size").alias("mean_size")), weights, max_repeats)
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     sizes = materialize(
         sizes.withColumns({"whole": F.floor(ratio), "p": ratio - F.floor(ratio)})
