@@ -3,7 +3,7 @@ from collections import defaultdict
 import pytest
 
 from tests.llm.corpus import SCHEMA, ascii_lower, documents, rows
-from vatledger.llm.line_dedup import drop_common_lines
+from vatledger.llm.line_dedup import drop_common_lines, dropped_lines
 
 
 def expected(table, least):
@@ -41,3 +41,9 @@ def test_repeated_rows_count_once_and_clashing_columns_are_replaced(spark):
 
 def test_empty_table(spark):
     assert drop_common_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_first_occurrences_are_read_off_the_sorted_range_partitions(spark):
+    plan = dropped_lines(documents(spark))._jdf.queryExecution().executedPlan().toString()
+    after_ranges = plan[:plan.index("rangepartitioning")]
+    assert "row_number" in after_ranges and after_ranges[after_ranges.index("row_number"):].count("Exchange") == 1

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vatledger.llm.text_columns import ascii_lower
@@ -25,7 +25,8 @@ def dropped_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFr
     the dropped lines of the block; blocks and documents that lose nothing are absent, so
     the result is small next to the texts.
 
-    Only hashes of lines are shuffled. They are range-partitioned by hash and document:
+    Only hashes of lines are shuffled. They are range-partitioned by hash and document and
+    sorted by these and the position, so a document's first line with a key is read off in order:
     a line that a third of all documents share is spread over many tasks, each of which
     sends on one count per key. A document is known by its id and its text, so rows that
     repeat a document count once, and rows without ``doc_id`` still count by their text.
@@ -37,8 +38,9 @@ def dropped_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFr
         .select(F.xxhash64("key").alias("key"), F.hash("key").alias("check"), "doc_id", "text_hash", "pos"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_document = ["key", "check", "doc_id", "text_hash"]
-    first = hashed.repartitionByRange(parts, *in_document).groupBy(*in_document).agg(F.min("pos").alias("first_pos"))
-    frequent = first.groupBy("key", "check").agg(F.count("first_pos").alias("n")).where(F.col("n") >= min_documents)
+    occurrence = F.row_number().over(Window.partitionBy(*in_document).orderBy("pos"))
+    first = hashed.repartitionByRange(parts, *in_document).withColumn("occurrence", occurrence).where("occurrence = 1")
+    frequent = first.groupBy("key", "check").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents)
     block = F.floor(F.col("pos") / WORD_BITS).cast("int")
     return (
         hashed.join(frequent, ["key", "check"], "left_semi")
