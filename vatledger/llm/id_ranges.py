@@ -18,12 +18,12 @@ def _choose(value: Column, bounds: list[int], results: list[Column]) -> Column:
         _choose(value, bounds[half + 1:], results[half + 1:]))
 
 
-def id_range(docs: DataFrame, ranges: int) -> Column:
+def id_range(docs: DataFrame, ranges: int, without_id: Column | None = None) -> Column:
     """The number of the range that a row's ``doc_id`` lies in: 0 to about ``ranges``, ascending.
 
     At most 256 quantiles of the ids are fetched. If more ranges are wanted, the ids between
-    two quantiles are divided evenly. Rows without ``doc_id`` are dealt by a hash of their
-    text to ranges of their own after all others.
+    two quantiles are divided evenly. Rows without ``doc_id`` are dealt by the hash
+    ``without_id``, by default that of their text, to ranges of their own after all others.
     """
     intervals = max(1, min(ranges, MAX_BOUNDS))
     ids = docs.select(F.col("doc_id").cast("bigint").alias("doc_id")).where("doc_id is not null")
@@ -39,4 +39,5 @@ def id_range(docs: DataFrame, ranges: int) -> Column:
                  for i, (low, high) in enumerate(zip(lows, highs))]
         number = _choose(value, lows[1:], parts).cast("bigint")
     last = 2 * ranges + MAX_BOUNDS
-    return F.when(value.isNotNull(), number).otherwise(last + F.pmod(F.xxhash64("text"), F.lit(max(1, ranges))))
+    return F.when(value.isNotNull(), number).otherwise(
+        last + F.pmod(F.xxhash64("text") if without_id is None else without_id, F.lit(max(1, ranges))))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vatledger.llm.credentials import credential_report
+from vatledger.llm.filter_audit import document_failures, filter_interactions
 from vatledger.llm.html_text import extract_text
 from vatledger.llm.line_dedup import drop_common_lines
 from vatledger.llm.mixing import mix_sources
@@ -70,3 +71,9 @@ def document_tokens(spark: SparkSession, path: str, vocabulary: str | None = Non
     """Per document: its number of tokens under ``vocabulary``, by default the multilingual one of TOKENIZER_DIR."""
     vocabulary = vocabulary or "file://" + os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     return token_counts(_table(spark, path, "documents").select("doc_id", "text"), vocabulary).drop("text")
+
+
+def filter_audit(spark: SparkSession, path: str) -> DataFrame:
+    """Per language, order of five filters and step: what the step removes, and what other filters remove too."""
+    failures = document_failures(_table(spark, path, "documents"), _table(spark, path, "labels"))
+    return filter_interactions(failures, "ABCDE", ["good", "toxic"])
