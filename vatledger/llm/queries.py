@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from vatledger.llm.packing import pack_documents
 from vatledger.llm.quality_rules import quality_rules as judge_quality
 from vatledger.llm.substring_dedup import remove_repeats
 from vatledger.llm.token_counts import token_counts
+from vatledger.llm.vector_codes import vector_codes
+from vatledger.session import materialize
 
 
 def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -77,3 +80,13 @@ def filter_audit(spark: SparkSession, path: str) -> DataFrame:
     """Per language, order of five filters and step: what the step removes, and what other filters remove too."""
     failures = document_failures(_table(spark, path, "documents"), _table(spark, path, "labels"))
     return filter_interactions(failures, "ABCDE", ["good", "toxic"])
+
+
+def compressed_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """Per vector: its code, the error of its code, and that of all vectors with its label."""
+    codes, codebooks = vector_codes(_table(spark, path, "embeddings"))
+    codes = materialize(codes)
+    of_label = codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(of_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", "code", "error", "label_error",
+        F.lit(hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()).alias("codebooks_sha256"))
