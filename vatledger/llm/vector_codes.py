@@ -86,7 +86,8 @@ def nearest(points: Tree, entries: Tree) -> tuple[np.ndarray, np.ndarray, np.nda
         settle = final & ~whole & points.leaf[nodes]
         for node, at, n in zip(nodes[settle], first[settle], length[settle]):
             inside = points.points[points.start[node]:points.end[node]]
-            left = np.concatenate([np.arange(entries.start[i], entries.end[i]) for i in e[at:at + n]])
+            sizes = entries.end[e[at:at + n]] - entries.start[e[at:at + n]]
+            left = np.arange(sizes.sum()) + np.repeat(entries.start[e[at:at + n]] - np.cumsum(sizes) + sizes, sizes)
             left = left[np.argsort(entries.order[left])]
             chosen = entries.order[left[np.argmin(norms[left] - 2 * (inside @ entries.points[left].T), 1)]]
             codes[points.start[node]:points.end[node]] = chosen
