@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from vatledger.llm.credentials import credential_report
 from vatledger.llm.filter_audit import document_failures, filter_interactions
 from vatledger.llm.html_text import extract_text
+from vatledger.llm.language_model import model_scores
 from vatledger.llm.line_dedup import drop_common_lines
 from vatledger.llm.mixing import mix_sources
 from vatledger.llm.near_duplicates import near_duplicates
@@ -90,3 +91,10 @@ def compressed_vectors(spark: SparkSession, path: str) -> DataFrame:
     return codes.join(of_label, F.col("label").eqNullSafe(F.col("_label"))).select(
         "vec_id", "code", "error", "label_error",
         F.lit(hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def text_probabilities(spark: SparkSession, path: str) -> DataFrame:
+    """Per document: its log10 probability under a model of four fifths of the documents, chosen by a hash of the id."""
+    fifth = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5))
+    return model_scores(_table(spark, path, "documents"), held_out=fifth == 1).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
