@@ -2,21 +2,56 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vatledger.llm.text_columns import ascii_lower, words
 from vatledger.llm.words import chunks, window_hashes, word_hashes
 
 BLOCK_BYTES = 4_000_000
 BLOCKS_PER_SHARE = 2
+MOST_WORDS = 2_000_000   # distinct words that a task holds before it sends them
 UNSEEN = 0.5         # what every word's count is raised by, that of an unknown word included
 BACKOFF_COUNT = 300.0
 
 _BOUNDARY = np.uint64(0x5DEECE66D5DEECE6)   # ends every text and stands before its first word; words have odd hashes
-_MESSAGE = "share bigint, block bigint, hashes binary, counts binary"
+_MESSAGE = "share bigint, block bigint, n bigint, hashes binary, counts binary"
+
+
+def pack(values: np.ndarray) -> bytes:
+    """64-bit values as bytes, all first bytes before all second ones and so on, which small values make short."""
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T), "zstd", asbytes=True)
+
+
+def unpack(data: bytes, n: int) -> np.ndarray:
+    """The ``n`` unsigned values that :func:`pack` was given."""
+    planes = np.frombuffer(pa.decompress(data, 8 * n, "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view(np.uint64).ravel()
+
+
+def _messages(block: int, hashes: np.ndarray, counts: np.ndarray, shares: int) -> pa.Table:
+    """Sorted ``hashes`` with their counts, dealt to ``shares`` by value; each message has one hash at least."""
+    share = (hashes >> np.uint64(32)) * np.uint64(shares) >> np.uint64(32)
+    present, first = np.unique(share, return_index=True)
+    sent = [(len(h), pack(np.diff(h, prepend=np.uint64(0))), pack(c))
+            for h, c in zip(np.split(hashes, first[1:]), np.split(counts, first[1:])) if len(h)]
+    return pa.table({
+        "share": pa.array(present.astype(np.int64)), "block": pa.array([block] * len(sent), pa.int64()),
+        "n": pa.array([m[0] for m in sent], pa.int64()), "hashes": pa.array([m[1] for m in sent], pa.binary()),
+        "counts": pa.array([m[2] for m in sent], pa.binary())})
+
+
+def _sums(messages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Per distinct hash of some messages its sum of counts, and the number of every message's hashes among these."""
+    rows = messages.select(["n", "hashes", "counts"]).to_pylist()
+    hashes = np.concatenate([np.cumsum(unpack(r["hashes"], r["n"])) for r in rows])
+    distinct, number = np.unique(hashes, return_inverse=True)
+    total = np.zeros(len(distinct), np.int64)
+    np.add.at(total, number, np.concatenate([unpack(r["counts"], r["n"]) for r in rows]).view(np.int64))
+    return total, number
 
 
 class _Block:
@@ -100,15 +135,38 @@ class Automaton:
 
 
 def _add_counts(messages: pa.Table) -> pa.Table:
-    """Each message's sequences with their counts over all blocks, in the order sent."""
-    hashes = [np.frombuffer(h, np.uint64) for h in messages.column("hashes").to_pylist()]
-    counts = np.concatenate([np.frombuffer(c, np.int64) for c in messages.column("counts").to_pylist()])
-    distinct, number = np.unique(np.concatenate(hashes), return_inverse=True)
-    total = np.zeros(len(distinct), np.int64)
-    np.add.at(total, number, counts)
+    """The messages with the counts over all blocks in place of their own, and without the hashes."""
+    total, number = _sums(messages)
+    ends = np.cumsum(messages.column("n").to_pylist())[:-1]
     return pa.table({
-        "share": messages.column("share"), "block": messages.column("block"), "hashes": pa.array([b""] * len(hashes), pa.binary()),
-        "counts": pa.array([c.tobytes() for c in np.split(total[number], np.cumsum([len(h) for h in hashes])[:-1])], pa.binary())})
+        "share": messages.column("share"), "block": messages.column("block"), "n": messages.column("n"),
+        "hashes": pa.array([b""] * messages.num_rows, pa.binary()),
+        "counts": pa.array([pack(c) for c in np.split(total[number], ends)], pa.binary())})
+
+
+def vocabulary(docs: DataFrame, shares: int) -> tuple[int, int]:
+    """How many words the texts of ``docs(text binary)`` have, and how many distinct ones."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+        for batch in batches:
+            texts = [t or b"" for t in batch.column("text").to_pylist()]
+            for part in chunks(map(len, texts)):
+                new, n = np.unique(word_hashes(texts[part], fold_case=True)[0], return_counts=True)
+                seen, number = np.unique(np.concatenate([seen, new]), return_inverse=True)
+                counts = np.bincount(number, np.concatenate([counts, n]), len(seen)).astype(np.int64)
+                if len(seen) > MOST_WORDS:
+                    yield from _messages(0, seen, counts, shares).to_batches()
+                    seen, counts = seen[:0], counts[:0]
+        yield from _messages(0, seen, counts, shares).to_batches()
+
+    def count(messages: pa.Table) -> pa.Table:
+        total, _ = _sums(messages)
+        return pa.table({"words": pa.array([int(total.sum())]), "distinct": pa.array([len(total)])})
+
+    found = docs.select("text").mapInArrow(send, _MESSAGE).groupBy("share").applyInArrow(count, "words bigint, distinct bigint")
+    row = found.agg(F.sum("words"), F.sum("distinct")).first()
+    return row[0] or 0, row[1] or 0
 
 
 def model_scores(docs: DataFrame, held_out: Column, order: int = 2, backoff: float = BACKOFF_COUNT) -> DataFrame:
@@ -133,30 +191,24 @@ def model_scores(docs: DataFrame, held_out: Column, order: int = 2, backoff: flo
     A null or blank text is one end. A null ``held_out`` counts as false. Repeated rows each
     count and get equal scores.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"),
+                       F.coalesce(held_out, F.lit(False)).alias("held_out"))
     size = docs.agg(F.sum(F.octet_length("text")).alias("bytes"), F.count_if(~F.col("held_out")).alias("learned")).first()
-    word_counts = docs.where("not held_out").select(F.explode(words(ascii_lower(F.col("text")))).alias("word")).groupBy("word").count()
-    vocabulary = word_counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
-    train_tokens, distinct = vocabulary.tokens + size.learned, vocabulary.words + (size.learned > 0)
-    total = train_tokens + UNSEEN * (distinct + 1)
     blocks = (size.bytes or 0) // BLOCK_BYTES + 1
     shares = blocks // BLOCKS_PER_SHARE + 1
-    by_block = docs.select("doc_id", F.col("text").cast("binary").alias("text"), "held_out",
-                           F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block")).groupBy("block")
+    train_words, distinct = vocabulary(docs.where("not held_out"), shares)
+    train_tokens = train_words + size.learned   # each text has an end too
+    total = train_tokens + UNSEEN * (distinct + (size.learned > 0) + 1)
+    by_block = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))).groupBy("block")
 
     def send(key: tuple, table: pa.Table) -> pa.Table:
         block = _Block(table, order)
-        counts = block.counts()
-        share = (block.grams >> np.uint64(32)) * np.uint64(shares) >> np.uint64(32)
-        shares_here, first = np.unique(share, return_index=True)
-        return pa.table({
-            "share": pa.array(shares_here.astype(np.int64)), "block": pa.array([key[0].as_py()] * len(first), pa.int64()),
-            "hashes": pa.array([h.tobytes() for h in np.split(block.grams, first[1:])], pa.binary()),
-            "counts": pa.array([c.tobytes() for c in np.split(counts, first[1:])], pa.binary())})
+        return _messages(key[0].as_py(), block.grams, block.counts(), shares)
 
     def read(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
         block = _Block(table, order)
-        counts = np.frombuffer(b"".join(replies.sort_by("share").column("counts").to_pylist()), np.int64)
+        replies = replies.sort_by("share").select(["n", "counts"]).to_pylist()
+        counts = np.concatenate([unpack(r["counts"], r["n"]) for r in replies]).view(np.int64)
         automaton = Automaton(block, counts, total, backoff)
         tokens, seen = block.number[0, 1:], counts[block.number[0, 1:]]
         starts = block.ends[:-1]
