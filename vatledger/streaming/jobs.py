@@ -15,39 +15,45 @@ import datetime as dt
 import os
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vatledger.functions.bands import UNBANDED_ORD, band_code_of, band_label_of
-from vatledger.functions.columns import period_start
-from vatledger.operators.audit import detail_rows, line_rate_totals
+from vatledger.functions.columns import SALES_INVOICE, period_start
+from vatledger.operators.audit import detail_rows, line_rate_facts, line_rate_totals
 from vatledger.operators.bands import classify_bands
 from vatledger.operators.flags import invoice_flags
 from vatledger.operators.invoices import SIDES, normalize_invoices, normalize_side
 from vatledger.operators.lines import line_asset_flags
-from vatledger.operators.maintenance import valid_changes
+from vatledger.operators.maintenance import latest_changes
 from vatledger.session import location_digest, work_root
 from vatledger.sources import schemas
 from vatledger.sources.ledger import Ledger, table_path
 from vatledger.sources.publish import publish
 from vatledger.sources.schemas import MONEY_SUM
+from vatledger.streaming.parted import SEED, PartedTable
 from vatledger.streaming.state import VersionedTable
 
 AMOUNTS = ("net_amount", "tax_amount", "gross_amount")
 # Layout version of the stored stream state; a new layout starts from fresh state.
-STATE_FORMAT = "state-v1"
+STATE_FORMAT = "state-v2"
 SUMS_SCHEMA_FIELDS = [
     T.StructField("band_ord", T.IntegerType()),
     T.StructField("rows", T.LongType()),
     *[T.StructField(a, MONEY_SUM) for a in AMOUNTS],
 ]
-LATEST_CHANGE_SCHEMA = T.StructType([
+RESTATED_SCHEMA = T.StructType([
     T.StructField("name", T.StringType()),
-    T.StructField("new_flag", T.IntegerType()),
+    T.StructField("docstatus", T.IntegerType()),
+    T.StructField("posting_date", T.DateType()),
+    T.StructField("stored_flag", T.IntegerType()),
+    T.StructField("is_bad_debt_cf", T.IntegerType()),
     T.StructField("last_change_seq", T.LongType()),
     T.StructField("last_changed_at", T.TimestampNTZType()),
 ])
+# Parts of the keyed stream tables: enough that a part of a full-size ledger is about a file.
+STATE_PARTS = 32
 
 
 def stream_root(spark: SparkSession, name: str, source: str, work_dir: str | None = None) -> str:
@@ -207,43 +213,148 @@ def box_totals_by_period_stream(spark: SparkSession, path: str, sources: dict[st
 
 # --- bad-debt flags kept current from a stream of changes --------------------------
 
+def restated_table(spark: SparkSession, root: str, parts: int = STATE_PARTS) -> PartedTable:
+    """The restated table of the consumer that works below ``root``."""
+    return PartedTable(spark, os.path.join(root, "restated"), RESTATED_SCHEMA, ["name"], parts)
+
+
 def bad_debt_restatement_stream(spark: SparkSession, path: str, source: str | None = None,
                                 files_per_batch: int | None = None,
                                 stop_after_batches: int | None = None,
-                                work_dir: str | None = None) -> DataFrame:
+                                work_dir: str | None = None, parts: int = STATE_PARTS) -> DataFrame:
     """Every sales invoice's latest bad-debt flag, kept current from the change log stream.
 
-    Each run ends by writing the restated table from the changes seen so far and returns it.
-
-    The state holds one row per changed invoice: its change with the greatest
-    change_seq seen so far, so a repeated or late change never overrides a newer one.
+    The restated table is written once with the stored flags and then kept current: each
+    batch upserts its changes into the parts of the table that hold the changed invoices.
+    A row keeps the greatest change_seq applied to it, so a repeated or late change never
+    overrides a newer one. Changes without a value or for unknown invoices have no effect.
+    ``parts`` can't change once a consumer has started.
     """
     source = source or table_stream_location(path, "bad_debt_change")
     root = stream_root(spark, "bad_debt_restatement", source, work_dir)
-    ledger = Ledger.load(spark, path)
-    sales = ledger.sales_invoice
-    table = VersionedTable(spark, os.path.join(root, "latest"), LATEST_CHANGE_SCHEMA)
+    table = restated_table(spark, root, parts)
+    if not table.newest():
+        sales = Ledger.load(spark, path).sales_invoice.select(
+            "name", "docstatus", "posting_date", F.col("is_bad_debt_cf").alias("stored_flag"), "is_bad_debt_cf",
+            F.lit(None).cast("bigint").alias("last_change_seq"), F.lit(None).cast("timestamp_ntz").alias("last_changed_at"))
+        table.write(sales, SEED, table.parts_of(sales))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        valid = valid_changes(sales, batch).select(
-            "name", F.col("is_bad_debt_cf").alias("new_flag"),
-            F.col("change_seq").alias("last_change_seq"), F.col("changed_at").alias("last_changed_at"))
-        both = table.read(before=batch_id).unionByName(valid)
-        latest = both.groupBy("name").agg(
-            F.max_by(F.struct(*LATEST_CHANGE_SCHEMA.fieldNames()), "last_change_seq").alias("_l")
-        ).select("_l.*")
-        table.write(latest, batch_id)
+        latest = latest_changes(batch.where("is_bad_debt_cf is not null")).select(
+            "name", "new_flag", F.col("last_change_seq").alias("new_seq"), F.col("last_changed_at").alias("new_time"))
+        known = table.newest(batch_id)
+        touched = [part for part in table.parts_of(latest) if part in known]
+        newer = F.col("new_seq") > F.coalesce("last_change_seq", F.lit(-(1 << 63)))
+        table.write(table.read(batch_id, touched).join(latest, "name", "left").select(
+            "name", "docstatus", "posting_date", "stored_flag",
+            F.when(newer, F.col("new_flag")).otherwise(F.col("is_bad_debt_cf")).alias("is_bad_debt_cf"),
+            F.when(newer, F.col("new_seq")).otherwise(F.col("last_change_seq")).alias("last_change_seq"),
+            F.when(newer, F.col("new_time")).otherwise(F.col("last_changed_at")).alias("last_changed_at"),
+        ), batch_id, touched)
 
     _run(_read_stream(spark, source, schemas.BAD_DEBT_CHANGE, files_per_batch), root, handle,
          stop_after_batches)
-    latest = table.read()
-    restated = sales.select("name", "docstatus", "posting_date",
-                            F.col("is_bad_debt_cf").alias("stored_flag")).join(latest, "name", "left")
-    flag = F.when(F.col("last_change_seq").isNotNull(), F.col("new_flag")).otherwise(F.col("stored_flag"))
-    return publish(restated.select(
-        "name", "docstatus", "posting_date", "stored_flag", flag.alias("is_bad_debt_cf"),
-        "last_change_seq", "last_changed_at",
-        (~flag.eqNullSafe(F.col("stored_flag"))).alias("changed")), os.path.join(root, "restated"))
+    return table.read().withColumn("changed", ~F.col("is_bad_debt_cf").eqNullSafe(F.col("stored_flag")))
+
+
+# --- box figures that follow corrections --------------------------------------------
+
+BOX_SUMS = T.ArrayType(T.StructType([
+    T.StructField("company", T.StringType()), T.StructField("period_start", T.DateType()), *SUMS_SCHEMA_FIELDS]))
+INVOICE_FIELDS = ["docstatus", "company", "posting_date", "is_overseas_cf", "is_bad_debt_cf", "modified"]
+CORRECTED_SCHEMA = T.StructType([
+    T.StructField("voucher_type", T.StringType()), T.StructField("voucher_no", T.StringType()),
+    T.StructField("docstatus", T.IntegerType()), T.StructField("company", T.StringType()),
+    T.StructField("posting_date", T.DateType()), T.StructField("is_overseas_cf", T.IntegerType()),
+    T.StructField("is_bad_debt_cf", T.IntegerType()), T.StructField("modified", T.TimestampNTZType()),
+    T.StructField("change_seq", T.LongType()), T.StructField("new_flag", T.IntegerType()),
+    T.StructField("boxes", BOX_SUMS)])
+
+
+def _boxed(invoices: DataFrame, facts: DataFrame) -> DataFrame:
+    """``invoices`` with ``boxes``, what each adds to the totals: nothing unless submitted."""
+    restated = F.when(F.col("change_seq").isNotNull(), F.col("new_flag")).otherwise(F.col("is_bad_debt_cf"))
+    rows = invoices.where("docstatus = 1").select(
+        "voucher_type", "voucher_no", "company", period_start().alias("period_start"), "is_overseas_cf", restated.alias("_bad"))
+    rows = classify_bands(rows.join(facts, ["voucher_type", "voucher_no"]).select(
+        "voucher_type", "voucher_no", "company", "period_start", "net_amount", "tax_amount",
+        (F.col("net_amount") + F.col("tax_amount")).cast(MONEY_SUM).alias("gross_amount"), "is_fixed_asset",
+        F.when(F.col("known"), F.col("is_overseas_cf")).alias("is_overseas"),
+        F.when(F.col("known"), F.col("_bad")).alias("is_bad_debt_cf")))
+    of_invoice = rows.groupBy("voucher_type", "voucher_no", "company", "period_start",
+                              F.coalesce("band_ord", F.lit(UNBANDED_ORD)).alias("band_ord")).agg(
+        F.count("*").alias("rows"), *[F.sum(a).cast(MONEY_SUM).alias(a) for a in AMOUNTS])
+    boxes = of_invoice.groupBy("voucher_type", "voucher_no").agg(
+        F.collect_list(F.struct(*BOX_SUMS.elementType.fieldNames())).alias("boxes"))
+    return invoices.drop("boxes").join(boxes, ["voucher_type", "voucher_no"], "left")
+
+
+def box_totals_with_corrections(spark: SparkSession, path: str, sources: dict[str, str] | None = None,
+                                files_per_batch: int | None = None,
+                                stop_after_batches: int | None = None,
+                                work_dir: str | None = None, parts: int = STATE_PARTS) -> DataFrame:
+    """Box figures per company and period while invoices arrive, change, and are cancelled.
+
+    ``sources`` are the locations of the ``Sales`` and ``Purchase`` invoices and of the
+    ``Changes`` of bad-debt flags; line and item tables are static. An invoice that arrives
+    again replaces its earlier version unless that was saved later, and the flag change
+    with the greatest change_seq counts, whether it comes before or after its invoice.
+
+    A keyed table remembers each invoice's latest state and what it added to which boxes.
+    A batch reads the parts of it that its invoices fall in, takes their old amounts out of
+    the totals, and adds the new ones. After every batch the stored totals are those of all
+    rows that have arrived, and a batch that is replayed changes nothing twice.
+    """
+    tables = {"Sales": "sales_invoice", "Purchase": "purchase_invoice", "Changes": "bad_debt_change"}
+    sources = sources or {kind: table_stream_location(path, table) for kind, table in tables.items()}
+    root = stream_root(spark, "box_totals_with_corrections", "|".join(sources[k] for k in tables), work_dir)
+    invoices = PartedTable(spark, os.path.join(root, "invoices"), CORRECTED_SCHEMA, ["voucher_type", "voucher_no"], parts)
+    totals = VersionedTable(spark, os.path.join(root, "totals"), BOX_SUMS.elementType)
+
+    ledger = Ledger.load(spark, path)
+    of_invoice = Window.partitionBy("voucher_type", "parent")   # an invoice's few tax rates
+    facts = [line_rate_facts(ledger, side).select(
+        "voucher_type", F.col("parent").alias("voucher_no"), "net_amount", "tax_amount",
+        F.max("line_asset").over(of_invoice).alias("is_fixed_asset"), (F.sum("known_lines").over(of_invoice) > 0).alias("known"))
+        for side in SIDES]
+    facts = publish(facts[0].unionByName(facts[1]).withColumn("part", invoices.part()), os.path.join(root, "static", "facts"), ["part"])
+
+    def events(kind: str, schema: T.StructType) -> DataFrame:
+        rows = _read_stream(spark, sources[kind], schema, files_per_batch)
+        if kind == "Changes":
+            return rows.where("is_bad_debt_cf is not null").select(
+                F.lit(SALES_INVOICE).alias("voucher_type"), F.col("name").alias("voucher_no"),
+                F.lit(None).cast(CORRECTED_SCHEMA["modified"].dataType).alias("modified"),
+                "change_seq", F.col("is_bad_debt_cf").alias("new_flag"))
+        return normalize_side(rows, kind, ("modified",)).select("voucher_type", "voucher_no", *INVOICE_FIELDS)
+
+    arriving = events("Sales", schemas.SALES_INVOICE).unionByName(events("Purchase", schemas.PURCHASE_INVOICE)).unionByName(
+        events("Changes", schemas.BAD_DEBT_CHANGE), allowMissingColumns=True)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        touched = invoices.parts_of(batch)
+        old = invoices.read(batch_id, touched)
+        rows = old.withColumn("_new", F.lit(0)).unionByName(batch.withColumn("_new", F.lit(1)), allowMissingColumns=True)
+        version = F.struct(*INVOICE_FIELDS)
+        latest = _boxed(
+            rows.groupBy("voucher_type", "voucher_no").agg(
+                F.max_by(version, F.when(F.col("docstatus").isNotNull(), F.struct("modified", "_new", version))).alias("_invoice"),
+                F.max_by(F.struct("change_seq", "new_flag"), "change_seq").alias("_flag"),
+            ).select("voucher_type", "voucher_no", "_invoice.*", "_flag.*"),
+            facts.where(F.col("part").isin(touched)).drop("part"))
+        invoices.write(latest, batch_id, touched)
+        latest = invoices.read(batch_id + 1, touched)
+
+        def added(of: DataFrame, sign: int) -> DataFrame:
+            box = of.select(F.explode("boxes").alias("box")).select("box.*")
+            return box.withColumns({c: (F.col(c) * sign).cast(box.schema[c].dataType) for c in ("rows", *AMOUNTS)})
+
+        table = totals.read(before=batch_id).unionByName(added(old, -1)).unionByName(added(latest, 1))
+        totals.write(table.groupBy("company", "period_start", "band_ord").agg(
+            F.sum("rows").alias("rows"), *[F.sum(a).cast(MONEY_SUM).alias(a) for a in AMOUNTS]).where("rows > 0"), batch_id)
+
+    _run(arriving, root, handle, stop_after_batches)
+    return _zero_filled(totals.read(), ["company", "period_start"]).withColumnRenamed("band_label", "label")
 
 
 # --- incremental invoice load ------------------------------------------------------

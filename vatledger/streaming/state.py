@@ -72,5 +72,9 @@ class VersionedTable:
     def write(self, df: DataFrame, version: int, mark: str | None = None) -> None:
         """Write ``version`` in full, then record it as committed with an optional mark."""
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.path(version))
+        self.commit(version, mark)
+
+    def commit(self, version: int, mark: str | None = None) -> None:
+        """Record ``version``, whose rows are written, as committed."""
         self.spark.createDataFrame([(version, mark)], COMMIT_SCHEMA).coalesce(1).write.mode(
             "append").json(os.path.join(self.root, COMMITS))
