@@ -881,12 +881,49 @@ SELECT voucher_type, voucher_no, company, posting_date, taxes_and_charges,
         WHERE t.side = split_part(inv.voucher_type, ' ', 1) AND t.name = inv.taxes_and_charges) AS is_overseas_cf
 FROM inv WHERE is_overseas_cf IS NULL"""
 
+SALES_BELOW_LAST_COST = """
+WITH s AS (
+  SELECT DISTINCT x.name, x.parent, i.company, x.item_code, i.posting_date, x.qty, x.net_amount
+  FROM sales_invoice_item x JOIN sales_invoice i ON i.name = x.parent
+  WHERE i.docstatus = 1 AND i.is_return = 0 AND x.qty > 0),
+p AS (
+  SELECT i.company, x.item_code, i.posting_date, MIN(x.rate) AS rate
+  FROM purchase_invoice_item x JOIN purchase_invoice i ON i.name = x.parent
+  WHERE i.docstatus = 1 AND i.is_return = 0 AND x.qty > 0 GROUP BY ALL),
+m AS (
+  SELECT s.*, p.posting_date AS cost_date, p.rate AS last_cost
+  FROM s ASOF JOIN p ON s.company = p.company AND s.item_code = p.item_code AND s.posting_date > p.posting_date)
+SELECT name AS line_name, parent AS voucher_no, company, item_code, posting_date, qty, net_amount, cost_date, last_cost,
+       CAST(ROUND(CAST(qty AS DECIMAL(18,3)) * last_cost, 2) - net_amount AS DECIMAL(28,2)) AS shortfall
+FROM m WHERE ROUND(CAST(qty AS DECIMAL(18,3)) * last_cost, 2) > net_amount"""
+
+MISSING_INVOICE_NUMBERS = """
+WITH d AS (SELECT name, regexp_extract(name, '[0-9]*$') AS digits FROM sales_invoice WHERE amended_from IS NULL),
+n AS (SELECT DISTINCT left(name, length(name) - length(digits)) AS series, CAST(digits AS BIGINT) AS number
+      FROM d WHERE length(digits) BETWEEN 1 AND 18),
+g AS (SELECT series, number, LAG(number) OVER (PARTITION BY series ORDER BY number) AS before FROM n)
+SELECT series, before + 1 AS first_missing, number - 1 AS last_missing, number - before - 1 AS missing
+FROM g WHERE number - before > 1"""
+
+SPLIT_PURCHASES = """
+WITH p AS (
+  SELECT company, lower(trim(regexp_replace(supplier, '\\s+', ' ', 'g'))) AS supplier, posting_date, grand_total,
+         total_taxes_and_charges AS tax
+  FROM purchase_invoice WHERE docstatus = 1 AND is_return = 0 AND grand_total > 0 AND grand_total <= 5000),
+b AS (SELECT *, posting_date - LAG(posting_date) OVER (PARTITION BY company, supplier ORDER BY posting_date) AS gap FROM p),
+r AS (SELECT *, SUM(CASE WHEN gap <= 3 THEN 0 ELSE 1 END) OVER (
+        PARTITION BY company, supplier ORDER BY posting_date RANGE UNBOUNDED PRECEDING) AS run FROM b)
+SELECT company, supplier, MIN(posting_date) AS first_date, MAX(posting_date) AS last_date, COUNT(*) AS purchases,
+       CAST(SUM(grand_total) AS DECIMAL(28,2)) AS total, CAST(COALESCE(SUM(tax), 0) AS DECIMAL(28,2)) AS tax_total
+FROM r GROUP BY company, supplier, run HAVING COUNT(*) > 1 AND SUM(grand_total) > 5000"""
+
 
 # The stream and incremental jobs end, once their sources are drained, exactly where
 # their batch counterparts are.
 AUDIT_BOX_TOTALS_STREAM = AUDIT_BOX_TOTALS
 BOX_TOTALS_BY_PERIOD_STREAM = VAT_BOX_TOTALS_BY_PERIOD
 BAD_DEBT_RESTATEMENT_STREAM = BAD_DEBT_RESTATEMENT
+BOX_TOTALS_WITH_CORRECTIONS = f"SELECT * EXCLUDE (moved_rows) FROM ({VAT_BOX_TOTALS_RESTATED})"
 INVOICE_INCREMENTAL_MERGE = f"""{_BASE}
 SELECT voucher_type, voucher_no, docstatus, company, posting_date, party_type, party, account,
        remarks, taxes_and_charges, net_total, total_taxes_and_charges, grand_total,

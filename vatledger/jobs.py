@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vatledger.operators import analytics, audit, bands, flags, history, lines, maintenance, quality
+from vatledger.operators import analytics, audit, bands, findings, flags, history, lines, maintenance, quality
 from vatledger.operators import sections, templates
 from vatledger.operators.invoices import SIDES, VOUCHER_TYPE
 from vatledger.operators.invoices import normalize_invoices as _normalize
@@ -501,6 +501,26 @@ def undercharged_output_tax(spark, path) -> DataFrame:
     return quality.undercharged_output_tax(_ledger(spark, path))
 
 
+def sales_below_last_cost(spark, path) -> DataFrame:
+    """Lines sold for less than the company last paid for the item."""
+    return findings.sales_below_last_cost(_ledger(spark, path))
+
+
+def missing_invoice_numbers(spark, path) -> DataFrame:
+    """Gaps in the running numbers of sales invoices."""
+    return findings.missing_invoice_numbers(_ledger(spark, path))
+
+
+def split_purchases(spark, path, limit: str = "5000.00", gap_days: int = 3) -> DataFrame:
+    """Runs of small purchases from one supplier that pass the limit together."""
+    return findings.split_purchases(_ledger(spark, path), limit, gap_days)
+
+
+def party_name_typos(spark, path) -> DataFrame:
+    """Parties recorded under names one or two edits apart."""
+    return findings.party_name_typos(_ledger(spark, path))
+
+
 # --- flags over time ----------------------------------------------------------------
 
 def flag_migration(spark, path) -> DataFrame:
