@@ -4,29 +4,25 @@ import datetime as dt
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from vatledger import jobs
 from vatledger.session import location_digest
-from vatledger.sources.publish import publish
+from vatledger.sources.publish import publish, read_published
 
 
 def test_rerun_of_one_period_replaces_only_its_partition(spark, sf0001):
     full = jobs.vat_returns_all_periods(spark, sf0001)
     before = rows_of(full.collect())
     root = jobs._out(spark, "vat_returns_all_periods", sf0001).replace("file:", "")
-    parts = sorted(glob.glob(os.path.join(root, "company=*", "period_start=*")))
-    assert parts
-    def stamp(part):
-        return sorted((os.path.basename(f), os.path.getmtime(f)) for f in glob.glob(os.path.join(part, "*")))
-
-    stamps = {p: stamp(p) for p in parts}
+    assert len(glob.glob(os.path.join(root, "v=*"))) == 1
     one = jobs.vat_returns_all_periods(spark, sf0001, company="Verdigris Tool Supply (Pty) Ltd",
                                        period_start="2023-03-01")
     assert rows_of(one.collect()) == before
-    changed = [p for p in parts if stamp(p) != stamps[p]]
-    assert len(changed) == 1 and "2023-03-01" in changed[0]
+    written = glob.glob(os.path.join(max(glob.glob(os.path.join(root, "v=*"))), "company=*", "period_start=*"))
+    assert len(written) == 1 and "2023-03-01" in written[0]
 
 
 ROWS = "company string, period_start date, net int"
@@ -53,6 +49,25 @@ def test_partial_run_empties_a_period_that_has_no_rows_any_more(spark, work_dir)
     assert sorted(r.net for r in again.collect()) == [4, 8]
 
 
+def test_a_failed_run_leaves_the_last_table_readable(spark, work_dir):
+    keys = ["company", "period_start"]
+    table = publish(_figures(spark, ("A", "2023-01-01", 1), ("B", "2023-01-01", 2)), work_dir, keys)
+    broken = _figures(spark, ("A", "2023-01-01", 5)).withColumn("net", F.raise_error(F.lit("made up")).cast("int"))
+    for only in (None, spark.createDataFrame([("A",)], keys[:1])):
+        with pytest.raises(Exception, match="made up"):
+            publish(broken, work_dir, keys, only)
+        assert sorted(r.net for r in read_published(spark, work_dir, table.schema).collect()) == [1, 2]
+
+
+def test_many_partial_runs_are_merged(spark, work_dir, monkeypatch):
+    monkeypatch.setattr("vatledger.sources.publish.MOST_PARTIAL_RUNS", 2)
+    keys = ["company", "period_start"]
+    publish(_figures(spark, ("A", "2023-01-01", 1), ("B", "2023-01-01", 0)), work_dir, keys)
+    for n in range(2, 6):
+        table = publish(_figures(spark, ("A", "2023-01-01", n)), work_dir, keys, spark.createDataFrame([("A",)], keys[:1]))
+        assert sorted(r.net for r in table.collect()) == [0, n]
+
+
 def test_a_removed_report_leaves_the_published_return(spark, sf0001, work_dir):
     os.makedirs(work_dir)
     for name in os.listdir(sf0001):

@@ -917,6 +917,26 @@ SELECT company, supplier, MIN(posting_date) AS first_date, MAX(posting_date) AS
        CAST(SUM(grand_total) AS DECIMAL(28,2)) AS total, CAST(COALESCE(SUM(tax), 0) AS DECIMAL(28,2)) AS tax_total
 FROM r GROUP BY company, supplier, run HAVING COUNT(*) > 1 AND SUM(grand_total) > 5000"""
 
+RETURN_READINESS = f"""{_classified_ledger('TRUE')},
+iv AS (SELECT * FROM inv WHERE docstatus = 1),
+f AS (
+  SELECT 'no_lines' AS "check", voucher_type, voucher_no FROM ({INVOICES_WITHOUT_LINES})
+  UNION ALL SELECT 'no_known_item', voucher_type, voucher_no FROM iv
+    WHERE EXISTS (SELECT 1 FROM sl WHERE sl.voucher_type = iv.voucher_type AND sl.parent = iv.voucher_no)
+      AND NOT EXISTS (SELECT 1 FROM sl JOIN item ON item.name = sl.item_code
+                      WHERE sl.voucher_type = iv.voucher_type AND sl.parent = iv.voucher_no)
+  UNION ALL SELECT 'no_overseas_flag', voucher_type, voucher_no FROM iv WHERE is_overseas_cf IS NULL
+  UNION ALL SELECT DISTINCT 'flag_conflict', voucher_type, voucher_no FROM ({FLAG_TEMPLATE_CONFLICTS})
+  UNION ALL SELECT DISTINCT 'unboxed', voucher_type, voucher_no FROM c WHERE band_ord IS NULL
+  UNION ALL SELECT DISTINCT 'duplicate_bill', 'Purchase Invoice', unnest(vouchers) FROM ({DUPLICATE_SUPPLIER_BILLS})),
+g AS (SELECT DISTINCT company, make_date(year(posting_date), CAST(floor((month(posting_date) - 1) / 2) AS INTEGER) * 2 + 1, 1) AS period_start FROM iv),
+k AS (SELECT g.*, "check" FROM g, (SELECT unnest(['no_lines', 'no_known_item', 'no_overseas_flag', 'flag_conflict', 'unboxed', 'duplicate_bill']) AS "check"))
+SELECT k.company, k.period_start, k."check", COUNT(iv.voucher_no) AS invoices,
+       CAST(COALESCE(SUM(iv.total_taxes_and_charges), 0) AS DECIMAL(28,2)) AS tax
+FROM k LEFT JOIN (f JOIN iv USING (voucher_type, voucher_no)) ON k."check" = f."check" AND iv.company = k.company
+     AND iv.posting_date >= k.period_start AND iv.posting_date < k.period_start + INTERVAL 2 MONTH
+GROUP BY ALL"""
+
 
 # The stream and incremental jobs end, once their sources are drained, exactly where
 # their batch counterparts are.

@@ -21,10 +21,10 @@ from vatledger.operators.invoices import SIDES, VOUCHER_TYPE
 from vatledger.operators.invoices import normalize_invoices as _normalize
 from vatledger.operators.sampling import stratified_sample
 from vatledger.operators.scope import Scope, default_window
-from vatledger.plans import box_totals, filings, periods, reconcile, returns
+from vatledger.plans import box_totals, filings, handover, periods, reconcile, returns
 from vatledger.plans import sections as section_plans
 from vatledger.plans.box_totals import classified_ledger, with_period
-from vatledger.session import location_digest, staged_run, work_root
+from vatledger.session import location_digest, materialize, staged_run, work_root
 from vatledger.sources.ledger import Ledger
 from vatledger.sources.publish import publish
 
@@ -521,6 +521,23 @@ def party_name_typos(spark, path) -> DataFrame:
     return findings.party_name_typos(_ledger(spark, path))
 
 
+def return_readiness(spark, path) -> DataFrame:
+    """Invoices per company and period that their return would miss, double or misplace.
+
+    The failing invoices are published, each with the checks it fails.
+    """
+    with staged_run(spark):
+        checked = materialize(handover.checked_invoices(_ledger(spark, path)))
+        publish(checked.where(F.size("checks") > 0), _out(spark, "return_readiness/invoices", path), ["company"])
+        summary = handover.return_readiness(checked)
+        return publish(summary, _out(spark, "return_readiness/summary", path))
+
+
+def invoice_audit_file(spark, path) -> DataFrame:
+    """One record per submitted invoice with all that belongs to it, published per company."""
+    return publish(handover.invoice_audit_file(_ledger(spark, path)), _out(spark, "invoice_audit_file", path), ["company"])
+
+
 # --- flags over time ----------------------------------------------------------------
 
 def flag_migration(spark, path) -> DataFrame:

@@ -69,9 +69,9 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path(last[0]))
 
-    def write(self, df: DataFrame, version: int, mark: str | None = None) -> None:
+    def write(self, df: DataFrame, version: int, mark: str | None = None, partition_by: list[str] | None = None) -> None:
         """Write ``version`` in full, then record it as committed with an optional mark."""
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.path(version))
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").partitionBy(*partition_by or []).parquet(self.path(version))
         self.commit(version, mark)
 
     def commit(self, version: int, mark: str | None = None) -> None:
