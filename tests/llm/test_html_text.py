@@ -1,5 +1,7 @@
 """All pages here are made up for the tests."""
 
+import time
+
 import pytest
 
 from vatledger.llm.html_text import blocks, extract_text, labelled_pages, main_text, train_tree
@@ -67,3 +69,10 @@ def test_odd_pages_and_clashing_columns(spark):
     got = [(r.page_id, r.text) for r in extract_text(pages).collect()]
     assert got[:2] == [(1, ""), (2, "")] and got[3] == got[4] == (4, ARTICLE) and got[5] == (5, "")
     assert extract_text(pages.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<!", "</p", "<div>", "<div></section>", "<svg>", "<a x='", '<p class="'])
+def test_long_unfinished_pages_take_no_longer_than_others(piece):
+    start = time.monotonic()
+    blocks((piece * (1_000_000 // len(piece))).encode())
+    assert time.monotonic() - start < 20

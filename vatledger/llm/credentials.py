@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vatledger.llm.text_columns import let
 from vatledger.session import materialize
 
 # Parts belong together if they start within so many characters of each other.
 SCOPE = 300
+PIECE = 128   # matches whose lengths are added up together
 
 # Patterns that count wherever they stand, with the group whose length is tested and the
 # least length.
@@ -36,24 +38,33 @@ _NEEDS = {"part_secret": ["user"], "part_user": ["secret", "endpoint"], "part_en
 def _spans(text: Column, kind: str, pattern: str, group: int = 0, least: int = 1, hint: str | None = None) -> Column:
     """The matches of ``pattern``, from left to right, of which ``group`` has ``least`` characters.
 
-    Each match starts after the texts between the matches so far and these matches.
+    Each match starts after the texts between the matches so far and these matches. These
+    lengths are added up by pieces of the list of matches first, so that the work for a text
+    full of matches doesn't grow with the square of their number.
     """
     regex = F.lit(pattern)
     found = F.arrays_zip(
         F.transform(F.split(text, pattern), lambda gap: F.length(gap)).alias("gap"),
         F.transform(F.regexp_extract_all(text, regex, F.lit(0)), lambda m: F.length(m)).alias("size"),
         F.transform(F.regexp_extract_all(text, regex, F.lit(group)), lambda m: F.length(m)).alias("tested"))
-    none = F.array().cast(f"array<{_SPAN}>")
 
-    def add(state: Column, match: Column) -> Column:
-        start = state["at"] + match["gap"]
-        end = start + F.coalesce(match["size"], F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(_NUMBER[kind]).alias("number"), end.alias("end"), F.lit(kind).alias("kind"))
-        spans = F.when(match["tested"] >= least, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct(end.alias("at"), spans.cast(f"array<{_SPAN}>").alias("spans"))
+    def length(matches: Column) -> Column:
+        return F.aggregate(matches, F.lit(0), lambda total, m: total + m["gap"] + F.coalesce(m["size"], F.lit(0)))
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(text.rlike(hint or pattern), F.aggregate(found, start, add, lambda state: state["spans"])).otherwise(none)
+    def span(match: Column, before: Column) -> Column:
+        start = before + match["gap"]
+        return F.when(match["tested"] >= least, F.struct(
+            start.alias("start"), F.lit(_NUMBER[kind]).alias("number"), (start + match["size"]).alias("end"), F.lit(kind).alias("kind")))
+
+    def spans(pieces: Column, lengths: Column) -> Column:
+        return F.flatten(F.transform(pieces, lambda piece, k: let(
+            F.aggregate(F.slice(lengths, F.lit(1), k), F.lit(0), lambda a, b: a + b),
+            lambda before: F.transform(piece, lambda m, i: span(m, before + length(F.slice(piece, F.lit(1), i)))))))
+
+    pieces = let(found, lambda every: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(every) - 1) / PIECE).cast("int")), lambda k: F.slice(every, k * PIECE + 1, F.lit(PIECE))))
+    placed = let(pieces, lambda p: let(F.transform(p, length), lambda lengths: F.array_compact(spans(p, lengths))))
+    return F.when(text.rlike(hint or pattern), placed).otherwise(F.array()).cast(f"array<{_SPAN}>")
 
 
 def _listed(spans: Column) -> Column:

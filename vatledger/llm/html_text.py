@@ -6,6 +6,7 @@ import html
 import itertools
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -64,9 +65,9 @@ def shown_tags(page: str) -> list[Tag]:
     """The tags of a page in order, and last the text after them.
 
     A hidden element ends at its end tag or, without one, at the next block. Only svg can
-    be closed by a slash in its own tag.
+    be closed by a slash in its own tag. A tag that the page breaks off in runs to its end.
     """
-    found = [(m, (m[2] or "").lower(), m[0].startswith("</")) for m in _TAG.finditer(page)]
+    found = [(m, (m[2] or "").lower(), m[0].startswith("</")) for m in _TAG.finditer(page + ">")]
     ends, end_tags, block = {}, {name: [] for name in _HIDDEN}, len(found)
     for i in range(len(found) - 1, -1, -1):
         tag, name, closing = found[i]
@@ -94,6 +95,18 @@ def _words(tag: Tag) -> set[str]:
         w for m in _NAMES.finditer(tag.attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
 
 
+def _opened(groups: list[tuple], name: str, at: int, n_open: Counter) -> int:
+    """The place in ``groups`` of the innermost open group of this name, or their number; the groups from there on end.
+
+    ``n_open`` counts the open groups of each name, which stand at place ``at`` of their tuples.
+    """
+    first = len(groups)
+    if n_open[name]:
+        first = next(k for k in range(len(groups) - 1, -1, -1) if groups[k][at] == name)
+        n_open.subtract(group[at] for group in groups[first:])
+    return first
+
+
 def wrappers(tags: list[Tag]) -> set[int]:
     """The places in ``tags`` of the main elements, the page's own article and all groups around them.
 
@@ -103,27 +116,26 @@ def wrappers(tags: list[Tag]) -> set[int]:
     around: dict[int, int] = {}
     groups: list[tuple[int, str, int]] = []
     found, articles = [], []
-    total = block_start = longest_outside = n_open = 0
+    total = block_start = longest_outside = 0
+    n_open: Counter = Counter()
     for i, tag in enumerate([*tags, Tag("", "", True, "")]):
         total += len(tag.text.strip())
         if i < len(tags) and (not tag.name or tag.name in _INLINE):
             continue
-        if not n_open:
+        if not n_open["article"]:
             longest_outside = max(longest_outside, total - block_start)
         block_start = total
         if tag.name in _GROUPS and not tag.closing:
             around[i] = groups[-1][0] if groups else -1
             groups.append((i, tag.name, total))
-            n_open += tag.name == "article"
+            n_open[tag.name] += 1
             if tag.name == "main":
                 found.append(i)
         elif tag.name in _GROUPS or i == len(tags):
-            first = 0 if i == len(tags) else next((k for k in range(len(groups) - 1, -1, -1) if groups[k][1] == tag.name), len(groups))
+            first = 0 if i == len(tags) else _opened(groups, tag.name, 1, n_open)
             for at, name, before in groups[first:]:
-                if name == "article":
-                    n_open -= 1
-                    if not _words(tags[at]) & _OTHERS_WORDS:
-                        articles.append((total - before, -at))
+                if name == "article" and not _words(tags[at]) & _OTHERS_WORDS:
+                    articles.append((total - before, -at))
             del groups[first:]
     if articles and max(articles)[0] > longest_outside:
         found.append(-max(articles)[1])
@@ -139,6 +151,7 @@ def blocks(page: bytes) -> list[Block]:
     """The text blocks of a page in order, with references decoded and white space joined."""
     out: list[Block] = []
     groups: list[tuple[str, bool, bool]] = []
+    n_open: Counter = Counter()
     pieces: list[str] = []
     link = heading = alone_aside = False
     n_linked = 0
@@ -177,11 +190,9 @@ def blocks(page: bytes) -> list[Block]:
             continue
         link = link and not closing
         if closing:
-            for k in range(len(groups) - 1, -1, -1):
-                if groups[k][0] == name:
-                    del groups[k:]
-                    break
+            del groups[_opened(groups, name, 0, n_open):]
         else:
+            n_open[name] += 1
             _, aside, main = groups[-1] if groups else ("", False, False)
             main = main or name in ("article", "main") or name != "body" and bool(named & _MAIN_WORDS)
             page_header = (name == "header" or "header" in telling) and not main

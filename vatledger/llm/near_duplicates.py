@@ -24,6 +24,8 @@ SIMILAR_PERCENT = 75
 # With 50 bands of 5 rows, a pair of similarity 0.75 shares no band once in 700,000 times.
 BANDS, BAND_ROWS = 50, 5
 SLOTS = 251  # the next prime
+# A table of 64 million bits (8 MB) tells which texts may have to be compared, in 2,048 rows.
+CANDIDATE_BITS, ROW_BITS = 1 << 26, 1 << 15
 # Shingles that one task compares at a time.
 COMPARED_SHINGLES = 2_000_000
 
@@ -169,6 +171,21 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield found(len(ids))
 
 
+def candidate_texts(texts: DataFrame, work: DataFrame) -> DataFrame:
+    """The rows of ``texts`` that ``work`` names by ``text_hash``, and a few others.
+
+    Each hash sets one bit of a table of fixed size, which is all that is broadcast. Texts
+    whose bit isn't set go before they are shuffled.
+    """
+    slot = F.pmod("text_hash", F.lit(CANDIDATE_BITS))
+    row, bit = F.floor(slot / ROW_BITS).cast("int"), slot % ROW_BITS
+    bits = work.select(row.alias("_row"), bit.alias("_bit")).groupBy("_row").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.expr("shiftright(_byte, _shift) % 2 = 1")
+    return (texts.join(F.broadcast(bits), row == F.col("_row"))
+            .withColumns({"_byte": byte, "_shift": (bit % 8).cast("int")}).where(is_set).select(*texts.columns))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Per row of ``docs(doc_id, text)``: ``doc_id, text_hash, n_shingles, component_id, kept``.
 
@@ -205,10 +222,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / COMPARED_SHINGLES).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     others = F.expr("filter(sequence(0, greatest(blocks - 1, 0)), i -> i <> block or blocks = 1)")
-    work = (clusters.join(sizes, "cluster").withColumn("block", block).withColumn("other", F.explode(others))
+    work = materialize(clusters.join(sizes, "cluster").withColumn("block", block).withColumn("other", F.explode(others))
             .select("node", "doc_id", "text_hash",
                     F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other")).alias("work")))
-    links = texts.join(work, ["doc_id", "text_hash"]).select("node", "text", "work").repartition(
+    links = candidate_texts(texts, work).join(work, ["doc_id", "text_hash"]).select("node", "text", "work").repartition(
         int(spark.conf.get("spark.sql.shuffle.partitions")), "work").sortWithinPartitions("work").mapInPandas(
         _compare, "a bigint, b bigint")
     groups = materialize(components(links).toDF("node", "component").join(first, "node"))
