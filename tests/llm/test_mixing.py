@@ -41,6 +41,8 @@ def test_targets_and_taken_words(spark, table):
         taken[r.source] += r.copies * r.size
     for source, words_taken in taken.items():
         assert abs(words_taken - target[source]) <= longest[source]
+        untaken = [r.size for r in got if r.source == source and r.size and r.copies == int(r.target / r.source_size)]
+        assert words_taken >= min(0.99 * target[source], target[source] - min(untaken, default=0))
 
 
 def test_long_documents_are_included_more_often(spark):
@@ -61,3 +63,14 @@ def test_repeated_rows_nulls_and_empty_table(spark):
     docs = documents(spark, [(None, "no id here", None, None, None), (3, None, "en", "s1", None)])
     assert mix_sources(docs).count() == len(rows()) + 2
     assert mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_a_long_document_does_not_end_the_search(spark):
+    table = [(i, prose(i, 5000 if i == 3 else 20 + i % 30), "en", "ab"[i % 2], 0) for i in range(300)]
+    got = [r for r in mix_sources(spark.createDataFrame(table, SCHEMA), weights=(5, 1)).collect() if r.source == "b"]
+    assert sum(r.copies * r.size for r in got) == pytest.approx(got[0].target, rel=0.01)
+
+
+def test_other_columns_pass_whatever_their_names(spark):
+    docs = documents(spark).selectExpr("*", "doc_id as p", "doc_id as u", "doc_id as `rank`", "doc_id as wanted")
+    assert all(r.p == r.u == r.doc_id == r["rank"] == r.wanted for r in mix_sources(docs).collect())

@@ -23,6 +23,15 @@ def test_runs_all_stages_and_each_takes_effect(spark, work_dir):
     assert {r.doc_id for r in packed.collect()} == kept[3]
 
 
+def test_columns_pass_every_stage_whatever_their_names(spark):
+    names = ["p", "u", "size", "kept", "n_words", "n_lines", "n_dropped", "copies", "key", "rank"]
+    docs = documents(spark).selectExpr("*", *[f"doc_id as {n}" for n in names])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        got = stage(spark, docs, "")
+        assert got.columns == docs.columns
+        assert all(r[n] == r.doc_id for r in got.collect() for n in names)
+
+
 def test_near_duplicates_with_repeated_missing_and_reused_ids(spark):
     a, b, c = prose(1, 60), prose(2, 60), prose(3, 60)
     table = [(1, a), (1, a), (None, a), (7, a + " end"), (7, b), (7, c), (8, c + " end"), (None, None), (None, None)]

@@ -40,7 +40,8 @@ def dropped_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFr
     in_document = ["key", "check", "doc_id", "text_hash"]
     occurrence = F.row_number().over(Window.partitionBy(*in_document).orderBy("pos"))
     first = hashed.repartitionByRange(parts, *in_document).withColumn("occurrence", occurrence).where("occurrence = 1")
-    frequent = first.groupBy("key", "check").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents)
+    # Stored first, so that the join can split the lines of a very frequent key.
+    frequent = materialize(first.groupBy("key", "check").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents))
     block = F.floor(F.col("pos") / WORD_BITS).cast("int")
     return (
         hashed.join(frequent, ["key", "check"], "left_semi")

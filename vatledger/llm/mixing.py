@@ -14,6 +14,7 @@ SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
 SEED = 20240229
 RANK_BINS = 1 << 12
+TOLERANCE = 0.01   # the share of a source's target that may be missing
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS,
@@ -59,8 +60,34 @@ def _rank() -> Column:
     return F.when((F.col("p") > 0) & (F.col("size") > 0), drawn / (drawn + included)).otherwise(1.0)
 
 
+def _next_cut(ranked: DataFrame) -> DataFrame:
+    """Per source of ``ranked(_source, wanted, size, rank)``: the rank ``end`` before which all are taken, and their words.
+
+    Sizes are summed over bins of rank, and only the bin in which ``wanted`` is met is put in
+    order. A source whose documents don't reach what is wanted has the end 2, beyond all ranks.
+    """
+    ranked = ranked.withColumn("bin", F.least(F.floor(F.col("rank") * RANK_BINS), F.lit(RANK_BINS - 1)).cast("int"))
+    in_order = Window.partitionBy("_source").orderBy("bin")
+    last_bins = materialize(
+        ranked.groupBy("_source", "wanted", "bin").agg(F.sum("size").alias("bin_size"))
+        .withColumn("upto", F.sum("bin_size").over(in_order)).groupBy(F.col("_source").alias("_bin_source"))
+        .agg(F.min(F.when(F.col("upto") > F.col("wanted"), F.col("bin"))).alias("last_bin"),
+             F.max(F.when(F.col("upto") <= F.col("wanted"), F.col("upto"))).alias("filled"))
+        .withColumn("filled", F.coalesce("filled", F.lit(0))))
+    one_by_one = Window.partitionBy("_source").orderBy("rank").rangeBetween(Window.unboundedPreceding, 0)
+    upto = F.col("filled") + F.sum("size").over(one_by_one)
+    ends = (
+        ranked.join(last_bins, F.col("_source").eqNullSafe(F.col("_bin_source")) & (F.col("bin") == F.col("last_bin")))
+        .withColumn("beyond", F.min(F.when(upto > F.col("wanted"), F.col("rank"))).over(Window.partitionBy("_source")))
+        .withColumn("end", F.coalesce("beyond", (F.col("last_bin") + 1) / F.lit(float(RANK_BINS))))
+        .groupBy(F.col("_source").alias("_end_source")).agg(
+            F.first("end").alias("end"), F.sum(F.when(F.col("rank") < F.col("end"), F.col("size")).otherwise(0)).alias("more")))
+    return last_bins.join(ends, F.col("_bin_source").eqNullSafe(F.col("_end_source")), "left").select(
+        "_bin_source", F.coalesce("end", F.lit(2.0)).alias("end"), (F.col("filled") + F.coalesce("more", F.lit(0))).alias("taken"))
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, max_repeats: int = MAX_REPEATS,
-                seed: int = SEED) -> DataFrame:
+                seed: int = SEED, tolerance: float = TOLERANCE) -> DataFrame:
     """``docs(doc_id, text, source, ...)`` with how often each document enters the mix.
 
     Adds ``size, source_size, target`` in words and ``copies``, in place of any columns of
@@ -70,45 +97,44 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, max_
     for certain. The remaining 0.3 is met by a Pareto order sample in which the odds of a
     document's inclusion are in proportion to its size: each draws a uniform number u from a
     hash of its id, text and ``seed``, documents rank by the odds of u divided by the odds of
-    their inclusion, and the first in rank get one more copy until the target is met as
-    closely as whole documents allow.
-
-    Ranks are not sorted per source, as one source may hold a third of all documents:
-    sizes are summed over 4,096 bins of rank, and only the bin in which the target is
-    met is put in order to find the last rank that is taken. A small table of sources then
-    decides each document where it is read, so texts are never shuffled. Rows that repeat
-    a document share its draw. Null texts have size 0, null is a source like any other,
-    and an empty table gives an empty mix.
+    their inclusion, and the first in rank get one more copy until the next would exceed the
+    target. If more than ``tolerance`` of the target is still missing then, the search goes
+    on down the ranks for documents that are short enough, until it is met or none is left.
+
+    Ranks are not sorted per source, as one source may hold a third of all documents: only
+    one of 4,096 bins of rank is put in order. A small table of sources, with an end of rank
+    and a greatest size for each search, then decides each document where it is read, so texts
+    are never shuffled. Rows that repeat a document share its draw. Null texts have size 0,
+    null is a source like any other, and an empty table gives an empty mix.
     """
     docs = docs.drop("size", "source_size", "target", "copies")
-    sized = docs.withColumns({"size": n_words(F.col("text")), "u": _draw(seed)})
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "source")]
+    sized = docs.select("doc_id", "text", "source", *([F.struct(*others).alias("_others")] if others else []),
+                        n_words(F.col("text")).alias("size"), _draw(seed).alias("u"))
     drawn = materialize(sized.select("source", "size", "u"))
     sizes = source_targets(drawn.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.avg("size").alias("mean_size")), weights, max_repeats)
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    sizes = materialize(
+    sources = materialize(
         sizes.withColumns({"whole": F.floor(ratio), "p": ratio - F.floor(ratio)})
         .withColumn("wanted", F.col("target") - F.col("whole") * F.col("source_size"))
+        .withColumn("cuts", F.array().cast("array<struct<start:double,end:double,longest:double>>"))
         .withColumnRenamed("source", "_source"))
 
     same_source = F.col("source").eqNullSafe(F.col("_source"))
-    ranked = drawn.join(sizes, same_source).where("wanted >= 1").withColumn("rank", _rank()).withColumn(
-        "bin", F.least(F.floor(F.col("rank") * RANK_BINS), F.lit(RANK_BINS - 1)).cast("int"))
-    in_order = Window.partitionBy("_source").orderBy("bin")
-    last_bins = materialize(
-        ranked.groupBy("_source", "wanted", "bin").agg(F.sum("size").alias("bin_size"))
-        .withColumn("upto", F.sum("bin_size").over(in_order))
-        .where("upto > wanted").groupBy("_source")
-        .agg(F.min("bin").alias("last_bin"), F.min_by(F.col("upto") - F.col("bin_size"), "bin").alias("filled"))
-        .withColumnRenamed("_source", "_bin_source"))
-    one_by_one = Window.partitionBy("_source").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
-    middle = F.col("filled") + F.sum("size").over(one_by_one) - F.col("size") / 2
-    ends = materialize(
-        ranked.join(last_bins, F.col("_source").eqNullSafe(F.col("_bin_source")) & (F.col("bin") == F.col("last_bin")))
-        .withColumn("beyond", F.when(middle > F.col("wanted"), F.col("rank")))
-        .groupBy(F.col("_source").alias("_end_source"))
-        .agg(F.coalesce(F.min("beyond"), (F.first("last_bin") + 1) / F.lit(float(RANK_BINS))).alias("end")))
-    sources = materialize(sizes.join(ends, F.col("_source").eqNullSafe(F.col("_end_source")), "left"))
-    one_more = F.coalesce(_rank() < F.col("end"), F.lit(False)).cast("int")
-    return (sized.join(sources, same_source).withColumn("copies", (F.col("whole") + one_more).cast("int"))
-            .select(*docs.columns, "size", "source_size", "target", "copies"))
+    start, longest = F.lit(0.0), F.col("wanted")
+    missing = F.col("wanted") >= 1
+    while not sources.where(missing).isEmpty():
+        ranked = drawn.join(sources.where(missing).withColumns({"_start": start, "_longest": longest}), same_source).withColumn(
+            "rank", _rank()).where("size > 0 and rank >= _start and size <= _longest")
+        cut = F.struct(start.alias("start"), F.coalesce("end", F.lit(2.0)).alias("end"), longest.cast("double").alias("longest"))
+        found = sources.join(_next_cut(ranked), F.col("_source").eqNullSafe(F.col("_bin_source")), "left")
+        sources = materialize(found.select(
+            *[c for c in sources.columns if c not in ("wanted", "cuts")],
+            F.when(missing, F.col("wanted") - F.coalesce("taken", F.lit(0))).otherwise(F.col("wanted")).alias("wanted"),
+            F.when(missing, F.concat("cuts", F.array(cut))).otherwise(F.col("cuts")).alias("cuts")))
+        start = F.element_at("cuts", -1)["end"]
+        missing = (F.col("wanted") >= F.greatest(F.lit(1.0), tolerance * F.col("target"))) & (F.size("cuts") > 0) & (start < 2)
+    taken = F.exists("cuts", lambda cut: (_rank() >= cut["start"]) & (_rank() < cut["end"]) & (F.col("size") <= cut["longest"]))
+    return (sized.join(sources, same_source).withColumn("copies", (F.col("whole") + (taken & (F.col("size") > 0)).cast("int")).cast("int"))
+            .select(*[F.col(f"_others.{c}") if c in others else F.col(c) for c in docs.columns], "size", "source_size", "target", "copies"))

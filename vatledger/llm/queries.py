@@ -34,8 +34,9 @@ def line_dedup(spark: SparkSession, path: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, path: str) -> DataFrame:
-    """Per document: its group of near duplicates and whether it is the one to keep."""
-    return near_duplicates(_table(spark, path, "documents")).drop("text_hash")
+    """Per document: its group of near duplicates, whether it gives the group its id, and whether to retain this row."""
+    return near_duplicates(_table(spark, path, "documents")).select(
+        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), F.col("kept").alias("retained"))
 
 
 def source_mix(spark: SparkSession, path: str) -> DataFrame:
