@@ -16,14 +16,25 @@ from vatledger.llm.quality_rules import quality_rules
 from vatledger.session import materialize, work_root
 
 
+def _apart(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with all columns but the ``used`` ones in one, so that their names can't clash with a stage's own."""
+    return docs.select(*used, F.struct(*[c for c in docs.columns if c not in used]).alias("_others"))
+
+
+def _together(result: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from what a stage made of :func:`_apart`."""
+    apart = result.schema["_others"].dataType.names
+    return result.select(*[f"_others.{c}" if c in apart else c for c in docs.columns])
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that pass the quality rules."""
-    return quality_rules(docs).where("kept").select(*docs.columns)
+    return _together(quality_rules(_apart(docs, "text", "lang")).where("kept"), docs)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without the lines that ten or more of them share; ``n_chars`` follows the text."""
-    return drop_common_lines(docs).withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    return _together(drop_common_lines(_apart(docs, "doc_id", "text")), docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +50,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents as often as the mix of sources takes them."""
-    mixed = mix_sources(docs)
-    return mixed.where("copies > 0").withColumn("_copy", F.explode(F.expr("sequence(1, copies)"))).select(*docs.columns)
+    mixed = mix_sources(_apart(docs, "doc_id", "text", "source")).where("copies > 0")
+    return _together(mixed.withColumn("_copy", F.explode(F.expr("sequence(1, copies)"))), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
