@@ -3,7 +3,7 @@ from collections import defaultdict
 import pytest
 
 from tests.llm.corpus import SCHEMA, ascii_lower, documents, rows
-from vatledger.llm.line_dedup import drop_common_lines, dropped_lines
+from vatledger.llm.line_dedup import drop_common_lines, frequent_keys
 
 
 def expected(table, least):
@@ -44,6 +44,7 @@ def test_empty_table(spark):
 
 
 def test_first_occurrences_are_read_off_the_sorted_range_partitions(spark):
-    plan = dropped_lines(documents(spark))._jdf.queryExecution().executedPlan().toString()
+    lines = spark.createDataFrame([], "key bigint, check int, doc_id bigint, text_hash bigint, pos int")
+    plan = frequent_keys(lines, 10)._jdf.queryExecution().executedPlan().toString()
     after_ranges = plan[:plan.index("rangepartitioning")]
     assert "row_number" in after_ranges and after_ranges[after_ranges.index("row_number"):].count("Exchange") == 1

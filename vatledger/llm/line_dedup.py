@@ -16,6 +16,15 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
+def frequent_keys(hashed: DataFrame, min_documents: int) -> DataFrame:
+    """The keys of ``hashed(key, check, doc_id, text_hash, pos)`` that ``min_documents`` documents have."""
+    parts = int(hashed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_document = ["key", "check", "doc_id", "text_hash"]
+    occurrence = F.row_number().over(Window.partitionBy(*in_document).orderBy("pos"))
+    first = hashed.repartitionByRange(parts, *in_document).withColumn("occurrence", occurrence).where("occurrence = 1")
+    return first.groupBy("key", "check").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents)
+
+
 def dropped_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Which lines of ``docs(doc_id, text)`` to drop, as sparse bitmaps: ``doc_id, text_hash, drop``.
 
@@ -36,12 +45,8 @@ def dropped_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFr
         docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(_lines(F.col("text"))).alias("pos", "line"))
         .select("doc_id", "text_hash", "pos", ascii_lower(line).alias("key")).where("key <> ''")
         .select(F.xxhash64("key").alias("key"), F.hash("key").alias("check"), "doc_id", "text_hash", "pos"))
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_document = ["key", "check", "doc_id", "text_hash"]
-    occurrence = F.row_number().over(Window.partitionBy(*in_document).orderBy("pos"))
-    first = hashed.repartitionByRange(parts, *in_document).withColumn("occurrence", occurrence).where("occurrence = 1")
     # Stored first, so that the join can split the lines of a very frequent key.
-    frequent = materialize(first.groupBy("key", "check").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents))
+    frequent = materialize(frequent_keys(hashed, min_documents))
     block = F.floor(F.col("pos") / WORD_BITS).cast("int")
     return (
         hashed.join(frequent, ["key", "check"], "left_semi")
