@@ -70,7 +70,8 @@ def test_boxes_by_template(spark):
     assert got[1] == (3, money(310), money(42), money(352))
     assert got[2] == (1, money(1100), money(165), money(1265))
     assert got[9] == (1, money(80), money(12), money(92))
-    assert got[10] == (1, money(70), money("10.50"), money("80.50"))   # S16 has no template
+    # No rule fits a capital item at 0 percent (S07), a taxed export (S08) or a purchase at 0 percent (P05).
+    assert got[10] == (3, money(650), money(9), money(659))
 
 
 def test_bad_debts_with_their_vat(spark):
