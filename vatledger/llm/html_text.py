@@ -103,7 +103,8 @@ def _opened(groups: list[tuple], name: str, at: int, n_open: Counter) -> int:
     first = len(groups)
     if n_open[name]:
         first = next(k for k in range(len(groups) - 1, -1, -1) if groups[k][at] == name)
-        n_open.subtract(group[at] for group in groups[first:])
+        for group in groups[first:]:
+            n_open[group[at]] -= 1
     return first
 
 
