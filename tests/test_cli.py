@@ -9,7 +9,7 @@ from vatledger.operators.scope import Scope
 def test_every_packaged_job_is_available():
     jobs = available()
     assert {"vat_box_totals", "vat_return", "audit_box_totals_stream", "invoice_incremental_merge"} <= set(jobs)
-    assert len(jobs) == 86
+    assert len(jobs) == 87
 
 
 def test_scope_parameter_parsing():

@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vatledger.operators import analytics, audit, bands, findings, flags, history, lines, maintenance, quality
+from vatledger.operators import analytics, audit, bands, findings, flags, history, lines, maintenance, matching, quality
 from vatledger.operators import sections, templates
 from vatledger.operators.invoices import SIDES, VOUCHER_TYPE
 from vatledger.operators.invoices import normalize_invoices as _normalize
@@ -521,6 +521,11 @@ def party_name_typos(spark, path) -> DataFrame:
     return findings.party_name_typos(_ledger(spark, path))
 
 
+def unlinked_credit_notes(spark, path) -> DataFrame:
+    """One invoice for each credit note that names none, closest in amount and date."""
+    return matching.unlinked_credit_notes(_ledger(spark, path))
+
+
 def return_readiness(spark, path) -> DataFrame:
     """Invoices per company and period that their return would miss, double or misplace.
 
