@@ -264,9 +264,8 @@ def audit_sample(spark, path, fraction: float = SAMPLE_FRACTION, seed: int = SAM
     """A stratified random sample of classified ledger rows per company, period and box."""
     rows = with_period(classified_ledger(_ledger(spark, path))).withColumn(
         "band_ord", F.coalesce("band_ord", F.lit(10)))
-    key = ["voucher_type", "voucher_no", "tax_rate"]
-    return stratified_sample(rows, ["company", "period_start", "band_ord"], key, fraction, seed).select(
-        "company", "period_start", "band_ord", *key, "net_amount", "tax_amount")
+    strata, key = ["company", "period_start", "band_ord"], ["voucher_type", "voucher_no", "tax_rate"]
+    return stratified_sample(rows.select(*strata, *key, "net_amount", "tax_amount"), strata, key, fraction, seed)
 
 
 def box_party_counts(spark, path) -> DataFrame:

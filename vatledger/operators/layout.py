@@ -32,29 +32,29 @@ def number_rows(df: DataFrame, group_cols: list[str], coarse: str, order: list[C
     """Number rows 1, 2, ... within each group by (``coarse``, then ``order``).
 
     A window over a whole group would put a large return (one company's period) into
-    one task. Instead the rows are range-partitioned on the full sort key into
-    ``parts`` slices of about equal size, numbered within each (group, slice), and
-    shifted by the running count of the group's earlier slices, taken from a small
-    table of per-(group, slice) counts. No task ever holds more than one slice, however
-    hot a group or a day is. ``order`` must make rows totally ordered.
-
-    Slice boundaries come from sampling, which may differ between two evaluations, so
-    the sliced rows are checkpointed once and both the counts and the numbering read
-    that one copy.
+    one task. Instead the rows are range-partitioned on the full sort key, sorted there and
+    stored with their place. A small table of per-(group, slice) counts tells how far the
+    places of a slice are from the group's row numbers. Rows are shuffled once, and no task
+    ever holds more than one slice, however hot a group or a day is. ``order`` must make
+    rows totally ordered. Without ``parts``, adaptive execution settles the number of
+    slices by the size of the data.
+
+    Slice boundaries come from sampling, which may differ between two evaluations, so both
+    the counts and the numbering read the one stored copy.
     """
-    n = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sort_key = [*[F.col(c) for c in group_cols], F.col(coarse), *order]
-    ranged = materialize(df.repartitionByRange(n, *sort_key).withColumn("_slice", F.spark_partition_id()))
-    counts = ranged.groupBy(*group_cols, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    sliced = df.repartitionByRange(parts, *sort_key) if parts else df.repartitionByRange(*sort_key)
+    placed = materialize(sliced.sortWithinPartitions(*sort_key).withColumn("_place", F.monotonically_increasing_id()))
+    # The upper bits of such an id are the partition's number, the lower 33 count its rows.
+    placed = placed.withColumn("_slice", F.shiftright("_place", 33))
+    counts = placed.groupBy(*group_cols, "_slice").agg(F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first"))
     before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*group_cols, "_slice",
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(*group_cols, "_slice").orderBy(F.col(coarse), *order)
+    shifts = counts.select(*group_cols, "_slice", (
+        F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
     return (
-        ranged.withColumn("_rn", F.row_number().over(within))
-        .join(offsets, [*group_cols, "_slice"], "inner")
-        .withColumn(out, (F.col("_offset") + F.col("_rn")).cast("bigint"))
-        .drop("_offset", "_rn", "_slice")
+        placed.join(shifts, [*group_cols, "_slice"], "inner")
+        .withColumn(out, F.col("_place") + F.col("_shift"))
+        .drop("_place", "_slice", "_shift")
     )
 
 

@@ -10,6 +10,7 @@ from vatledger.operators.invoices import PARTY_COLUMN, SIDES, VOUCHER_TYPE
 from vatledger.operators.lines import distinct_lines
 from vatledger.operators.maintenance import rejected_changes, valid_changes
 from vatledger.operators.scope import scope_filter
+from vatledger.session import materialize
 from vatledger.sources.ledger import Ledger
 from vatledger.sources.schemas import MONEY_SUM
 
@@ -154,9 +155,9 @@ def undercharged_output_tax(ledger: Ledger) -> DataFrame:
     line by line, because the missing tax is rounded per line.
     """
     at_home = scope_filter(ledger.sales_invoice).where(F.coalesce("is_overseas_cf", F.lit(0)) == 0)
-    lines = distinct_lines(ledger.sales_invoice_item, "item_code", "net_amount", "tax_rate").join(
+    lines = materialize(distinct_lines(ledger.sales_invoice_item, "item_code", "net_amount", "tax_rate").join(
         at_home.select(F.col("name").alias("parent"), "company").distinct(), "parent").select(
-        "company", "item_code", "net_amount", F.coalesce("tax_rate", F.lit(0)).cast("decimal(5,2)").alias("tax_rate"))
+        "company", "item_code", "net_amount", F.coalesce("tax_rate", F.lit(0)).cast("decimal(5,2)").alias("tax_rate")))
     usual = (
         lines.groupBy("company", "item_code", "tax_rate").agg(F.count(F.lit(1)).alias("n"))
         .groupBy(F.col("company").alias("_company"), F.col("item_code").alias("_item")).agg(
@@ -197,7 +198,8 @@ def intake_outcomes(ledger: Ledger) -> tuple[DataFrame, DataFrame, dict[str, Dat
 
     Lines keep one row per line name and leave out lines whose parent is no invoice of
     their side; the change log keeps one row per change_seq and leaves out changes to
-    unknown invoices or without a value. Every other table is kept whole.
+    unknown invoices or without a value. Every other table is kept whole. Lines are judged
+    once and stored; counts, clean rows and quarantine are read from that copy.
     """
     counts, quarantine, clean = [], [], {}
     for side in SIDES:
@@ -205,16 +207,16 @@ def intake_outcomes(ledger: Ledger) -> tuple[DataFrame, DataFrame, dict[str, Dat
         lines = ledger.lines(side)
         numbered = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_copies"))
         known = _names(ledger, side).distinct().withColumn("_known", F.lit(True))
-        firsts = numbered.join(known, "parent", "left")
+        firsts = materialize(numbered.join(known, "parent", "left"))
         clean[table] = firsts.where(F.col("_known")).select(*lines.columns)
         counts.append(firsts.select(
             F.lit(table).alias("table_name"),
             F.when(F.col("_known"), F.lit("kept")).otherwise(F.lit("orphan")).alias("outcome"),
             F.lit(1).alias("_n")))
-        counts.append(numbered.where(F.col("_copies") > 1).select(
+        counts.append(firsts.where(F.col("_copies") > 1).select(
             F.lit(table).alias("table_name"), F.lit("repeated").alias("outcome"),
             (F.col("_copies") - 1).alias("_n")))
-        quarantine.append(_quarantine(numbered, firsts, table, lines.columns, "orphan"))
+        quarantine.append(_quarantine(firsts, table, lines.columns, "orphan"))
     changes = ledger.bad_debt_change
     clean["bad_debt_change"] = valid_changes(ledger.sales_invoice, changes)
     rejected = rejected_changes(ledger.sales_invoice, changes)
@@ -243,9 +245,8 @@ def intake_outcomes(ledger: Ledger) -> tuple[DataFrame, DataFrame, dict[str, Dat
     return summary.where(F.col("rows") > 0), q, clean
 
 
-def _quarantine(numbered: DataFrame, firsts: DataFrame, table: str, columns: list[str],
-                reason: str) -> DataFrame:
-    repeated = numbered.where(F.col("_copies") > 1).select(
+def _quarantine(firsts: DataFrame, table: str, columns: list[str], reason: str) -> DataFrame:
+    repeated = firsts.where(F.col("_copies") > 1).select(
         *columns, F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("_copy"))
     orphans = firsts.where(F.col("_known").isNull()).select(*columns)
     row = F.to_json(F.struct(*columns)).alias("row")

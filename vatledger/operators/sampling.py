@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vatledger.operators.layout import number_rows
+from vatledger.session import materialize
 
 
 def stratified_sample(df: DataFrame, strata: list[str], key: list[str], fraction: float,
@@ -18,11 +19,12 @@ def stratified_sample(df: DataFrame, strata: list[str], key: list[str], fraction
     whole strata, only rows whose draw is below a threshold a few standard deviations
     above ``fraction`` are ranked; the rare stratum with too few such candidates is
     ranked in full, so the result is always exact. Ranking uses balanced range slices,
-    so even a stratum holding a large share of all rows is spread over many tasks.
+    so even a stratum holding a large share of all rows is spread over many tasks. ``df`` is
+    stored once with its draws, as sizes, candidates and ranks all read it.
     """
     u = (F.xxhash64(F.lit(seed), *[F.col(k) for k in key]).bitwiseAND(F.lit((1 << 53) - 1))
          / F.lit(float(1 << 53)))
-    rows = df.withColumn("_u", u)
+    rows = materialize(df.withColumn("_u", u))
     sizes = rows.groupBy(*strata).agg(F.count(F.lit(1)).alias("_n"))
     need = F.ceil(F.lit(fraction) * F.col("_n"))
     threshold = F.least(
