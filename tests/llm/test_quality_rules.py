@@ -1,7 +1,7 @@
 import pytest
 
 from tests.llm.corpus import SCHEMA, WORD, documents, prose, rows, words
-from vatledger.llm.quality_rules import quality_rules
+from vatledger.llm.quality_rules import common_words, quality_rules
 
 
 def expected(text):
@@ -33,6 +33,17 @@ def test_keeps_prose_and_rejects_texts_unlike_their_language(spark):
     assert kept == set(range(60)) | {300}
 
 
+def test_learns_the_common_words_of_any_language(spark):
+    made_up = dict(zip("the of and a in".split(), "ta so mi né Ku".split()))
+    good = [(i, " ".join(made_up.get(w, w) for w in prose(i, 90).split()), "qq", "s", 0) for i in range(40)]
+    good += [(100 + i, prose(i, 90), "en", "s", 0) for i in range(40)]
+    bad = [(200 + i, " ".join(w for w in prose(i, 300).split() if w not in made_up), "qq", "s", 0) for i in range(4)]
+    docs = spark.createDataFrame(good + bad, SCHEMA)
+    learned = common_words(docs)
+    assert set(learned["qq"][:5]) == {"ta", "so", "mi", "né", "ku"} and set(learned["en"][:5]) == set(made_up)
+    assert {r.doc_id for r in quality_rules(docs).where("kept").collect()} == {r[0] for r in good}
+
+
 def test_repeated_rows_clashing_columns_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "x y", None, 5)] * 2, "doc_id bigint, text string, lang string, kept int")
     got = quality_rules(docs).collect()
