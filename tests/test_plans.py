@@ -3,7 +3,10 @@
 import pytest
 
 from vatledger import jobs
+from vatledger.operators.audit import audit_ledger, flagged_audit_ledger
+from vatledger.operators.flags import invoice_flags
 from vatledger.operators.scope import Scope
+from vatledger.sources.ledger import Ledger
 
 BATCH_JOBS = [n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
               and getattr(getattr(jobs, n), "__module__", "") == jobs.__name__]
@@ -40,6 +43,14 @@ def test_line_scan_reads_only_needed_columns(spark, sf0001):
         assert "description" not in scan and "qty" not in scan
 
 
+@pytest.mark.parametrize("rows", [flagged_audit_ledger, audit_ledger, invoice_flags])
+def test_invoices_are_merged_with_lines_not_broadcast(spark, sf0001, rows):
+    """A task's memory must not hold all invoices, however small their files look."""
+    plan = plan_of(rows(Ledger.load(spark, sf0001), Scope("Verdigris Tool Supply (Pty) Ltd")))
+    assert "SortMergeJoin [parent" in plan and "BroadcastHashJoin [parent" not in plan
+    assert plan.count("REPARTITION_BY_NUM") == 2   # one of each side; adaptive execution leaves these as they are
+
+
 def test_schema_mismatch_fails_at_read(spark, sf0001, work_dir):
     import os
 

@@ -44,8 +44,8 @@ def audit_ledger(ledger: Ledger, scope: Scope | None = None,
     """Audit detail rows: one per submitted in-scope invoice and tax rate.
 
     Lines are summed per invoice and rate before they meet the invoice headers, so
-    the wide header columns (long remarks) join a compact aggregate, and an invoice
-    with very many lines is reduced by partial aggregation before any shuffle.
+    the wide header columns (long remarks) join a compact aggregate. The headers grow
+    with the ledger, so they are merged with it, never broadcast.
     ``extra`` carries further invoice columns (by default the company).
     """
     parts = []
@@ -55,7 +55,7 @@ def audit_ledger(ledger: Ledger, scope: Scope | None = None,
             F.col("voucher_no").alias("parent"), "posting_date", "account", "party_type",
             "party", "remarks", *extra)
         parts.append(
-            totals.join(inv, "parent", "inner").select(
+            totals.join(inv.hint("merge"), "parent", "inner").select(
                 "voucher_type", F.col("parent").alias("voucher_no"), "tax_rate",
                 "posting_date", "account", "party_type", "party", "remarks",
                 "net_amount", "tax_amount",
@@ -114,7 +114,7 @@ def flagged_audit_ledger(ledger: Ledger, scope: Scope | None = None,
 
     Equal to joining :func:`audit_ledger` with the invoice flags, but computed in one
     pass: the per-invoice flags come from a window over the invoice's few rate rows,
-    which the join has already placed together. An invoice with no known-item line
+    which the merge join has already placed together. An invoice with no known-item line
     has null flags, as it has no flags row; ``flags_matched`` tells which rows found
     flags.
     """
@@ -129,7 +129,7 @@ def flagged_audit_ledger(ledger: Ledger, scope: Scope | None = None,
         per_invoice = Window.partitionBy("parent")
         known = F.sum("known_lines").over(per_invoice) > 0
         parts.append(
-            facts.join(inv, "parent", "inner").select(
+            facts.join(inv.hint("merge"), "parent", "inner").select(
                 "voucher_type", F.col("parent").alias("voucher_no"), "tax_rate", "posting_date",
                 "account", "party_type", "party", "remarks", "net_amount", "tax_amount",
                 (F.col("net_amount") + F.col("tax_amount")).cast(MONEY_SUM).alias("gross_amount"),

@@ -31,7 +31,7 @@ def invoice_flags(ledger: Ledger, scope: Scope | None = None) -> DataFrame:
             bad_debt.cast("int").alias("is_bad_debt_cf"),
         )
         parts.append(
-            assets.join(inv, "parent", "inner").select(
+            assets.join(inv.hint("merge"), "parent", "inner").select(
                 F.lit(VOUCHER_TYPE[side]).alias("voucher_type"),
                 F.col("parent").alias("voucher_no"), "is_fixed_asset", "is_overseas",
                 "is_bad_debt_cf")
